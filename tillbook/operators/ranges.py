@@ -1,0 +1,26 @@
+"""Turning ranges of numbers into rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_VALUES_PER_STRETCH = 100_000
+
+
+def explode_range(
+    rows: DataFrame, name: str, start: Column, stop: Column, step: int = 1
+) -> DataFrame:
+    """Repeat each row for every value of ``range(start, stop, step)``, in the column ``name``.
+
+    A long range is first cut into stretches that are spread over the cluster, so that no task
+    builds all of it.
+    """
+    stride = step * _VALUES_PER_STRETCH
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    stretches = (
+        rows.where(start < stop)
+        .withColumn("_first", F.explode(F.sequence(start, stop - 1, F.lit(stride))))
+        .repartition(tasks, "_first", *rows.columns)
+    )
+    last = F.least(F.col("_first") + stride, stop) - 1
+    values = F.explode(F.sequence("_first", last, F.lit(step)))
+    return stretches.withColumn(name, values).drop("_first")
