@@ -1,6 +1,10 @@
 """Comparing results with each other and with their SQL definitions."""
 
+import csv
+import io
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,13 +21,34 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=_nulls_first)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan with its details."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def csv_records(table_folder: Path) -> list[str]:
+    """The header and the sorted records of a table's CSV files, as Python's own reader sees them.
+
+    Fields are joined by bars, and decimals lose their trailing zeros.
+    """
+    headers, records = set(), []
+    for path in table_folder.glob("version=*/*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            header, *body = ("|".join(fields) for fields in csv.reader(file))
+        headers.add(header)
+        records += [re.sub(r"(?:\.0+|(\.\d*[1-9])0+)(?=\||$)", r"\1", text) for text in body]
+    return [*headers, *sorted(records)]
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the source tables that the folder has."""
     with duckdb.connect() as connection:
         for name in SOURCE_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
+                files = path / "**/*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 

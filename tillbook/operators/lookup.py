@@ -9,7 +9,8 @@ from pyspark.sql.types import AtomicType, StringType
 from tillbook.session import materialize
 
 _KEY_BUCKETS = 1 << 16
-_PIECES_PER_PARTITION = 4
+# Pieces fall into partitions by hash, so it takes many small ones to even out the load.
+_PIECES_PER_PARTITION = 16
 _FIXED_BYTES_PER_FIELD = 24
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 

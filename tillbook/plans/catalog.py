@@ -30,9 +30,7 @@ def item_catalog_with_services(
 def catalog_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the catalog CSV from landed item pages and the purchase CSV; returns its rows."""
     responses, records = read_tables(spark, data_dir, "api_pages", "purchase_csv")
-    table = catalog.refresh_catalog_csv(responses, records, target or scratch_folder(spark))
-    column_names = {header: column for column, header in catalog.CSV_HEADERS.items()}
-    return table.read().withColumnsRenamed(column_names)
+    return catalog.refresh_catalog_csv(responses, records, target or scratch_folder(spark))
 
 
 def catalog_extend(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -6,19 +6,27 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.parsing import as_text, read_as
 from tillbook.schemas import TEXT, record
-from tillbook.storage.formats import CSV, CSV_QUOTING
+from tillbook.storage.formats import CSV_FIELD_WRITING, CSV_QUOTING
 
 # A field is quoted from end to end, or doesn't begin with a quote. The quantifiers are possessive,
 # so that matching takes linear time and no stack on long fields.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _MISFIT = "_misfit"
+_SPLITTING = {**CSV_QUOTING, "columnNameOfCorruptRecord": _MISFIT}
 
 
-def read_csv_files(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
-    """CSV files from another tool, with any line ending. A wrong header or record fails the read."""
-    options = {name: value for name, value in CSV.read_options.items() if name != "lineSep"}
-    return spark.read.options(**options).csv(path, layout, mode="FAILFAST", enforceSchema=False)
+def read_records(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """The records of CSV files with any line ending, as text, with a rising ``record_no``.
+
+    A record may span lines, so the files are split by the CSV reader rather than by line.
+    """
+    reader = spark.read.options(**_SPLITTING, multiLine=True, recursiveFileLookup=True)
+    rejoined = F.to_csv(F.struct(*layout.names), CSV_FIELD_WRITING)
+    return reader.csv(path, _text_fields(layout)).select(
+        F.monotonically_increasing_id().alias("record_no"),
+        F.coalesce(F.regexp_replace(_MISFIT, r"[\r\n]+\z", ""), rejoined).alias("record"),
+    )
 
 
 def parse_records(records: DataFrame, layout: StructType) -> DataFrame:
@@ -28,10 +36,9 @@ def parse_records(records: DataFrame, layout: StructType) -> DataFrame:
     ``unreadable <field>``. Empty records and headers, wherever they stand, are left out. Only an
     empty field is null: ``NA`` is a name.
     """
-    options = {**CSV_QUOTING, "columnNameOfCorruptRecord": _MISFIT}
-    texts = record(as_text(layout), **{_MISFIT: TEXT})
+    texts = _text_fields(layout)
     # The generator keeps the optimizer from repeating the parse in every filter that follows.
-    fields = F.explode(F.array(F.from_csv("record", texts.simpleString(), options)))
+    fields = F.explode(F.array(F.from_csv("record", texts.simpleString(), _SPLITTING)))
     split = records.where(F.col("record") != "").withColumn("fields", fields)
 
     text = {name: F.col("fields")[name] for name in texts.names}
@@ -43,3 +50,7 @@ def parse_records(records: DataFrame, layout: StructType) -> DataFrame:
         reason = reason.when(text[name].isNotNull() & F.isnull(name), f"unreadable {name}")
     is_header = F.array(*text.values()).eqNullSafe(F.lit([*layout.names, None]))
     return split.where(~is_header).withColumns(typed).withColumn("reason", reason).drop("fields")
+
+
+def _text_fields(layout: StructType) -> StructType:
+    return record(as_text(layout), **{_MISFIT: TEXT})

@@ -17,17 +17,17 @@ PARQUET = FileFormat("parquet", {}, {})
 # RFC 4180 quoting, as pandas and spreadsheets use it. By default Spark would escape quotes with a
 # backslash, trim outer white space, drop microseconds and rewrite line breaks inside a field.
 CSV_QUOTING = {"escape": '"'}
+CSV_FIELD_WRITING = {
+    **CSV_QUOTING,
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 _CSV_FILE = {**CSV_QUOTING, "header": "true", "lineSep": "\n", "encoding": "UTF-8"}
 CSV = FileFormat(
     "csv",
     {**_CSV_FILE, "multiLine": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"},
-    {
-        **_CSV_FILE,
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        # A file with line breaks inside fields is read by one task, so keep files moderate.
-        "maxRecordsPerFile": "2000000",
-    },
+    # A file with line breaks inside fields is read by one task, so files are kept moderate.
+    {**_CSV_FILE, **CSV_FIELD_WRITING, "maxRecordsPerFile": "2000000"},
 )
