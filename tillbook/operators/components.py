@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookup import Lookup
-from tillbook.session import materialize
+from tillbook.session import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,12 +14,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the lowest hash, which removes a constant share of the nodes whatever the graph's shape.
     So a chain of n nodes takes about log n passes, and each pass is smaller than the last.
     """
-    return _contract(materialize(edges), depth=0)
+    return _contract(materialize_as_table(edges), depth=0)
 
 
 def _contract(edges: DataFrame, depth: int) -> DataFrame:
     leaders = Lookup(_leaders(edges, seed=depth), "node")
-    remaining = materialize(_edges_between(leaders, edges))
+    remaining = materialize_as_table(_edges_between(leaders, edges))
     if remaining.isEmpty():
         return leaders.rows
     merged = Lookup(_contract(remaining, depth + 1).toDF("component", "merged"), "component")

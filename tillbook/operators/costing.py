@@ -13,6 +13,9 @@ from tillbook.operators.lines import having
 from tillbook.operators.lookup import Lookup
 from tillbook.schemas import SUMMED_AMOUNT
 
+# No quotient of two amounts reaches this.
+_COST_LIMIT = 10**18
+
 
 def cost_state(purchases: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """All that costing needs of the lines, in one row per product and supplier.
@@ -48,22 +51,22 @@ def product_costs(state: DataFrame) -> DataFrame:
         "cantidad",
         "total",
         "usual.proveedor",
-        "last_purchase.fecha_ult_compra",
-        unit_cost().alias("promedio"),
-        "last_purchase.precio_ult_compra",
+        _last_date(),
+        _average_cost(),
+        _last_price(),
     )
 
 
 def average_costs(purchases: DataFrame) -> DataFrame:
     """Each product's ``promedio`` alone, which takes a single hash aggregate."""
     sums = having(purchases, "nombre").groupBy("nombre").agg(*_sums())
-    return sums.select("nombre", unit_cost().alias("promedio"))
+    return sums.select("nombre", _average_cost())
 
 
 def last_purchase_prices(purchases: DataFrame) -> DataFrame:
     """Each dated product's ``precio_ult_compra``. An earlier day never stands in for the last."""
-    price = F.max(_dated_cost())["precio_ult_compra"].alias("precio_ult_compra")
-    return having(purchases, "nombre", "fecha").groupBy("nombre").agg(price)
+    products = having(purchases, "nombre", "fecha").groupBy("nombre")
+    return products.agg(F.max(_dated_cost()).alias("last_purchase")).select("nombre", _last_price())
 
 
 def latest_purchases(purchases: DataFrame) -> DataFrame:
@@ -111,8 +114,7 @@ def sales_at_last_price(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     purchase_days = (
         having(purchases, "nombre", "fecha")
         .groupBy("nombre", "fecha")
-        .agg(F.max(unit_cost()).alias("precio_ult_compra"))
-        .select("nombre", "fecha", _dated(F.col("precio_ult_compra")).alias("purchase"))
+        .agg(F.struct("fecha", F.max(unit_cost()).alias("price")).alias("purchase"))
     )
     sale_days = having(sales, "nombre", "fecha").select("nombre", "fecha").distinct()
     timeline = Window.partitionBy("nombre").orderBy("fecha")
@@ -121,6 +123,7 @@ def sales_at_last_price(sales: DataFrame, purchases: DataFrame) -> DataFrame:
         .withColumn("known", F.max("purchase").over(timeline))
         .where(F.isnull("purchase") & F.isnotnull("known"))
         .select("nombre", "fecha", "known.*")
+        .toDF("nombre", "fecha", "fecha_ult_compra", "precio_ult_compra")
     )
     lines = sales.select("id", "line_no", "fecha", "nombre", "cantidad", "total")
     cost = F.col("cantidad").cast(SUMMED_AMOUNT) * F.col("precio_ult_compra")
@@ -136,13 +139,31 @@ def _sums() -> list[Column]:
     return [sum_or_zero(amount).alias(amount) for amount in ("cantidad", "total")]
 
 
-def _dated(price: Column) -> Column:
-    return F.struct(F.col("fecha").alias("fecha_ult_compra"), price.alias("precio_ult_compra"))
+def _average_cost() -> Column:
+    return truncated_quotient("total", "cantidad").alias("promedio")
 
 
 def _dated_cost() -> Column:
-    """Highest for the dearest line of the latest day, which spares a join back to the lines."""
-    return F.when(F.isnotnull("fecha"), _dated(unit_cost()))
+    """A line's date and unit cost in one number, highest for the latest day's dearest line.
+
+    Its maximum spares a join back to the lines. That of a struct would too, but would make Spark
+    sort all lines instead of hashing them.
+    """
+    day = F.unix_date("fecha").cast("decimal(10,0)")
+    return day * (2 * _COST_LIMIT) + F.zeroifnull(unit_cost() + _COST_LIMIT)
+
+
+def _last_date() -> Column:
+    day = (F.col("last_purchase") - _shifted_cost()) / (2 * _COST_LIMIT)
+    return F.date_from_unix_date(day.cast("int")).alias("fecha_ult_compra")
+
+
+def _last_price() -> Column:
+    return (F.nullifzero(_shifted_cost()) - _COST_LIMIT).alias("precio_ult_compra")
+
+
+def _shifted_cost() -> Column:
+    return F.pmod("last_purchase", F.lit(2 * _COST_LIMIT)).cast("long")
 
 
 def _supplier_standing(line_count: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookup import Lookup
-from tillbook.session import materialize
+from tillbook.session import materialize_as_table
 
 MAX_DISTANCE = 2
 
@@ -46,8 +46,9 @@ def nearest_names(
         candidates.append(compared.select("query", "nearest"))
         if crowded.is_empty:
             break
-        queries = materialize(crowded.match(queries).distinct())
-        known = materialize(Lookup(queries.select("block").distinct(), "block").match(known))
+        queries = materialize_as_table(crowded.match(queries).distinct())
+        asked = Lookup(queries.select("block").distinct(), "block")
+        known = materialize_as_table(asked.match(known))
 
     return (
         reduce(DataFrame.union, candidates)

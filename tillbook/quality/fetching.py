@@ -130,9 +130,13 @@ def _by_resource(invoices: DataFrame, bills: DataFrame, column: str) -> DataFram
 
 
 def _json_type(value: str) -> Column:
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    # Containers are recognized first, as inferring the schema of all that is in them is slow.
+    scalar = F.schema_of_variant(value)
     return (
-        F.when(kind.isin("object", "array", "string", "boolean"), kind)
-        .when(kind == "void", "null")
+        F.when(F.try_variant_get(value, "$", "struct<>").isNotNull(), "object")
+        .when(F.try_variant_get(value, "$", "array<struct<>>").isNotNull(), "array")
+        .when(F.is_variant_null(value), "null")
+        .when(scalar == "STRING", "string")
+        .when(scalar == "BOOLEAN", "boolean")
         .otherwise("number")
     )

@@ -53,3 +53,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet. Loops need this form.
+
+    A checkpoint inherits the size estimate of its plan. Each join multiplies estimates, so after a
+    dozen passes the optimizer would spend minutes on numbers with millions of digits.
+    """
+    path = scratch_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
