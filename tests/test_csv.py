@@ -10,6 +10,7 @@ import pytest
 from tests.builders import frame, sale
 from tests.comparison import rows
 from tillbook.jobs.purchases import import_purchase_csv
+from tillbook.jobs.sales import import_sales_csv
 from tillbook.schemas import PURCHASE_CSV, SALES_CSV
 from tillbook.sources.csv_records import parse_records, read_records
 from tillbook.storage.formats import CSV
@@ -76,3 +77,14 @@ def test_files_are_split_into_records(spark, tmp_path, line_end):
         (None, None, "wrong number of fields"),
         ("NA", None, None),
     ]
+
+
+def test_an_existing_sales_file_becomes_the_sales_table(spark, as_if_large, tmp_path, target):
+    lines = [f"7,2024-03-01,2024-03-01 09:15:00,P{99 - n},1.0,1,1,Ana,9,," for n in range(40)]
+    path = tmp_path / "sales.csv"
+    path.write_text("\n".join([",".join(SALES_CSV.names), *lines]))
+
+    for _ in range(2):
+        table = import_sales_csv(read_records(spark, str(path), SALES_CSV), target)
+
+    assert rows(table.read(), "line_no", "nombre") == [(n, f"P{99 - n}") for n in range(40)]

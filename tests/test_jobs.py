@@ -1,18 +1,17 @@
 """What batch jobs promise beyond their result: reruns, restarts and what they leave stored."""
 
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.builders import bill, day, frame, invoice, line, night, purchase, sale
+from tests.builders import bill, day, frame, invoice, line, night, purchase, sale, write_table
 from tests.comparison import assert_same_table, csv_records, rows, run_sql
 from tests.stops import STOP, restart_until_done, stopping
 from tillbook.jobs.catalog import item_table
 from tillbook.jobs.costs import update_costs
-from tillbook.jobs.daily import DailySources, run_daily
+from tillbook.jobs.daily import run_daily
 from tillbook.jobs.invoices import extract_invoices, validate_invoices
 from tillbook.jobs.purchases import append_new_bills, purchase_table, reload_period
 from tillbook.jobs.run_log import RunLog
@@ -20,7 +19,7 @@ from tillbook.jobs.sales import append_new_invoices, compact_sales, sales_table
 from tillbook.plans import catalog, loads
 from tillbook.plans.registry import named_queries
 from tillbook.plans.sql import definition
-from tillbook.sources.tables import read_table, table_path
+from tillbook.sources.tables import read_table
 from tillbook.storage.table import StoredTable
 
 
@@ -75,28 +74,27 @@ def test_several_loads_equal_one(
     assert_same_table(table.read(), run_sql(definition(f"{name}_incremental_load"), awkward_shop))
 
 
-@pytest.fixture
-def sources(awkward_shop):
-    return DailySources(*(table_path(awkward_shop, t) for t in ("invoices", "bills", "catalog_items")))
-
-
 def logged_steps(spark, target):
     return [row[1:] for row in rows(RunLog(spark, target).read(), "ended_at", "step", "outcome")]
 
 
-def test_the_daily_run_writes_no_table_unless_all_sources_are_readable(spark, sources, target):
-    with pytest.raises(AnalysisException):
-        run_daily(spark, replace(sources, catalog_items=f"{target}/nowhere"), target)
-    with pytest.raises(ValueError, match="lacks"):
-        run_daily(spark, replace(sources, catalog_items=sources.bills), target)
+def test_the_daily_run_writes_no_table_unless_all_sources_are_readable(spark, tmp_path, target):
+    write_table(tmp_path, "invoices", [invoice(1, line())])
+    write_table(tmp_path, "bills", [bill(1, line())])
+
+    with pytest.raises(AnalysisException, match="catalog_items"):
+        run_daily(spark, str(tmp_path), target, history=False)
+    spark.range(1).write.parquet(str(tmp_path / "catalog_items.parquet"))
+    with pytest.raises(ValueError, match="lacks name"):
+        run_daily(spark, str(tmp_path), target, history=False)
 
     assert [path.name for path in Path(target).iterdir()] == ["run_log"]
     assert logged_steps(spark, target) == [("check_sources", "error")] * 2
 
 
-def test_the_daily_run_logs_each_step_and_ends_at_an_error(spark, sources, target):
+def test_the_daily_run_logs_each_step_and_ends_at_an_error(spark, awkward_shop, target):
     with stopping(lambda path, _: path.endswith("purchase_lines")), pytest.raises(RuntimeError):
-        run_daily(spark, sources, target)
+        run_daily(spark, awkward_shop, target)
 
     assert logged_steps(spark, target) == [
         ("check_sources", "success"),

@@ -8,7 +8,6 @@ from tests.comparison import assert_same_table, rows, run_sql
 from tests.stops import restart_until_done
 from tillbook.plans import streams
 from tillbook.plans.sql import definition
-from tillbook.sources.tables import table_path
 
 IN_ARRIVAL_ORDER = ["sales_stream_load", "item_catalog_stream", "hourly_sales_stream"]
 IN_ANY_ORDER = [
@@ -24,7 +23,7 @@ def shuffled_shop(awkward_shop, tmp_path_factory):
     """The awkward tables dealt out over three files, so that later copies often come first."""
     folder = tmp_path_factory.mktemp("shuffled")
     for name in ("invoices", "bills", "purchase_history"):
-        copies = pq.read_table(table_path(awkward_shop, name)).to_pylist()
+        copies = pq.read_table(f"{awkward_shop}/{name}.parquet").to_pylist()
         for part in range(3):
             write_table(folder, name, copies[part::3])
     return str(folder)

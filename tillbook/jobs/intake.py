@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillbook.schemas import DOCUMENTS, PURCHASE_CSV
+from tillbook.schemas import DOCUMENTS
 from tillbook.session import materialize
 from tillbook.sources import pages
 from tillbook.sources.csv_records import parse_records
@@ -31,13 +32,12 @@ def accept_documents(responses: DataFrame, resource: str, target: str) -> DataFr
     return pages.document_copies(parsed, document)
 
 
-def accept_purchase_records(records: DataFrame, target: str) -> DataFrame:
-    """The good records of a purchase CSV, typed. Bad ones replace ``quarantine/purchase_csv``."""
+def accept_records(records: DataFrame, layout: StructType, target: str, name: str) -> DataFrame:
+    """The good records of a CSV, typed. The bad ones replace ``quarantine/<name>``."""
+    is_bad = F.isnotnull("reason")
     parsed = materialize(
-        parse_records(records, PURCHASE_CSV).withColumn(
-            "record", F.when(F.isnotnull("reason"), F.col("record"))
-        )
+        parse_records(records, layout).withColumn("record", F.when(is_bad, F.col("record")))
     )
-    bad = parsed.where(F.isnotnull("reason")).select("record_no", "record", "reason")
-    StoredTable(records.sparkSession, f"{target}/quarantine/purchase_csv").replace(bad)
-    return parsed.where(F.isnull("reason")).select("record_no", *PURCHASE_CSV.names)
+    quarantine = StoredTable(records.sparkSession, f"{target}/quarantine/{name}")
+    quarantine.replace(parsed.where(is_bad).select("record_no", "record", "reason"))
+    return parsed.where(~is_bad).select("record_no", *layout.names)

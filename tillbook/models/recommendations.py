@@ -39,10 +39,8 @@ def recommend_products(sales: DataFrame, before: date, count: int) -> DataFrame:
     readers = fans.rows.join(clients, "cliente").unionByName(
         clients.withColumn("list", F.lit(_BEST_SELLERS))
     )
-    places = explode_range(readers, "position", F.lit(1), F.col("depth") + 1)
     offers = (
-        Lookup(_lists(owned, products, fans), "list", "position")
-        .match(places)
+        _read_lists(readers, _lists(owned, products, fans))
         .groupBy("cliente", "nombre")
         .agg(F.max("score").alias("score"))
         .join(owned, ["cliente", "nombre"], "anti")
@@ -66,3 +64,12 @@ def _lists(owned: DataFrame, products: Lookup, fans: Lookup) -> DataFrame:
     )
     ordered = in_order(entries, "list", F.desc("score"), "nombre")
     return analyze(ordered, ["list"], position=running_count()).select(*entries.columns, "position")
+
+
+def _read_lists(readers: DataFrame, lists: DataFrame) -> DataFrame:
+    """The entries of each reader's ``list``, down to the reader's ``depth``."""
+    entries = Lookup(lists, "list", "position")
+    lengths = Lookup(entries.rows.groupBy("list").agg(F.count("*").alias("length")), "list")
+    last = F.least("depth", "length")
+    places = explode_range(lengths.match(readers), "position", F.lit(1), last + 1)
+    return entries.match(places.select("cliente", "list", "position"))

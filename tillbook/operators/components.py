@@ -10,9 +10,10 @@ from tillbook.session import materialize_as_table
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``node`` of the edges ``(a, b)``, a ``component`` label, which is one of its nodes.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins the neighbour
-    with the lowest hash, which removes a constant share of the nodes whatever the graph's shape.
-    So a chain of n nodes takes about log n passes, and each pass is smaller than the last.
+    Uses local contraction (Łącki, Mirrokni and Włodarczyk, 2018). Every node joins the one with the
+    lowest hash within two steps, which removes a constant share of the nodes whatever the graph's
+    shape. So a chain of n nodes takes about log n passes, a star takes one, and each pass is
+    smaller than the last.
     """
     return _contract(materialize_as_table(edges), depth=0)
 
@@ -29,14 +30,12 @@ def _contract(edges: DataFrame, depth: int) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node, the one with the lowest hash among itself and its neighbours."""
-    ends = F.array("a", "b")
-    return (
-        edges.withColumn("node", F.explode(ends))
-        .withColumn("candidate", F.explode(ends))
-        .groupBy("node")
-        .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("component"))
-    )
+    """Per node, the one with the lowest hash within two steps of it."""
+    lowest = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
+    steps = edges.toDF("origin", "node").union(edges.select("b", "a"))
+    within_one = steps.select("node", F.explode(F.array("node", "origin")).alias("component"))
+    within_two = Lookup(within_one.groupBy("node").agg(lowest), "node").match(steps)
+    return within_two.groupBy(F.col("origin").alias("node")).agg(lowest)
 
 
 def _edges_between(leaders: Lookup, edges: DataFrame) -> DataFrame:

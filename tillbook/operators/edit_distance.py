@@ -9,6 +9,7 @@ way on the text that was cut out.
 import itertools
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,29 @@ from tillbook.session import materialize_as_table
 MAX_DISTANCE = 2
 
 _PIECES = 6
-_CROWDED_BLOCK = 32
-_HOLES = list(itertools.combinations(range(_PIECES), 2))
-# By how many characters the edits may have lengthened the first and the second hole.
-_GROWTHS = [
-    growth
-    for growth in itertools.product(range(-MAX_DISTANCE, MAX_DISTANCE + 1), repeat=2)
-    if sum(map(abs, growth)) <= MAX_DISTANCE
-]
+# Splitting a block costs about a hundred rows per query, so smaller blocks are cheaper to compare.
+_CROWDED_BLOCK = 500
+
+
+class _Cut(NamedTuple):
+    """Which two pieces are cut out, and by how many characters edits have lengthened each."""
+
+    hole_1: int
+    hole_2: int
+    growth_1: int = 0
+    growth_2: int = 0
+
+
+def _edited(cut: _Cut) -> list[_Cut]:
+    # Neighbouring holes act as one, which also covers two edits within a single piece.
+    if cut.hole_2 == cut.hole_1 + 1:
+        return [cut._replace(growth_2=growth) for growth in range(-2, 3)]
+    growths = itertools.product((-1, 0, 1), repeat=2)
+    return [cut._replace(growth_1=first, growth_2=second) for first, second in growths]
+
+
+_KNOWN_CUTS = [_Cut(*holes) for holes in itertools.combinations(range(_PIECES), 2)]
+_QUERY_CUTS = [edited for cut in _KNOWN_CUTS for edited in _edited(cut)]
 
 
 def nearest_names(
@@ -39,11 +55,10 @@ def nearest_names(
     queries, known = _in_one_block(queries, "query"), _in_one_block(known, "nearest")
     candidates = []
     while True:
-        queries, known = _split_blocks(queries, _GROWTHS), _split_blocks(known, [(0, 0)])
+        queries, known = _split_blocks(queries, _QUERY_CUTS), _split_blocks(known, _KNOWN_CUTS)
         sizes = known.where(F.length("rest") > 2).groupBy("block").count()
         crowded = Lookup(sizes.where(F.col("count") > crowded_block).select("block"), "block")
-        compared = queries.join(crowded.exclude(known).hint("merge"), "block")
-        candidates.append(compared.select("query", "nearest"))
+        candidates.append(_close_in_block(queries, crowded.exclude(known)))
         if crowded.is_empty:
             break
         queries = materialize_as_table(crowded.match(queries).distinct())
@@ -64,12 +79,19 @@ def _in_one_block(names: DataFrame, column: str) -> DataFrame:
     return names.toDF(column).withColumns({"block": F.lit(0), "rest": F.col(column)})
 
 
-def _split_blocks(names: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """A row per way to cut two holes in ``rest``: what remains is the block, the holes the rest."""
-    ways = ", ".join(f"struct{holes + growth}" for holes in _HOLES for growth in growths)
-    cuts = names.selectExpr("*", f"inline(array({ways})) AS (hole_1, hole_2, growth_1, growth_2)")
-    hole_1, hole_2 = F.col("hole_1"), F.col("hole_2")
-    shift_1 = F.col("growth_1")
+def _close_in_block(queries: DataFrame, known: DataFrame) -> DataFrame:
+    pairs = queries.join(known.withColumnRenamed("rest", "known_rest").hint("merge"), "block")
+    is_close = F.levenshtein("rest", "known_rest", MAX_DISTANCE) >= 0
+    return pairs.where(is_close).select("query", "nearest")
+
+
+def _split_blocks(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
+    """A row per cut of ``rest``: what remains refines the block, and the holes are the new rest."""
+    # Rows multiply here, so they are spread over all cores first, however few they are.
+    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, *names.columns)
+    literals = ", ".join(f"struct{tuple(cut)}" for cut in cuts)
+    rows = spread.select("*", F.expr(f"inline(array({literals}))").alias(*_Cut._fields))
+    hole_1, hole_2, shift_1 = F.col("hole_1"), F.col("hole_2"), F.col("growth_1")
     shift_2 = shift_1 + F.col("growth_2")
     length = F.length("rest") - shift_2
 
@@ -82,9 +104,8 @@ def _split_blocks(names: DataFrame, growths: Sequence[tuple[int, int]]) -> DataF
     start_1, end_1 = boundary(hole_1), boundary(hole_1 + 1) + shift_1
     start_2, end_2 = boundary(hole_2) + shift_1, boundary(hole_2 + 1) + shift_2
     remains = text(F.lit(0), start_1), text(end_1, start_2), text(end_2, F.length("rest"))
-    split = {
-        "block": F.xxhash64("block", length, hole_1, hole_2, *remains),
-        "rest": F.concat(text(start_1, end_1), text(start_2, end_2)),
-    }
-    possible = cuts.where((length >= 0) & (start_1 <= end_1) & (start_2 <= end_2))
-    return possible.withColumns(split).select(*names.columns)
+    holes = F.when(end_1 == start_2, text(start_1, end_2)).otherwise(
+        F.concat(text(start_1, end_1), text(start_2, end_2))
+    )
+    block = F.xxhash64("block", length, hole_1, hole_2, *remains)
+    return rows.withColumns({"block": block, "rest": holes}).select(*names.columns)

@@ -109,7 +109,7 @@ class Baskets:
         for place in places[1:-1]:
             subsets = without(place)
             candidates = candidates.join(subsets, subsets.columns, "semi")
-        found = candidates.join(self._members.toDF("basket", places[0]), places[0])
+        found = Lookup(candidates, places[0]).match(self._members.toDF("basket", places[0]))
         for place in places[1:]:
             found = found.join(self._members.toDF("basket", place), ["basket", place], "semi")
         return self._frequent(found, *places)

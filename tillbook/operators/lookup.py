@@ -11,16 +11,14 @@ from tillbook.session import materialize
 _KEY_BUCKETS = 1 << 16
 # Pieces fall into partitions by hash, so it takes many small ones to even out the load.
 _PIECES_PER_PARTITION = 16
-_FIXED_BYTES_PER_FIELD = 24
-# Spark holds its broadcast threshold against compressed files; rows here are measured unpacked.
-_UNPACKED_PER_FILE_BYTE = 6
+_FIXED_BYTES_PER_FIELD = 16
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 
 class Lookup:
     """A table with few rows per key, ready to be joined to facts with any number per key.
 
-    The table is computed once and measured. Within a limit that follows the session's
+    The table is computed once and measured. Within the session's
     ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, so the facts are not shuffled at all.
     Beyond it the join is shuffled, and keys that are frequent in the facts are salted over as many
     tasks as their share calls for. Null keys match nothing.
@@ -93,4 +91,4 @@ def _row_bytes(rows: DataFrame) -> Column:
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
-    return int(number) * _BYTE_UNITS[unit] * _UNPACKED_PER_FILE_BYTE
+    return int(number) * _BYTE_UNITS[unit]

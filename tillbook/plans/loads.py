@@ -13,7 +13,7 @@ from tillbook.reports import cursors
 from tillbook.schemas import SALES_CSV
 from tillbook.session import scratch_folder
 from tillbook.sources.database import Database, embedded_database
-from tillbook.sources.tables import read_table, read_tables, table_path
+from tillbook.sources.tables import read_table, read_tables
 from tillbook.storage.formats import CSV
 from tillbook.storage.table import StoredTable
 
@@ -50,11 +50,11 @@ def load_cursors(
     return cursors.load_cursors(*tables, start_date, as_of, lookback_days)
 
 
-def daily_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def daily_run(
+    spark: SparkSession, data_dir: str, target: str | None = None, history: bool = True
+) -> DataFrame:
     """Update sales, purchases and the costed catalog; returns each table's control totals."""
-    names = "invoices", "bills", "catalog_items", "sales_history", "purchase_history"
-    sources = daily.DailySources(**{name: table_path(data_dir, name) for name in names})
-    return daily.run_daily(spark, sources, target or scratch_folder(spark))
+    return daily.run_daily(spark, data_dir, target or scratch_folder(spark), history)
 
 
 def sales_load(

@@ -83,10 +83,11 @@ def fifo_cost_of_sales(purchases: DataFrame, sales: DataFrame) -> DataFrame:
 
     lot_end = cut("bought", F.try_divide(F.col("spent").cast("double"), "bought"), F.lit(None))
     month_end = cut("sold", F.lit(None), F.col("fecha"))
-    cuts = flows.select("nombre", F.array_compact(F.array(lot_end, month_end)).alias("cuts"))
+    ends = flows.select("nombre", F.array(lot_end, month_end).alias("ends"))
+    cuts = having(ends.select("nombre", F.inline("ends")), "units")
 
     downward = Window.partitionBy("nombre").orderBy(F.desc("units"))
-    stretches = cuts.select("nombre", F.inline("cuts")).select(
+    stretches = cuts.select(
         "nombre",
         (F.col("units") - or_zero(F.lead("units").over(downward))).alias("quantity"),
         F.last("unit_cost", ignorenulls=True).over(downward).alias("unit_cost"),
@@ -115,23 +116,32 @@ def moving_average_cost(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     days = (
         _daily_flows(_receipts(purchases), _issues(sales))
         .repartition("nombre")
+        .withColumn("is_first", F.row_number().over(to_date) == 1)
         .withColumn("balance", F.sum(F.col("bought") - F.col("sold")).over(to_date))
         .withColumn("stock", F.col("balance") - shortfall)
-        .withColumn("opening", F.lag("stock").over(to_date))
-        .withColumns({name: F.col(name).cast("double") for name in ("opening", "bought", "spent")})
         .sortWithinPartitions("nombre", "fecha")
+        .select(
+            "nombre",
+            "fecha",
+            "stock",
+            "is_first",
+            F.col("stock").cast("double").alias("closing"),
+            F.col("bought").cast("double"),
+            F.col("spent").cast("double"),
+        )
     )
 
     def with_unit_cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cost = None
+        stock, cost = 0.0, None
         for batch in batches:
             costs = []
-            inputs = batch.select(["opening", "bought", "spent"]).to_pydict().values()
-            for opening, bought, spent in zip(*inputs):
-                if opening is None:
-                    opening, cost = 0, None
+            inputs = batch.select(["is_first", "bought", "spent", "closing"]).to_pandas()
+            for is_first, bought, spent, closing in inputs.itertuples(index=False, name=None):
+                if is_first:
+                    stock, cost = 0.0, None
                 if bought:
-                    cost = (opening * (cost or 0) + spent) / (opening + bought)
+                    cost = (stock * (cost or 0) + spent) / (stock + bought)
+                stock = closing
                 costs.append(cost)
             kept = batch.select(["nombre", "fecha", "stock"])
             yield kept.append_column("unit_cost", pa.array(costs, pa.float64()))

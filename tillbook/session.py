@@ -10,6 +10,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

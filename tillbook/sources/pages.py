@@ -30,6 +30,8 @@ def classify(responses: DataFrame, element: DataType | None = None) -> DataFrame
     The verdict is the first that applies of ``no_body``, ``blank``, ``malformed`` (HTML, cut off),
     ``count``, ``empty``, ``documents`` and ``error`` (any other JSON). Given an ``element`` type,
     each page's array is added as ``elements`` of that type.
+
+    Of a key that an object has twice, the last counts. This switches that on for the session.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARKER}"]')))
@@ -82,10 +84,10 @@ def elements(pages: DataFrame, document: StructType, *keep: str) -> DataFrame:
     return rows.select(*keep, "position", *fields)
 
 
-def document_copies(pages: DataFrame, document: StructType) -> DataFrame:
+def document_copies(pages: DataFrame, document: StructType, *keep: str) -> DataFrame:
     """The documents of ``read_pages`` that have an id. ``arrival`` orders the copies of one id."""
     return (
-        elements(pages, document, "response_id")
+        elements(pages, document, "response_id", *keep)
         .where(F.isnotnull("id"))
-        .select(*document.names, F.struct("response_id", "position").alias("arrival"))
+        .select(*document.names, *keep, F.struct("response_id", "position").alias("arrival"))
     )

@@ -1,18 +1,33 @@
-"""The source tables, each a Parquet file or folder ``NAME.parquet`` in one data folder."""
+"""The source tables of a data folder.
+
+Each is a Parquet file or folder ``NAME.parquet``, unless the jobs keep it as a stored table in the
+same folder. So the folder that jobs write to can be the one that reports read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import SOURCE_TABLES
+from tillbook.storage.table import StoredTable
+
+_STORED_NAMES = {"sales_history": "sales_lines", "purchase_history": "purchase_lines"}
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a source table lies."""
-    return f"{data_dir}/{name}.parquet"
+def stored_table(
+    spark: SparkSession, folder: str, name: str, seed: DataFrame | None = None
+) -> StoredTable:
+    """A source table as the jobs keep it. If it doesn't exist yet, it begins as ``seed``."""
+    table = StoredTable(spark, f"{folder}/{_STORED_NAMES.get(name, name)}", SOURCE_TABLES[name])
+    if seed is not None and not table.exists:
+        table.append(seed)
+    return table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table with its declared schema."""
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(data_dir, name))
+    stored = stored_table(spark, data_dir, name)
+    if stored.exists:
+        return stored.read()
+    return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -20,16 +35,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The source table ``name`` from any path. Fails at once if it is unreadable or lacks a column.
+def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, but fails at once if the files are unreadable or lack a column.
 
     A declared schema alone would read a missing column as nulls.
     """
-    schema = SOURCE_TABLES[name]
-    found = spark.read.parquet(path).columns
-    if missing := [column for column in schema.names if column not in found]:
-        raise ValueError(f"{path} is not a table of {name}: it lacks {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path)
+    if not stored_table(spark, data_dir, name).exists:
+        found = spark.read.parquet(f"{data_dir}/{name}.parquet").columns
+        if missing := [column for column in SOURCE_TABLES[name].names if column not in found]:
+            raise ValueError(f"{name} in {data_dir} lacks {', '.join(missing)}")
+    return read_table(spark, data_dir, name)
 
 
 def stream_table(
@@ -39,5 +54,7 @@ def stream_table(
     reader = spark.readStream.schema(SOURCE_TABLES[name])
     if batch_files is not None:
         reader = reader.option("maxFilesPerTrigger", batch_files)
-    # A file stream takes a single file only when it is named by a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    stored = stored_table(spark, data_dir, name)
+    # The braces make a pattern, without which a file stream would refuse a single file.
+    files = f"{stored.path}/version=*" if stored.exists else f"{data_dir}/{{{name}}}.parquet"
+    return reader.parquet(files)

@@ -115,13 +115,21 @@ class StoredTable:
         if not _reached(current, progress):
             self._commit(current, rows, [], progress)
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, or_where: Column | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: DataFrame,
+        or_where: Column | None = None,
+        progress: int | None = None,
+    ) -> None:
         """Remove the rows that match one of ``keys`` or the condition, and add ``rows``.
 
         Only files that hold a removed row are written again. They are found by a scan of the key
         columns, so the cost follows the size of the change rather than that of the table.
         """
         current = self._manifest()
+        if _reached(current, progress):
+            return
         kept = current.paths
         if kept:
             by_key = Lookup(keys, *keys.columns)
@@ -131,8 +139,8 @@ class StoredTable:
             if touched:
                 kept = sorted({_relative(path) for path in stored.inputFiles()} - set(touched))
                 spared = self._scan(current, touched).where(~by_condition.eqNullSafe(True))
-                rows = by_key.exclude(spared).unionByName(rows).select(*stored.columns)
-        self._commit(current, rows, kept, None)
+                rows = by_key.exclude(spared).unionByName(rows).select(*spared.columns)
+        self._commit(current, rows, kept, progress)
 
     def obsolete_paths(self) -> list[str]:
         """Superseded data files and leftovers of failed runs, for the owner's clean-up job.
