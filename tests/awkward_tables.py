@@ -151,7 +151,8 @@ class _Maker(random.Random):
         make = {"invoices": self.invoice, "bills": self.bill}.get(resource)
         documents = [make(PAGE_DAYS) if make else self.item(self.key(60)) for _ in range(6)]
         for document in documents:
-            document["id"] = self.choice([document["id"], str(document["id"])] * 5 + ["x", 1.5, None])
+            readable = [document["id"], str(document["id"])]
+            document["id"] = self.choice(readable * 5 + ["x", 1.5, None])
         present = [{k: v for k, v in d.items() if self.random() > 0.03} for d in documents]
         return json.dumps(present, default=str)
 
@@ -164,7 +165,8 @@ class _Maker(random.Random):
                 total = self.choice([0, 60, 67, "125", 125, None, "many"])
                 rows.append(count(len(rows), total, start=self.choice([start, 0]), **listing))
             for offset in self.choices(range(start, 130, 30), k=6):
-                rows.append(response(len(rows), self.page(listing["resource"]), start=offset, **listing))
+                body = self.page(listing["resource"])
+                rows.append(response(len(rows), body, start=offset, **listing))
         return [{**row, "status": self.pick([200, 200, 401])} for row in rows]
 
     def csv_record(self):

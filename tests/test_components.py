@@ -3,7 +3,6 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.comparison import rows
 from tillbook.operators.components import connected_components
 
 
@@ -20,5 +19,6 @@ def test_long_chains_stars_and_rings(spark):
 
     components = connected_components(spark.createDataFrame(edges, "a long, b long"))
 
-    members = components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert rows(members, "nodes") == sorted((sorted(group),) for group in (chain, star, ring, pair))
+    groups = components.groupBy("component").agg(F.collect_list("node")).collect()
+    found = sorted(sorted(members) for _, members in groups)
+    assert found == sorted(map(sorted, (chain, star, ring, pair)))

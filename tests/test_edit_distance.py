@@ -30,7 +30,8 @@ def by_all_pairs(queries, known):
 def mistyped(name, chance):
     for _ in range(chance.randint(1, 3)):
         at = chance.randint(0, len(name))
-        name = name[:at] + chance.choice(["", "1", "é", "\U0001f50c"]) + name[at + chance.randint(0, 1) :]
+        inserted, removed = chance.choice(["", "1", "é", "\U0001f50c"]), chance.randint(0, 1)
+        name = name[:at] + inserted + name[at + removed :]
     return name
 
 
@@ -50,7 +51,8 @@ def test_nearest_names_are_exact_however_blocks_are_split(spark, crowded_block):
 
 def test_every_orphan_with_a_near_catalog_name_is_matched(spark, small_shop):
     catalog = {name for (name,) in rows(read_table(spark, small_shop, "catalog_items"), "name")}
-    bought = Counter(name for (name,) in rows(read_table(spark, small_shop, "purchase_history"), "nombre"))
+    purchases = read_table(spark, small_shop, "purchase_history")
+    bought = Counter(name for (name,) in rows(purchases, "nombre"))
     expected = by_all_pairs(bought.keys() - catalog - {None}, catalog - {None})
 
     matches = rows(quality.fuzzy_catalog_match(spark, small_shop))

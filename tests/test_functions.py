@@ -23,7 +23,7 @@ def texts(spark, values):
 @pytest.mark.parametrize(
     ("data_type", "readable", "unreadable"),
     [
-        (LONG, {"7": 7, "-07": -7, "7.0": 7}, ["7.5", "", " 7", "7\n", "1" * 20, "٣"]),
+        (LONG, {"7": 7, "-07": -7, "7.0": 7}, ["7.5", "", " 7", "7\n", "1" * 20, "\u0663"]),
         (
             AMOUNT,
             {"3": 3, "-.5": Decimal("-0.5"), "1e3": 1000, "0.30000000004": Decimal("0.3")},
@@ -83,8 +83,8 @@ def test_custom_fields_by_position_and_by_id(spark):
 
 
 def test_normal_form_keeps_accents_and_unusual_spaces(spark):
-    names = texts(spark, [" café \t\r\n x ", "cafe", "a b", None])
-    assert evaluate(names, normal_form("text")) == ["CAFÉ X", "CAFE", "A B", None]
+    names = texts(spark, [" cafe\u0301 \t\r\n x ", "cafe", "a\u00a0b", None])
+    assert evaluate(names, normal_form("text")) == ["CAF\u00c9 X", "CAFE", "A\u00a0B", None]
 
 
 def test_terms_are_words_and_neighbouring_pairs(spark):

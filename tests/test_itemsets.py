@@ -26,7 +26,7 @@ def test_sets_equal_a_count_of_all_subsets(spark, min_support, large_basket):
     )
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items * 2]
 
-    baskets = Baskets(spark.createDataFrame(rows, "basket int, item int"), min_support, large_basket)
+    baskets = Baskets(spark.createDataFrame(rows), min_support, large_basket)
 
     assert found_sets(baskets, 4) == {s: n for s, n in subsets.items() if n >= min_support}
     assert baskets.count() == 40

@@ -172,5 +172,6 @@ def test_slim_invoices_keep_their_lines_in_order(spark, target):
     slim = extract_invoices(frame(spark, "invoices", copies), day("2025-01-01"), target)
 
     (stored,) = spark.read.parquet(slim.path).drop("version").collect()
-    assert " ".join(stored.asDict()) == "id date datetime client seller totalPaid paymentMethod items"
+    header = ["id", "date", "datetime", "client", "seller", "totalPaid", "paymentMethod"]
+    assert list(stored.asDict()) == [*header, "items"]
     assert stored["items"] == [("B", 10, 1, 10), ("A", 10, 1, 10)]

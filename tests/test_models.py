@@ -69,7 +69,10 @@ def test_steady_demand_is_forecast_whatever_happens_later(spark):
 
     forecast = forecast_demand(frame(spark, "sales_history", lines), day("2024-12-02"), weeks=2)
 
-    assert rows(forecast) == [("CABLE", day("2024-12-02"), 0, 3), ("CABLE", day("2024-12-09"), 500, 3)]
+    assert rows(forecast) == [
+        ("CABLE", day("2024-12-02"), 0, 3),
+        ("CABLE", day("2024-12-09"), 500, 3),
+    ]
 
 
 def test_segments_explain_most_of_the_variance(spark, small_shop):
@@ -135,7 +138,8 @@ def test_recommendations_ignore_later_sales(spark, awkward_shop):
 
     offers = rows(recommend_products(few_products, before, 5))
 
-    assert offers == rows(recommend_products(few_products.where(F.col("fecha") < before), before, 5))
+    earlier_only = few_products.where(F.col("fecha") < before)
+    assert offers == rows(recommend_products(earlier_only, before, 5))
     owned = purchases_by_client(awkward_shop, "< '2024-10-01' AND nombre NOT LIKE 'RARE%'")
     assert_five_new_products_each(offers, owned)
 

@@ -57,8 +57,9 @@ def test_a_large_group_is_cut_into_slices(as_if_large, scores):
 
 def test_the_median_is_the_lower_middle_value(spark, as_if_large):
     groups = {"even": [1, 2, 3, 4], "odd": [9, 1, 5], "tied": [1, 7, 7, 7]}
-    values = spark.createDataFrame([(k, v) for k in groups for v in groups[k]], "name string, v int")
+    values = [(name, value) for name in groups for value in groups[name]]
+    counts = ordering.distribution(spark.createDataFrame(values, ["name", "cost"]), "name", "cost")
 
-    medians = ordering.distribution(values, "name", "v").groupBy("name").agg(ordering.lower_median("v"))
+    medians = counts.groupBy("name").agg(ordering.lower_median("cost"))
 
     assert rows(medians) == [("even", 2), ("odd", 5), ("tied", 7)]

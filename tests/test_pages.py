@@ -59,7 +59,8 @@ def test_an_unreadable_field_nulls_only_itself(spark, target):
     copies = accept_documents(frame(spark, "api_pages", [response(1, body)]), "invoices", target)
 
     first, second = copies.orderBy("id").collect()
-    assert (first.date, first.totalPaid, first.client) == (None, Decimal("12345678901234.5678"), None)
+    assert (first.date, first.client) == (None, None)
+    assert first.totalPaid == Decimal("12345678901234.5678")
     assert first["items"] == [None, ("CABLE", None, Decimal("2.5"), None)]
     assert (str(second.date), second.totalPaid, second["items"]) == ("2025-10-08", None, None)
 

@@ -59,9 +59,10 @@ def test_edits_undo_the_stock_movements_they_replace(spark, tmp_path, target):
         write_table(tmp_path, "invoices", invoices)
         return rows(streams.stock_flow_stream(spark, str(tmp_path), target))
 
-    first = land([bill(1, line("CABLE", 5), line("TYPO", 2), fetched=1)], [invoice(1, line("CABLE"))])
+    one_sold = invoice(1, line("CABLE"))
+    first = land([bill(1, line("CABLE", 5), line("TYPO", 2), fetched=1)], [one_sold])
     edited = land([bill(1, line("CABLE", 1), fetched=2)], [])
-    stale = land([bill(1, line("OLD", 9), fetched=0)], [invoice(1, line("CABLE"))])
+    stale = land([bill(1, line("OLD", 9), fetched=0)], [one_sold])
 
     assert first == [("CABLE", 5, 1, 4), ("TYPO", 2, 0, 2)]
     assert edited == stale == [("CABLE", 1, 1, 0)]

@@ -35,5 +35,5 @@ def unit_cost() -> Column:
 
     A single amount fits a 64-bit integer once scaled, and those divide twenty times faster.
     """
-    total, quantity = (F.expr(f"bigint({name} * {10**AMOUNT.scale})") for name in ("total", "cantidad"))
-    return truncated_quotient(total, quantity)
+    scaled = (F.expr(f"bigint({name} * {10**AMOUNT.scale})") for name in ("total", "cantidad"))
+    return truncated_quotient(*scaled)

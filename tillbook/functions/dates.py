@@ -11,6 +11,14 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month").alias("month")
 
 
+def hour_of(time: Column | str) -> Column:
+    """The beginning of the clock hour of a time without zone.
+
+    ``date_trunc`` would pass through the session's zone, and shift an hour that it skips in spring.
+    """
+    return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))
+
+
 def days_before(as_of: date, day: Column | str) -> Column:
     """Calendar days from ``day`` to ``as_of``; negative for a later day."""
     return F.datediff(F.lit(as_of), day)

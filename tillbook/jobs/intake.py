@@ -25,7 +25,7 @@ def validate_responses(responses: DataFrame, target: str) -> DataFrame:
 
 
 def accept_documents(responses: DataFrame, resource: str, target: str) -> DataFrame:
-    """All copies of a resource's documents. Unusable pages go to ``quarantine/<resource>_pages``."""
+    """A resource's document copies. Unusable pages go to ``quarantine/<resource>_pages``."""
     document = DOCUMENTS[resource]
     parsed = materialize(pages.read_pages(pages.pages_of(responses, resource), document))
     quarantine_responses(parsed, f"{target}/quarantine/{resource}_pages")

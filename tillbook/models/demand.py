@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sum_or_zero, truncated_quotient
 from tillbook.functions.dates import month_of
-from tillbook.operators.lines import having
+from tillbook.operators.rows import non_null
 from tillbook.session import materialize
 
 _WEEKS_PER_YEAR = 52
@@ -23,14 +23,14 @@ def forecast_demand(
     """
     week = F.floor(F.datediff("fecha", F.lit(first_week)) / 7).cast("int").alias("week")
     weekly = materialize(
-        having(sales, "nombre", "fecha")
+        non_null(sales, "nombre", "fecha")
         .where("cantidad > 0")
         .groupBy("nombre", week)
         .agg(F.sum("cantidad").alias("quantity"))
         .withColumn("demand", F.when(F.col("week") < 0, F.log1p("quantity")))
     )
     decay = 0.5 ** (1 / half_life_weeks)
-    shop_weeks = having(weekly, "demand").groupBy("week").sum("demand").collect()
+    shop_weeks = non_null(weekly, "demand").groupBy("week").sum("demand").collect()
     scale = _scale(dict(shop_weeks), weeks, decay)
 
     actuals = [sum_or_zero(F.when(F.col("week") == w, F.col("quantity"))) for w in range(weeks)]
@@ -39,7 +39,7 @@ def forecast_demand(
         F.array(*actuals).alias("actuals"),
     )
     return (
-        having(products, "weighted_demand")
+        non_null(products, "weighted_demand")
         .select("*", F.posexplode("actuals").alias("week", "actual"))
         .select(
             "nombre",
@@ -53,7 +53,7 @@ def forecast_demand(
 def price_elasticity(sales: DataFrame, min_months: int) -> DataFrame:
     """Per product, the least-squares line of log monthly quantity on log average price."""
     months = (
-        having(sales, "nombre", "fecha")
+        non_null(sales, "nombre", "fecha")
         .where("cantidad > 0 AND total > 0")
         .groupBy("nombre", month_of("fecha"))
         .agg(

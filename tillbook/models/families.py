@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.names import terms
 from tillbook.operators.catalog import item_attributes
-from tillbook.operators.lines import having
 from tillbook.operators.lookup import Lookup
+from tillbook.operators.rows import non_null
 
 _LEAST_SHARE = 0.1
 
@@ -19,9 +19,9 @@ def predict_families(items: DataFrame) -> DataFrame:
     tenth is no evidence, which bounds a term's votes at ten. Subtracting the item's own label from
     the counts holds each item out exactly, without training more than once.
     """
-    named = having(item_attributes(items), "nombre").select("id", "nombre", "familia")
+    named = non_null(item_attributes(items), "nombre").select("id", "nombre", "familia")
     uses = named.select("id", "familia", F.explode(terms("nombre")).alias("term"))
-    labelled = having(uses, "familia")
+    labelled = non_null(uses, "familia")
 
     term_counts = labelled.groupBy("term").agg(F.count("*").alias("term_items"))
     family_counts = labelled.groupBy("term", F.col("familia").alias("candidate")).count()
@@ -52,7 +52,7 @@ def _is_own(family: Column) -> Column:
 
 def _commonest_among_others(named: DataFrame) -> Column:
     """The guess for a name without evidence. Leaving one item out can only swap the top two."""
-    sizes = having(named, "familia").groupBy("familia").count()
+    sizes = non_null(named, "familia").groupBy("familia").count()
     guess, best = F.lit(None), F.lit(0)
     for family, size in sizes.orderBy(F.desc("count"), "familia").take(2):
         others = size - _is_own(F.lit(family))

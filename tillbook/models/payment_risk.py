@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.copies import latest_copy
-from tillbook.operators.lines import having
 from tillbook.operators.lookup import Lookup
+from tillbook.operators.rows import non_null
 from tillbook.session import materialize
 
 _FEATURES = ["size", "credit", "terms_odds", "cliente_odds"]
@@ -43,7 +43,7 @@ def unpaid_risk(invoices: DataFrame, since: date) -> DataFrame:
 
     examples = _with_odds(_with_odds(current, "terms", base_rate), "cliente", base_rate)
     features = array_to_vector(F.array(*_FEATURES)).alias("features")
-    training = having(examples, "label").select("label", features)
+    training = non_null(examples, "label").select("label", features)
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
     terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
     risk = F.round(1 / (1 + F.exp(-sum(terms, model.intercept))), 6)
@@ -51,9 +51,9 @@ def unpaid_risk(invoices: DataFrame, since: date) -> DataFrame:
 
 
 def _with_odds(invoices: DataFrame, key: str, base_rate: float) -> DataFrame:
-    """Add the log odds that the key's other labelled invoices are unpaid, drawn to the base rate."""
+    """Add the log odds that the key's other invoices stayed unpaid, drawn to the base rate."""
     records = (
-        having(invoices, key, "label")
+        non_null(invoices, key, "label")
         .groupBy(key)
         .agg(F.count("*").alias("known"), F.sum("label").alias("defaults"))
     )

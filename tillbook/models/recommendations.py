@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.lines import having
 from tillbook.operators.lookup import Lookup
 from tillbook.operators.ordering import analyze, in_order, running_count, top_per_group
-from tillbook.operators.ranges import explode_range
+from tillbook.operators.rows import explode_range, non_null
 from tillbook.session import materialize
 
 _FAVOURITES = 5
@@ -27,7 +26,7 @@ def recommend_products(sales: DataFrame, before: date, count: int) -> DataFrame:
     best new products lie within the first ``count`` + owned places of their lists, so reading that
     far is exact, and the work stays proportional to the number of purchases.
     """
-    training = having(sales, "cliente", "nombre").where(F.col("fecha") < before)
+    training = non_null(sales, "cliente", "nombre").where(F.col("fecha") < before)
     owned = materialize(training.groupBy("cliente", "nombre").agg(F.count("*").alias("times")))
     clients = materialize(owned.groupBy("cliente").agg((F.count("*") + count).alias("depth")))
     popularity = (F.count("*") / max(clients.count(), 1)).alias("popularity")

@@ -12,8 +12,8 @@ from tillbook.functions.documents import (
     stock_start_date,
 )
 from tillbook.operators.costing import product_costs
-from tillbook.operators.lines import having
 from tillbook.operators.lookup import Lookup
+from tillbook.operators.rows import non_null
 from tillbook.schemas import AMOUNT, ITEM_ATTRIBUTES
 
 # The family and start date under which the shop lists its services.
@@ -37,7 +37,7 @@ def costed_catalog(items: DataFrame, state: DataFrame) -> DataFrame:
 
     Items that share a name each keep their row.
     """
-    costs = having(product_costs(state), "fecha_ult_compra").drop("cantidad", "total")
+    costs = non_null(product_costs(state), "fecha_ult_compra").drop("cantidad", "total")
     return Lookup(costs, "nombre").match(item_attributes(items).drop("id"))
 
 

@@ -15,15 +15,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shape. So a chain of n nodes takes about log n passes, a star takes one, and each pass is
     smaller than the last.
     """
-    return _contract(materialize_as_table(edges), depth=0)
+    return _shrink(materialize_as_table(edges), depth=0)
 
 
-def _contract(edges: DataFrame, depth: int) -> DataFrame:
+def _shrink(edges: DataFrame, depth: int) -> DataFrame:
     leaders = Lookup(_leaders(edges, seed=depth), "node")
     remaining = materialize_as_table(_edges_between(leaders, edges))
     if remaining.isEmpty():
         return leaders.rows
-    merged = Lookup(_contract(remaining, depth + 1).toDF("component", "merged"), "component")
+    merged = Lookup(_shrink(remaining, depth + 1).toDF("component", "merged"), "component")
     return merged.attach(leaders.rows).select(
         "node", F.coalesce("merged", "component").alias("component")
     )

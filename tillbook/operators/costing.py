@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import or_zero, sum_or_zero, truncated_quotient, unit_cost
-from tillbook.operators.lines import having
 from tillbook.operators.lookup import Lookup
+from tillbook.operators.rows import non_null
 from tillbook.schemas import SUMMED_AMOUNT
 
 # No quotient of two amounts reaches this.
@@ -22,7 +22,7 @@ def cost_state(purchases: DataFrame, earlier: DataFrame | None = None) -> DataFr
 
     The state is mergeable: adding new lines to an ``earlier`` state gives the state of all lines.
     """
-    contributions = having(purchases, "nombre").select(
+    contributions = non_null(purchases, "nombre").select(
         "nombre",
         "proveedor",
         F.lit(1).alias("line_count"),
@@ -59,19 +59,19 @@ def product_costs(state: DataFrame) -> DataFrame:
 
 def average_costs(purchases: DataFrame) -> DataFrame:
     """Each product's ``promedio`` alone, which takes a single hash aggregate."""
-    sums = having(purchases, "nombre").groupBy("nombre").agg(*_sums())
+    sums = non_null(purchases, "nombre").groupBy("nombre").agg(*_sums())
     return sums.select("nombre", _average_cost())
 
 
 def last_purchase_prices(purchases: DataFrame) -> DataFrame:
     """Each dated product's ``precio_ult_compra``. An earlier day never stands in for the last."""
-    products = having(purchases, "nombre", "fecha").groupBy("nombre")
+    products = non_null(purchases, "nombre", "fecha").groupBy("nombre")
     return products.agg(F.max(_dated_cost()).alias("last_purchase")).select("nombre", _last_price())
 
 
 def latest_purchases(purchases: DataFrame) -> DataFrame:
     """All lines of each product's latest purchase date."""
-    dated = having(purchases, "nombre", "fecha")
+    dated = non_null(purchases, "nombre", "fecha")
     last_days = dated.groupBy("nombre").agg(F.max("fecha").alias("fecha"))
     return Lookup(last_days, "nombre", "fecha").match(dated).select(*purchases.columns)
 
@@ -83,7 +83,7 @@ def cost_history(purchases: DataFrame) -> DataFrame:
     on any day is the one with the best standing reached so far.
     """
     supplier_days = (
-        having(purchases, "nombre", "fecha")
+        non_null(purchases, "nombre", "fecha")
         .groupBy("nombre", "proveedor", "fecha")
         .agg(F.count("*").alias("line_count"), *_sums(), F.max(unit_cost()).alias("price"))
     )
@@ -112,11 +112,11 @@ def sales_at_last_price(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     This as-of join is solved on a timeline of days, not lines, and joined back by product and day.
     """
     purchase_days = (
-        having(purchases, "nombre", "fecha")
+        non_null(purchases, "nombre", "fecha")
         .groupBy("nombre", "fecha")
         .agg(F.struct("fecha", F.max(unit_cost()).alias("price")).alias("purchase"))
     )
-    sale_days = having(sales, "nombre", "fecha").select("nombre", "fecha").distinct()
+    sale_days = non_null(sales, "nombre", "fecha").select("nombre", "fecha").distinct()
     timeline = Window.partitionBy("nombre").orderBy("fecha")
     known_prices = (
         purchase_days.unionByName(sale_days, allowMissingColumns=True)

@@ -47,12 +47,13 @@ class Baskets:
             levels.append(self._one_larger(levels[-1]))
         sets = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
 
-        items = Lookup(self._items.select("code", F.struct("item", "support").alias("item")), "code")
+        items = Lookup(self._items.selectExpr("code", "struct(item, support) AS item"), "code")
         places = _places(max_size)
         for place in places:
             named = items.attach(sets.withColumnRenamed(place, "code"))
             sets = named.drop("code").withColumnRenamed("item", place)
-        return sets.select(F.sort_array(F.array_compact(F.array(*places))).alias("items"), "support")
+        in_item_order = F.sort_array(F.array_compact(F.array(*places)))
+        return sets.select(in_item_order.alias("items"), "support")
 
     def _frequent(self, occurrences: DataFrame, *columns: str) -> DataFrame:
         counted = occurrences.groupBy(*columns).agg(F.count("*").alias("support"))
@@ -77,12 +78,12 @@ class Baskets:
         )
         partners = members.withColumn("piece", F.pmod(F.xxhash64("code"), pieces))
         both_sat_out = F.size(F.array_intersect("seeker_sat_out", "sat_out"))
-        first, second = _places(2)
         return (
             seekers.join(partners.hint("merge"), ["basket", "piece"])
             .where((F.col("seeker") < F.col("code")) | ~active)
-            .groupBy(F.least("seeker", "code").alias(first), F.greatest("seeker", "code").alias(second))
-            .agg((F.count("*") + F.max(both_sat_out)).alias("support"))
+            .groupBy(F.least("seeker", "code"), F.greatest("seeker", "code"))
+            .agg(F.count("*") + F.max(both_sat_out))
+            .toDF(*_places(2), "support")
             .where(F.col("support") >= self._min_support)
         )
 
@@ -93,12 +94,16 @@ class Baskets:
         largest = top_per_group(
             large.match(self._members), "code", self._min_support - 1, F.desc("size"), "basket"
         )
-        sat_out = Lookup(largest.groupBy("code").agg(F.collect_list("basket").alias("sat_out")), "code")
-        members = sat_out.attach(large.attach(self._members))
+        sat_out = largest.groupBy("code").agg(F.collect_list("basket").alias("sat_out"))
+        members = Lookup(sat_out, "code").attach(large.attach(self._members))
         return members.withColumn("sat_out", F.coalesce("sat_out", F.array()))
 
     def _one_larger(self, level: DataFrame) -> DataFrame:
-        """The next level: sets whose subsets are all frequent, checked in their rarest's baskets."""
+        """The next level.
+
+        Candidates are the sets whose subsets are all frequent. Each is looked for only in the
+        baskets of its rarest item.
+        """
         places = _places(len(level.columns))
         sets = level.drop("support")
 

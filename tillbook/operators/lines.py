@@ -60,10 +60,3 @@ def line_journal(sales: DataFrame, purchases: DataFrame) -> DataFrame:
         purchases.withColumn("origin", F.lit("purchase")), allowMissingColumns=True
     )
     return journal.select("origin", *SALES_CSV.names, "proveedor", "bill_id", "line_no")
-
-
-def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which all these columns are filled. Unlike ``dropna``, this reaches the scan."""
-    for column in columns:
-        rows = rows.where(F.isnotnull(column))
-    return rows

@@ -56,7 +56,8 @@ def analyze(ordered: DataFrame, within: Sequence[str] = (), **analytics: Analyti
     summaries = ordered.groupBy(_SLICE, *within).agg(
         F.struct(*(a.summary.alias(name) for name, a in analytics.items())).alias("_summary")
     )
-    carries = [a.carry(F.col("_summary")[name], slices).alias(name) for name, a in analytics.items()]
+    summary = F.col("_summary")
+    carries = [a.carry(summary[name], slices).alias(name) for name, a in analytics.items()]
     # Only a slice's first and last group can cross a cut: at most two rows per slice are broadcast.
     crossing = summaries.select(
         group, F.struct(*carries).alias("_carry"), F.count("*").over(_whole(slices)).alias("_spans")

@@ -1,4 +1,6 @@
-"""Turning ranges of numbers into rows."""
+"""Choosing and multiplying rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,23 @@ from pyspark.sql import functions as F
 _VALUES_PER_STRETCH = 100_000
 
 
+def non_null(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which all these columns are filled. Unlike ``dropna``, this reaches the scan."""
+    for column in columns:
+        rows = rows.where(F.isnotnull(column))
+    return rows
+
+
+def first_rows(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """The first rows by a non-null key. Other columns break ties, so the choice is repeatable.
+
+    The leading key column is scanned alone first, so that most files are skipped for the rest.
+    """
+    last = rows.select(key[0]).orderBy(key[0]).limit(count).agg(F.max(key[0])).scalar()
+    tie_breakers = (column for column in rows.columns if column not in key)
+    return rows.where(F.col(key[0]) <= last).orderBy(*key, *tie_breakers).limit(count)
+
+
 def explode_range(
     rows: DataFrame, name: str, start: Column, stop: Column, step: int = 1
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from tillbook.functions.documents import seller_name
 from tillbook.jobs import daily, invoices, purchases, sales
 from tillbook.jobs.database import publish_bills
 from tillbook.operators import lines
+from tillbook.operators.rows import first_rows
 from tillbook.reports import cursors
 from tillbook.schemas import SALES_CSV
 from tillbook.session import scratch_folder
@@ -35,7 +36,7 @@ def line_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first stored sales lines, in a repeatable order."""
-    return cursors.first_rows(read_table(spark, data_dir, "sales_history"), ["id", "line_no"], count)
+    return first_rows(read_table(spark, data_dir, "sales_history"), ["id", "line_no"], count)
 
 
 def load_cursors(

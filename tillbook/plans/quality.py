@@ -18,7 +18,8 @@ def document_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_documents(spark: SparkSession, data_dir: str, lookback_days: int = 3) -> DataFrame:
     """How late documents arrive, and how many a look-back would miss."""
-    return fetching.late_documents(*read_tables(spark, data_dir, "invoices", "bills"), lookback_days)
+    tables = read_tables(spark, data_dir, "invoices", "bills")
+    return fetching.late_documents(*tables, lookback_days)
 
 
 def invoice_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -81,7 +82,8 @@ def unmatched_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that differ only in case, spacing or Unicode form, with the preferred one."""
-    return products.name_variants(*read_tables(spark, data_dir, "purchase_history", "sales_history"))
+    tables = read_tables(spark, data_dir, "purchase_history", "sales_history")
+    return products.name_variants(*tables)
 
 
 def fuzzy_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT cliente, fecha, date_trunc('month', min(fecha) OVER (PARTITION BY cliente))::DATE AS cohort
+    SELECT cliente, fecha,
+           date_trunc('month', min(fecha) OVER (PARTITION BY cliente))::DATE AS cohort
     FROM sales_history WHERE cliente IS NOT NULL AND fecha IS NOT NULL
 )
 SELECT cohort, date_diff('month', cohort, fecha)::INT AS months_since,

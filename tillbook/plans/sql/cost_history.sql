@@ -6,8 +6,10 @@ WITH days AS (
            sum(total) AS total, sum(cantidad) AS cantidad
     FROM days JOIN purchase_history USING (nombre) WHERE fecha <= day GROUP BY ALL
 )
-SELECT nombre, day AS fecha_ult_compra, lead(day) OVER (PARTITION BY nombre ORDER BY day) AS valid_to,
-       first(proveedor ORDER BY line_count DESC, proveedor) FILTER (proveedor IS NOT NULL) AS proveedor,
+SELECT nombre, day AS fecha_ult_compra,
+       lead(day) OVER (PARTITION BY nombre ORDER BY day) AS valid_to,
+       first(proveedor ORDER BY line_count DESC, proveedor)
+           FILTER (proveedor IS NOT NULL) AS proveedor,
        ((coalesce(sum(total), 0) * 10000)::HUGEINT
         // nullif((sum(cantidad) * 10000)::HUGEINT, 0))::BIGINT AS promedio,
        price AS precio_ult_compra

@@ -1,5 +1,6 @@
 WITH delays AS (
-    SELECT resource, date_trunc('month', date)::DATE AS month, (fetched_at::DATE - date)::INT AS delay
+    SELECT resource, date_trunc('month', date)::DATE AS month,
+           (fetched_at::DATE - date)::INT AS delay
     FROM (SELECT 'invoices' AS resource, id, date, fetched_at FROM invoices
           UNION ALL
           SELECT 'bills', id, date, fetched_at FROM bills)

@@ -1,6 +1,7 @@
 WITH split AS (
     SELECT record_no,
-           [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+           [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"')
+                        ELSE field END, '')
             FOR field IN regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
     FROM purchase_csv
     WHERE regexp_full_match(record || ',', '(("([^"]|"")*"|[^",][^,]*|),){8}')

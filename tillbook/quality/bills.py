@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import array_sum, unit_cost
 from tillbook.operators.copies import current_bills
-from tillbook.operators.lines import having
 from tillbook.operators.lookup import Lookup
 from tillbook.operators.ordering import distribution, lower_median
+from tillbook.operators.rows import non_null
 
 
 def unbalanced_bills(bills: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def unbalanced_bills(bills: DataFrame) -> DataFrame:
 def duplicate_bills(bills: DataFrame) -> DataFrame:
     """Bills that share supplier, date and total with a bill under another id."""
     alike = ["proveedor", "fecha", "totalFact"]
-    headers = having(current_bills(bills), *alike)
+    headers = non_null(current_bills(bills), *alike)
     groups = headers.groupBy(*alike).agg(
         F.min("bill_id").alias("first_bill_id"), F.count("*").alias("group_size")
     )
@@ -39,9 +39,10 @@ def cost_outliers(purchases: DataFrame, factor: int, min_lines: int) -> DataFram
     Returns and free goods are ignored, and so are products with fewer than ``min_lines`` lines.
     """
     lines = (
-        having(purchases, "nombre")
+        non_null(purchases, "nombre")
         .where("cantidad > 0 AND total > 0")
-        .select("bill_id", "line_no", "fecha", "nombre", "proveedor", unit_cost().alias("unit_cost"))
+        .withColumn("unit_cost", unit_cost())
+        .select("bill_id", "line_no", "fecha", "nombre", "proveedor", "unit_cost")
     )
     medians = (
         distribution(lines, "nombre", "unit_cost")

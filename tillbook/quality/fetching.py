@@ -9,9 +9,9 @@ from pyspark.sql.types import MapType, VariantType
 from tillbook.functions.dates import month_of
 from tillbook.functions.documents import is_bill, line_count
 from tillbook.operators.copies import earliest_copy, latest_copy
-from tillbook.operators.lines import having
 from tillbook.operators.lookup import Lookup
 from tillbook.operators.ordering import lower_median
+from tillbook.operators.rows import non_null
 from tillbook.schemas import TEXT
 from tillbook.session import materialize
 from tillbook.sources.listings import (
@@ -51,7 +51,7 @@ def audit_fetch_runs(responses: DataFrame, page_size: int = PAGE_SIZE) -> FetchA
     )
     plans = sizes.join(gaps, LISTING_KEY, "left").select(
         *LISTING_KEY,
-        F.expr(f"greatest(total - start + {page_size - 1}, 0) div {page_size}").alias("planned_pages"),
+        F.expr(f"greatest(total - start + {page_size - 1}, 0) div {page_size} AS planned_pages"),
         F.coalesce("gaps", F.lit(0)).alias("missing_pages"),
         "first_missing",
     )
@@ -60,13 +60,14 @@ def audit_fetch_runs(responses: DataFrame, page_size: int = PAGE_SIZE) -> FetchA
         .when(F.col("missing_pages") == 0, "complete")
         .otherwise("incomplete")
     )
-    return FetchAudit(traffic.join(plans, LISTING_KEY, "left").withColumn("outcome", outcome), missing)
+    listings = traffic.join(plans, LISTING_KEY, "left").withColumn("outcome", outcome)
+    return FetchAudit(listings, missing)
 
 
 def field_profile(responses: DataFrame) -> DataFrame:
     """Per resource, top-level field and JSON type: the documents that have it, and that lack it."""
     pages = classify(responses.where(F.col("kind") == "page"), MapType(TEXT, VariantType()))
-    documents = having(pages.select("resource", F.explode("elements").alias("fields")), "fields")
+    documents = non_null(pages.select("resource", F.explode("elements").alias("fields")), "fields")
     counts = materialize(
         documents.select("resource", F.posexplode_outer("fields").alias("place", "field", "value"))
         .groupBy("resource", "field", _json_type("value").alias("json_type"))
@@ -77,7 +78,7 @@ def field_profile(responses: DataFrame) -> DataFrame:
     absent = (F.col("all_documents") - present).alias("absent")
     return (
         Lookup(resources, "resource")
-        .match(having(counts, "field"))
+        .match(non_null(counts, "field"))
         .select("resource", "field", "json_type", "documents", absent)
     )
 
@@ -90,7 +91,7 @@ def document_line_counts(invoices: DataFrame, bills: DataFrame) -> DataFrame:
         "line_count",
     )
     return (
-        having(latest_copy(copies, key=_DOCUMENT_KEY), "line_count")
+        non_null(latest_copy(copies, key=_DOCUMENT_KEY), "line_count")
         .groupBy("resource", "line_count")
         .agg(F.count("*").alias("documents"))
     )
@@ -107,7 +108,7 @@ def late_documents(invoices: DataFrame, bills: DataFrame, lookback_days: int) ->
     month = Window.partitionBy("resource", "month")
     is_late = (F.col("delay") > lookback_days).cast("int")
     return (
-        having(first_copies, "date")
+        non_null(first_copies, "date")
         .groupBy("resource", month_of("date"), delay)
         .count()
         .withColumn("rows_up_to", F.sum("count").over(month.orderBy("delay")))

@@ -9,7 +9,14 @@ from tillbook.functions.amounts import array_sum, sum_or_zero
 from tillbook.functions.documents import line_count
 from tillbook.operators.copies import latest_copy
 from tillbook.operators.lookup import Lookup
-from tillbook.operators.ordering import analyze, following, in_order, previous, running_count, running_sum
+from tillbook.operators.ordering import (
+    analyze,
+    following,
+    in_order,
+    previous,
+    running_count,
+    running_sum,
+)
 from tillbook.schemas import LINE
 
 _VERSIONED_FIELDS = ["date", "status", "total", "totalPaid", "paymentMethod"]
@@ -42,10 +49,11 @@ def invoice_versions(invoices: DataFrame) -> DataFrame:
     Copies are compared by a SHA-256 digest, so that their lines stay out of the shuffles.
     """
     state = F.unhex(F.sha2(F.to_json(F.struct(*_VERSIONED_FIELDS, "items")), 256))
-    copies = invoices.select("id", "fetched_at", *_VERSIONED_FIELDS, state.alias("state")).distinct()
-    compared = analyze(in_order(copies, "id", "fetched_at"), ["id"], before=previous("state"))
-    changes = compared.where(~F.col("state").eqNullSafe(F.col("before")))
-    return analyze(changes, ["id"], version=running_count(), valid_to=following("fetched_at")).select(
+    copies = invoices.select("id", "fetched_at", *_VERSIONED_FIELDS, state.alias("state"))
+    ordered = in_order(copies.distinct(), "id", "fetched_at")
+    changes = analyze(ordered, ["id"], before=previous("state")).where("NOT state <=> before")
+    versions = analyze(changes, ["id"], version=running_count(), valid_to=following("fetched_at"))
+    return versions.select(
         "id",
         F.col("version").cast("int"),
         F.col("fetched_at").alias("valid_from"),
@@ -77,15 +85,18 @@ def id_gaps(sales: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_sales(sales: DataFrame, invoices: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def reconcile_sales(
+    sales: DataFrame, invoices: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Stored lines against the source's latest copy, for invoices that either dates in the period.
 
     ``verdict`` is ``stored_only``, ``source_only``, ``equal`` or ``different``.
     """
     stored_in_period = F.col("fecha").between(first_day, last_day)
     source_in_period = F.col("date").between(first_day, last_day)
-    ids = sales.where(stored_in_period).select("id").union(invoices.where(source_in_period).select("id"))
-    concerned = Lookup(ids.distinct(), "id")
+    stored_ids = sales.where(stored_in_period).select("id")
+    source_ids = invoices.where(source_in_period).select("id")
+    concerned = Lookup(stored_ids.union(source_ids).distinct(), "id")
 
     stored = (
         concerned.match(sales.select("id", "fecha", "total"))

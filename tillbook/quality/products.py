@@ -9,8 +9,8 @@ from tillbook.functions.names import normal_form
 from tillbook.operators.components import connected_components
 from tillbook.operators.costing import cost_state, product_costs
 from tillbook.operators.edit_distance import nearest_names
-from tillbook.operators.lines import having
 from tillbook.operators.lookup import Lookup
+from tillbook.operators.rows import non_null
 from tillbook.session import materialize
 
 
@@ -39,13 +39,13 @@ def unmatched_products(items: DataFrame, purchases: DataFrame, sales: DataFrame)
         sum_or_zero(F.when(origin == o, F.col("total"))).alias(f"{o}_total")
         for o in ("purchase", "sales")
     ]
-    products = having(mentions, "nombre").groupBy("nombre").agg(*counts, *totals)
+    products = non_null(mentions, "nombre").groupBy("nombre").agg(*counts, *totals)
     return products.where("least(catalog_rows, purchase_rows, sales_rows) = 0")
 
 
 def name_variants(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     """Spellings that differ only in case, spacing or Unicode form, mapped to the most used one."""
-    names = having(purchases.select("nombre").union(sales.select("nombre")), "nombre")
+    names = non_null(purchases.select("nombre").union(sales.select("nombre")), "nombre")
     spellings = materialize(
         names.groupBy("nombre")
         .agg(F.count("*").alias("line_count"))
@@ -62,8 +62,8 @@ def name_variants(purchases: DataFrame, sales: DataFrame) -> DataFrame:
 
 def mistyped_names(purchases: DataFrame, items: DataFrame) -> DataFrame:
     """For each purchased name that the catalog lacks, the nearest catalog name within two edits."""
-    catalog = materialize(having(items, "name").select(F.col("name").alias("nombre")).distinct())
-    bought = having(purchases, "nombre").groupBy("nombre").agg(F.count("*").alias("line_count"))
+    catalog = materialize(non_null(items, "name").select(F.col("name").alias("nombre")).distinct())
+    bought = non_null(purchases, "nombre").groupBy("nombre").agg(F.count("*").alias("line_count"))
     orphans = materialize(bought.join(catalog, "nombre", "anti"))
     matches = nearest_names(orphans.select("nombre"), catalog)
     return matches.toDF("nombre", "catalog_name", "distance").join(orphans, "nombre")
@@ -75,7 +75,7 @@ def identity_groups(purchases: DataFrame, items: DataFrame) -> DataFrame:
     A name is stood in for by its lowest id, so only ids that share a name enter the graph search.
     """
     uses = purchases.select("id", "nombre").union(items.select("id", "name"))
-    links = materialize(having(uses, "id", "nombre").distinct())
+    links = materialize(non_null(uses, "id", "nombre").distinct())
     lowest_ids = Lookup(links.groupBy("nombre").agg(F.min("id").alias("lowest_id")), "nombre")
     edges = lowest_ids.match(links).where("id != lowest_id").selectExpr("lowest_id AS a", "id AS b")
     components = Lookup(connected_components(edges.distinct()).toDF("id", "component"), "id")

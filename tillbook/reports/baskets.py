@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.itemsets import Baskets
-from tillbook.operators.lines import having
+from tillbook.operators.rows import non_null
 
 
 def product_pairs(sales: DataFrame, min_baskets: int) -> DataFrame:
@@ -24,7 +24,7 @@ def product_pairs(sales: DataFrame, min_baskets: int) -> DataFrame:
 
 def product_sets(sales: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """All sets of two up to ``max_size`` products that share at least ``min_baskets``."""
-    products = [F.get("items.item", place).alias(f"product_{place + 1}") for place in range(max_size)]
+    products = [F.get("items.item", n).alias(f"product_{n + 1}") for n in range(max_size)]
     return (
         _baskets(sales, min_baskets)
         .frequent_sets(max_size)
@@ -33,4 +33,4 @@ def product_sets(sales: DataFrame, min_baskets: int, max_size: int) -> DataFrame
 
 
 def _baskets(sales: DataFrame, min_baskets: int) -> Baskets:
-    return Baskets(having(sales, "nombre").select("id", "nombre"), min_baskets)
+    return Baskets(non_null(sales, "nombre").select("id", "nombre"), min_baskets)

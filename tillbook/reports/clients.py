@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.amounts import or_zero, sum_or_zero
 from tillbook.functions.dates import days_before, month_of
 from tillbook.operators.copies import latest_copy
-from tillbook.operators.lines import having
 from tillbook.operators.ordering import distribution
+from tillbook.operators.rows import non_null
 from tillbook.session import materialize
 
 _SCORES = 5
@@ -19,7 +19,7 @@ _AGE_BUCKETS = {"current": 0, "1-30": 30, "31-60": 60, "61-90": 90}
 def client_activity(sales: DataFrame, as_of: date) -> DataFrame:
     """Per client up to ``as_of``: days since the last purchase, number of invoices and spend."""
     return (
-        having(sales, "cliente")
+        non_null(sales, "cliente")
         .where(F.col("fecha") <= as_of)
         .groupBy("cliente")
         .agg(
@@ -54,7 +54,7 @@ def rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
 
 def cohorts(sales: DataFrame) -> DataFrame:
     """How many clients of each first-purchase month bought again in each later month."""
-    active = having(sales, "cliente", "fecha").select("cliente", month_of("fecha")).distinct()
+    active = non_null(sales, "cliente", "fecha").select("cliente", month_of("fecha")).distinct()
     months_since = F.months_between("month", "cohort").cast("int").alias("months_since")
     return (
         active.withColumn("cohort", F.min("month").over(Window.partitionBy("cliente")))

@@ -42,10 +42,11 @@ def ordered_pages(
     def page(resource: str, documents: DataFrame, *order: Column | str) -> DataFrame:
         keys = documents.select(F.struct(*order, "id").alias("key"))
         on_page = keys.orderBy("key").offset(start).limit(page_size)
-        return (
-            on_page.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-            .select(F.lit(resource).alias("resource"), F.posexplode("keys.id").alias("position", "id"))
-            .withColumn("position", F.col("position").cast("long") + start)
+        ids = on_page.agg(F.sort_array(F.collect_list("key"))["id"].alias("ids"))
+        return ids.select(F.posexplode("ids").alias("place", "id")).select(
+            F.lit(resource).alias("resource"),
+            (F.col("place").cast("long") + start).alias("position"),
+            "id",
         )
 
     dated_bills = current_bills(bills).withColumnRenamed("bill_id", "id")
@@ -54,8 +55,3 @@ def ordered_pages(
         .union(page("bills", dated_bills, F.isnull("fecha"), "fecha"))
         .union(page("items", items))
     )
-
-
-def first_rows(table: DataFrame, key: list[str], count: int) -> DataFrame:
-    """The first rows by key. The other columns break ties, so the choice is repeatable."""
-    return table.orderBy(*key, *(name for name in table.columns if name not in key)).limit(count)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sum_or_zero
 from tillbook.functions.dates import month_of
-from tillbook.operators.lines import having
+from tillbook.operators.rows import non_null
 from tillbook.session import materialize
 
 _HLL_PRECISION = 14
@@ -22,7 +22,7 @@ def distinct_clients(sales: DataFrame) -> DataFrame:
     # The sketch ignores empty text, so it is given a hash of the name.
     sketch = F.hll_sketch_agg(F.xxhash64("cliente"), _HLL_PRECISION)
     return (
-        having(sales, "nombre", "cliente", "fecha")
+        non_null(sales, "nombre", "cliente", "fecha")
         .groupBy("nombre", F.year("fecha").alias("year"))
         .agg(F.count("*").alias("line_count"), sketch.alias("sketch"))
         .groupingSets([["nombre", "year"], ["nombre"]], "nombre", "year")
@@ -37,7 +37,7 @@ def ticket_quantiles(sales: DataFrame) -> DataFrame:
     """The median and high percentiles of invoice value per month, within 0.05% of their rank."""
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        having(sales, "fecha", "total")
+        non_null(sales, "fecha", "total")
         .groupBy("id", "fecha")
         .agg(sum_or_zero("total").alias("value"))
         .groupBy(month_of("fecha"))
@@ -57,7 +57,7 @@ def frequent_products(sales: DataFrame, share: float) -> DataFrame:
     counters = round(16 / share)
     sketch = F.call_function("approx_top_k", "nombre", F.lit(round(2 / share)), F.lit(counters))
     shards = materialize(
-        having(sales, "nombre")
+        non_null(sales, "nombre")
         .groupBy(F.pmod(F.xxhash64("nombre"), F.lit(_NAME_SHARDS)))
         .agg(sketch.alias("top"), F.count("*").alias("lines"))
     )

@@ -15,7 +15,7 @@ from tillbook.functions.amounts import or_zero, sum_or_zero, truncated_quotient
 from tillbook.functions.dates import month_of
 from tillbook.operators.catalog import item_attributes
 from tillbook.operators.costing import average_costs
-from tillbook.operators.lines import having
+from tillbook.operators.rows import non_null
 
 
 def inventory_valuation(items: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def stock_cover(items: DataFrame, sales: DataFrame, as_of: date, days: int) -> D
     """How many days each product's stock lasts at the pace of the last ``days`` up to ``as_of``."""
     sold = f"sold_{days}d"
     stock = (
-        having(item_attributes(items), "nombre", "cantidad_x")
+        non_null(item_attributes(items), "nombre", "cantidad_x")
         .groupBy("nombre")
         .agg(sum_or_zero("cantidad_x").alias("stock"))
     )
@@ -57,7 +57,8 @@ def stock_cover(items: DataFrame, sales: DataFrame, as_of: date, days: int) -> D
         .agg(F.sum(recent_quantity).alias(sold), F.max("fecha").alias("last_sale"))
     )
     cover = F.when(F.col(sold) > 0, truncated_quotient(days * F.col("stock"), sold))
-    return stock.join(demand, "nombre", "left").withColumns({sold: or_zero(sold), "cover_days": cover})
+    products = stock.join(demand, "nombre", "left")
+    return products.withColumns({sold: or_zero(sold), "cover_days": cover})
 
 
 def stock_ledger(purchases: DataFrame, sales: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def fifo_cost_of_sales(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     Lots and months both cut the product's units, counted from the first, into stretches. Between
     two neighbouring cuts all units belong to one lot and one month, so no range join is needed.
     """
-    flows = _daily_flows(_receipts(purchases), _issues(sales).withColumn("fecha", month_of("fecha")))
+    monthly_sales = _issues(sales).withColumn("fecha", month_of("fecha"))
+    flows = _daily_flows(_receipts(purchases), monthly_sales)
     to_date = Window.partitionBy("nombre").orderBy("fecha")
 
     def cut(quantity: str, unit_cost: Column, month: Column) -> Column:
@@ -84,7 +86,7 @@ def fifo_cost_of_sales(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     lot_end = cut("bought", F.try_divide(F.col("spent").cast("double"), "bought"), F.lit(None))
     month_end = cut("sold", F.lit(None), F.col("fecha"))
     ends = flows.select("nombre", F.array(lot_end, month_end).alias("ends"))
-    cuts = having(ends.select("nombre", F.inline("ends")), "units")
+    cuts = non_null(ends.select("nombre", F.inline("ends")), "units")
 
     downward = Window.partitionBy("nombre").orderBy(F.desc("units"))
     stretches = cuts.select(
@@ -94,7 +96,7 @@ def fifo_cost_of_sales(purchases: DataFrame, sales: DataFrame) -> DataFrame:
         F.last("month", ignorenulls=True).over(downward).alias("month"),
     )
     return (
-        having(stretches, "month")
+        non_null(stretches, "month")
         .groupBy("nombre", "month")
         .agg(
             sum_or_zero("quantity").alias("sold"),
@@ -160,8 +162,8 @@ def _issues(sales: DataFrame) -> DataFrame:
 
 
 def _daily_flows(purchases: DataFrame, sales: DataFrame) -> DataFrame:
-    lines = purchases.selectExpr("nombre", "fecha", "cantidad AS bought", "total AS spent").unionByName(
-        sales.selectExpr("nombre", "fecha", "cantidad AS sold"), allowMissingColumns=True
-    )
+    incoming = purchases.selectExpr("nombre", "fecha", "cantidad AS bought", "total AS spent")
+    outgoing = sales.selectExpr("nombre", "fecha", "cantidad AS sold")
+    lines = incoming.unionByName(outgoing, allowMissingColumns=True)
     sums = (sum_or_zero(amount).alias(amount) for amount in ("bought", "sold", "spent"))
-    return having(lines, "nombre", "fecha").groupBy("nombre", "fecha").agg(*sums)
+    return non_null(lines, "nombre", "fecha").groupBy("nombre", "fecha").agg(*sums)

@@ -9,7 +9,6 @@ from tillbook.functions.documents import seller_name
 from tillbook.operators.catalog import item_attributes
 from tillbook.operators.copies import latest_copy
 from tillbook.operators.costing import average_costs
-from tillbook.operators.lines import having
 from tillbook.operators.lookup import Lookup
 from tillbook.operators.ordering import (
     analyze,
@@ -20,6 +19,7 @@ from tillbook.operators.ordering import (
     running_sum,
     top_per_group,
 )
+from tillbook.operators.rows import non_null
 
 
 def product_margin(sales: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def family_rollup(sales: DataFrame, items: DataFrame) -> DataFrame:
 
     A name takes the family of its item with the lowest id.
     """
-    families = item_attributes(items).groupBy("nombre").agg(F.min_by("familia", "id").alias("familia"))
+    first_family = F.min_by("familia", "id").alias("familia")
+    families = item_attributes(items).groupBy("nombre").agg(first_family)
     lines = Lookup(families, "nombre").attach(
         sales.select("id", "nombre", month_of("fecha"), "cantidad", "total")
     )
@@ -80,7 +81,7 @@ def seller_ranking(invoices: DataFrame) -> DataFrame:
         array_sum("items.total").alias("revenue"),
     )
     sellers = (
-        having(latest_copy(copies), "month")
+        non_null(latest_copy(copies), "month")
         .groupBy("month", "vendedor")
         .agg(
             F.count("*").alias("invoice_count"),
@@ -88,8 +89,8 @@ def seller_ranking(invoices: DataFrame) -> DataFrame:
             sum_or_zero("revenue").alias("revenue"),
         )
     )
-    best_first = F.desc("revenue")
-    ranked = analyze(in_order(sellers, "month", best_first), ["month"], revenue_rank=rank(best_first))
+    ordered = in_order(sellers, "month", F.desc("revenue"))
+    ranked = analyze(ordered, ["month"], revenue_rank=rank(F.desc("revenue")))
     return ranked.select(*sellers.columns, F.col("revenue_rank").cast("int"))
 
 
@@ -104,7 +105,7 @@ def top_products_by_month(sales: DataFrame, count: int) -> DataFrame:
 def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Products by falling revenue: class A until 80% of it is reached, B until 95%, then C."""
     products = (
-        having(sales, "nombre")
+        non_null(sales, "nombre")
         .groupBy("nombre")
         .agg(sum_or_zero("total").alias("revenue"))
         .where("revenue > 0")
@@ -121,12 +122,14 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
         .when(ahead < b_percent * F.col("all_revenue"), "B")
         .otherwise("C")
     )
-    return ranked.select(*products.columns, "place", "cumulative_revenue", abc_class.alias("abc_class"))
+    return ranked.select(
+        "nombre", "revenue", "place", "cumulative_revenue", abc_class.alias("abc_class")
+    )
 
 
 def _product_months(sales: DataFrame) -> DataFrame:
     return (
-        having(sales, "nombre", "fecha")
+        non_null(sales, "nombre", "fecha")
         .groupBy("nombre", month_of("fecha"))
         .agg(sum_or_zero("cantidad").alias("cantidad"), sum_or_zero("total").alias("revenue"))
     )

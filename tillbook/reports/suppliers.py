@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.amounts import or_zero, sum_or_zero, truncated_quotient
 from tillbook.functions.dates import in_previous_month, month_of
 from tillbook.operators.copies import current_bills
-from tillbook.operators.lines import having
 from tillbook.operators.ordering import analyze, in_order, overall, rank
+from tillbook.operators.rows import non_null
 
 
 def price_comparison(purchases: DataFrame) -> DataFrame:
     """Each product's suppliers ranked by average cost, with their ``premium`` over the cheapest."""
     offers = (
-        having(purchases, "nombre", "proveedor")
+        non_null(purchases, "nombre", "proveedor")
         .where("cantidad > 0 AND total > 0")
         .groupBy("nombre", "proveedor")
         .agg(
@@ -35,7 +35,7 @@ def price_comparison(purchases: DataFrame) -> DataFrame:
 def monthly_spend(bills: DataFrame) -> DataFrame:
     """Spend per supplier and month by bill totals, with the month before and the year to date."""
     months = (
-        having(current_bills(bills), "fecha")
+        non_null(current_bills(bills), "fecha")
         .groupBy("proveedor", month_of("fecha"))
         .agg(F.count("*").alias("bill_count"), sum_or_zero("totalFact").alias("spend"))
     )

@@ -25,7 +25,7 @@ def stream_purchases(bills: DataFrame, target: str) -> StoredTable:
 
 
 def stream_catalog(bills: DataFrame, items: DataFrame, target: str) -> StoredTable:
-    """Keep the costed catalog current from each bill's first copy, without costing old bills again."""
+    """Keep the costed catalog current from each bill's first copy, costing every bill once."""
     table, state = catalog_table(bills.sparkSession, target), f"{target}/streams/item_catalog"
     costs = StoredTable(bills.sparkSession, f"{state}/cost_state")
 

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sum_or_zero
+from tillbook.functions.dates import hour_of
 from tillbook.functions.documents import line_count, slim_items
 from tillbook.jobs.intake import accept_documents
 from tillbook.jobs.sales import sales_table
 from tillbook.operators.costing import average_costs
-from tillbook.operators.lines import having, sales_lines
+from tillbook.operators.lines import sales_lines
 from tillbook.operators.lookup import Lookup
+from tillbook.operators.rows import non_null
 from tillbook.schemas import SUMMED_AMOUNT
 from tillbook.session import materialize
 from tillbook.storage.table import StoredTable
@@ -34,26 +36,26 @@ def stream_hourly_sales(invoices: DataFrame, target: str) -> StoredTable:
     """Keep invoices, lines and takings per hour of sale, from each invoice's first copy."""
     table = StoredTable(invoices.sparkSession, f"{target}/hourly_sales")
     state = f"{target}/streams/hourly_sales"
-    # date_trunc would go through the session's time zone and shift hours that it skips in spring.
-    hour_start = F.timestamp_add("HOUR", F.hour("datetime"), F.to_date("datetime").cast("timestamp_ntz"))
+    copies = invoices.select(
+        "id",
+        "fetched_at",
+        hour_of("datetime").alias("hour_start"),
+        F.lit(1).alias("invoice_count"),
+        line_count("items").alias("line_count"),
+        F.col("totalPaid").alias("paid"),
+    )
 
     def add(batch: DataFrame, batch_id: int) -> None:
         with first_arrivals(batch, state) as new:
-            counts = having(new, "datetime").select(
-                hour_start.alias("hour_start"), F.lit(1).alias("invoice_count"), "line_count", "paid"
-            )
-            hours = table.together_with(counts).groupBy("hour_start")
-            table.replace(
-                hours.agg(
-                    F.sum("invoice_count").alias("invoice_count"),
-                    F.sum("line_count").alias("line_count"),
-                    sum_or_zero("paid").alias("paid"),
-                ),
-                progress=batch_id,
+            counts = table.together_with(non_null(new, "hour_start").drop("id", "fetched_at"))
+            hours = counts.groupBy("hour_start").agg(
+                F.sum("invoice_count").alias("invoice_count"),
+                F.sum("line_count").alias("line_count"),
+                sum_or_zero("paid").alias("paid"),
             )
+            table.replace(hours, progress=batch_id)
 
-    facts = line_count("items").alias("line_count"), F.col("totalPaid").alias("paid")
-    run_available(invoices.select("id", "fetched_at", "datetime", *facts), add, state)
+    run_available(copies, add, state)
     return table
 
 

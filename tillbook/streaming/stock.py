@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sum_or_zero
 from tillbook.functions.documents import is_bill
-from tillbook.operators.lines import having
+from tillbook.operators.rows import non_null
 from tillbook.storage.table import StoredTable
 from tillbook.streaming.batches import newer_copies, run_available
 
@@ -18,14 +18,19 @@ def stream_stock_flow(bills: DataFrame, invoices: DataFrame, target: str) -> Sto
     """
     table = StoredTable(bills.sparkSession, f"{target}/stock_flow")
     state = f"{target}/streams/stock_flow"
-    documents = _documents(bills, True, F.when(is_bill(), _quantities("purchases.items"))).union(
-        _documents(invoices, False, _quantities("items"))
+    incoming = bills.select(
+        F.lit(True).alias("incoming"),
+        "id",
+        "fetched_at",
+        F.when(is_bill(), _quantities("purchases.items")).alias("lines"),
     )
+    outgoing = invoices.select(F.lit(False), "id", "fetched_at", _quantities("items"))
 
     def move(batch: DataFrame, batch_id: int) -> None:
         with newer_copies(batch, state, ["incoming", "id"], ["lines"]) as (newer, replaced):
             changes = _movements(newer, sign=1).union(_movements(replaced, sign=-1))
-            flow = table.together_with(changes).groupBy("nombre").agg(
+            products = table.together_with(changes).groupBy("nombre")
+            flow = products.agg(
                 sum_or_zero("bought").alias("bought"),
                 sum_or_zero("sold").alias("sold"),
                 (sum_or_zero("bought") - sum_or_zero("sold")).alias("net"),
@@ -33,7 +38,7 @@ def stream_stock_flow(bills: DataFrame, invoices: DataFrame, target: str) -> Sto
             )
             table.replace(flow.where("line_count > 0"), progress=batch_id)
 
-    run_available(documents, move, state)
+    run_available(incoming.union(outgoing), move, state)
     return table
 
 
@@ -41,13 +46,9 @@ def _quantities(lines: str) -> Column:
     return F.arrays_zip(f"{lines}.name", f"{lines}.quantity")
 
 
-def _documents(stream: DataFrame, incoming: bool, lines: Column) -> DataFrame:
-    return stream.select(F.lit(incoming).alias("incoming"), "id", "fetched_at", lines.alias("lines"))
-
-
 def _movements(documents: DataFrame, sign: int) -> DataFrame:
     quantity = F.col("quantity") * sign
-    return having(documents.select("incoming", F.inline("lines")), "name").select(
+    return non_null(documents.select("incoming", F.inline("lines")), "name").select(
         F.col("name").alias("nombre"),
         F.when(F.col("incoming"), quantity).alias("bought"),
         F.when(~F.col("incoming"), quantity).alias("sold"),
