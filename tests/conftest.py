@@ -8,6 +8,12 @@ from tests.builders import write_table
 from tillbook.schemas import SOURCE_TABLES
 from tillbook.session import build_session
 
+# Makes small data take the paths of large data: shuffled joins and many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,13 +48,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Makes small data take the paths of large data: shuffled joins and many partitions."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture

@@ -12,7 +12,9 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression triples the time it takes to build a plan.
+    # A stream runs the same plans for every batch, and they outnumber the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression is most of the work of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state has a row per invoice, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
