@@ -69,6 +69,6 @@ def _read_lists(readers: DataFrame, lists: DataFrame) -> DataFrame:
     """The entries of each reader's ``list``, down to the reader's ``depth``."""
     entries = Lookup(lists, "list", "position")
     lengths = Lookup(entries.rows.groupBy("list").agg(F.count("*").alias("length")), "list")
-    last = F.least("depth", "length")
-    places = explode_range(lengths.match(readers), "position", F.lit(1), last + 1)
+    depths = materialize(lengths.match(readers).withColumn("depth", F.least("depth", "length")))
+    places = explode_range(depths, "position", F.lit(1), F.col("depth") + 1)
     return entries.match(places.select("cliente", "list", "position"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.documents import is_bill
+from tillbook.operators.lookup import Lookup
 
 
 def latest_copy(
@@ -43,12 +44,13 @@ def not_among(incoming: DataFrame, stored_keys: DataFrame) -> DataFrame:
 
     History is far larger than a load, so it is narrowed before it is shuffled: to keys from the
     lowest incoming one upward, which skips old files by their statistics, and to the incoming keys
-    themselves, which Spark does during the scan when they are few.
+    themselves if they are few enough to broadcast.
     """
     (key,) = stored_keys.columns
-    recent = stored_keys.where(F.col(key) >= incoming.agg(F.min(key)).scalar())
-    known = recent.distinct().join(incoming.select(key), key, "semi")
-    return incoming.join(known, key, "anti")
+    wanted = Lookup(incoming.select(key), key)
+    recent = stored_keys.where(F.col(key) >= wanted.rows.agg(F.min(key)).scalar())
+    known = wanted.match(recent) if wanted.is_broadcast else recent
+    return incoming.join(known.distinct(), key, "anti")
 
 
 def _one_copy(

@@ -21,7 +21,8 @@ class Lookup:
     The table is computed once and measured. Within the session's
     ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, so the facts are not shuffled at all.
     Beyond it the join is shuffled, and keys that are frequent in the facts are salted over as many
-    tasks as their share calls for. Null keys match nothing.
+    tasks as their share calls for, which takes one more pass over the facts' keys. Null keys match
+    nothing.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -35,6 +36,11 @@ class Lookup:
         """Whether the table has no rows."""
         return self.size_in_bytes == 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is small enough for its joins to need no shuffle."""
+        return self.is_empty or self.size_in_bytes <= _broadcast_limit(self.rows.sparkSession)
+
     def attach(self, facts: DataFrame) -> DataFrame:
         """All facts with the table's columns, which are null where the key is unknown."""
         return self._join(facts, "left")
@@ -48,7 +54,7 @@ class Lookup:
         return self._join(facts, "anti")
 
     def _join(self, facts: DataFrame, how: str) -> DataFrame:
-        if self.size_in_bytes <= _broadcast_limit(facts.sparkSession):
+        if self.is_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         return _salted_join(facts, self.rows, self.keys, how)
 

@@ -92,6 +92,12 @@ def fuzzy_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.mistyped_names(*tables)
 
 
+def miscosted_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that costing by name gets wrong, judged by the item ids on the purchase lines."""
+    tables = read_tables(spark, data_dir, "catalog_items", "purchase_history")
+    return products.miscosted_items(*tables)
+
+
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of names and item ids that renames and shared names have tied together."""
     tables = read_tables(spark, data_dir, "purchase_history", "catalog_items")

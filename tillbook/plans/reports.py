@@ -50,6 +50,14 @@ def supplier_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.monthly_spend(read_table(spark, data_dir, "bills"))
 
 
+def reorder_plan(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 12, 31), cover_days: int = 30
+) -> DataFrame:
+    """What to order, and from whom, so that stock lasts at its recent sales."""
+    tables = read_tables(spark, data_dir, "catalog_items", "sales_history", "purchase_history")
+    return suppliers.reorder_plan(*tables, as_of, cover_days)
+
+
 def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross margin per product and month, at average cost."""
     return sales.product_margin(*read_tables(spark, data_dir, "sales_history", "purchase_history"))

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.amounts import sum_or_zero
+from tillbook.functions.amounts import sum_or_zero, truncated_quotient
 from tillbook.functions.documents import SUPPLIER_FIELD_ID, custom_field_by_id
 from tillbook.functions.names import normal_form
+from tillbook.operators.catalog import item_attributes
 from tillbook.operators.components import connected_components
-from tillbook.operators.costing import cost_state, product_costs
+from tillbook.operators.costing import average_costs, cost_state, product_costs
 from tillbook.operators.edit_distance import nearest_names
 from tillbook.operators.lookup import Lookup
 from tillbook.operators.rows import non_null
+from tillbook.schemas import SUMMED_AMOUNT
 from tillbook.session import materialize
 
 
@@ -69,6 +71,24 @@ def mistyped_names(purchases: DataFrame, items: DataFrame) -> DataFrame:
     return matches.toDF("nombre", "catalog_name", "distance").join(orphans, "nombre")
 
 
+def miscosted_items(items: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Items whose average cost by name isn't that of the lines bearing their id.
+
+    ``stock_misvalued_by`` is how much too high costing by name values the item's stock.
+    """
+    by_id = purchases.groupBy("id").agg(
+        truncated_quotient(sum_or_zero("total"), sum_or_zero("cantidad")).alias("cost_by_id")
+    )
+    by_name = Lookup(average_costs(purchases).toDF("nombre", "cost_by_name"), "nombre")
+    excess = F.col("cost_by_name") - F.col("cost_by_id")
+    return (
+        by_name.attach(item_attributes(items).select("id", "nombre", "cantidad_x"))
+        .join(non_null(by_id, "cost_by_id"), "id")
+        .where(~excess.eqNullSafe(0))
+        .withColumn("stock_misvalued_by", F.col("cantidad_x").cast(SUMMED_AMOUNT) * excess)
+    )
+
+
 def identity_groups(purchases: DataFrame, items: DataFrame) -> DataFrame:
     """Each name's group of names and item ids that renames and shared names tie together.
 

@@ -1,5 +1,7 @@
 """What is bought from whom, and at what price."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,20 +10,12 @@ from tillbook.functions.dates import in_previous_month, month_of
 from tillbook.operators.copies import current_bills
 from tillbook.operators.ordering import analyze, in_order, overall, rank
 from tillbook.operators.rows import non_null
+from tillbook.reports.inventory import stock_cover
 
 
 def price_comparison(purchases: DataFrame) -> DataFrame:
     """Each product's suppliers ranked by average cost, with their ``premium`` over the cheapest."""
-    offers = (
-        non_null(purchases, "nombre", "proveedor")
-        .where("cantidad > 0 AND total > 0")
-        .groupBy("nombre", "proveedor")
-        .agg(
-            F.count("*").alias("line_count"),
-            sum_or_zero("cantidad").alias("cantidad"),
-            truncated_quotient(F.sum("total"), F.sum("cantidad")).alias("promedio"),
-        )
-    )
+    offers = _offers(purchases)
     ranked = analyze(
         in_order(offers, "nombre", "promedio"),
         ["nombre"],
@@ -46,3 +40,42 @@ def monthly_spend(bills: DataFrame) -> DataFrame:
         or_zero(in_previous_month("spend", all_months)).alias("previous_spend"),
         F.sum("spend").over(this_year).alias("year_to_date"),
     )
+
+
+def reorder_plan(
+    items: DataFrame, sales: DataFrame, purchases: DataFrame, as_of: date, cover_days: int
+) -> DataFrame:
+    """What to order so that stock lasts ``cover_days`` at the pace of the last 90 days.
+
+    Orders are in whole units, and negative stock counts as none. The supplier is the one that was
+    cheapest over the year up to ``as_of``, or null if the product wasn't bought in it.
+    """
+    shortage_times_90 = F.col("sold_90d") * cover_days - F.greatest("stock", F.lit(0)) * 90
+    whole_units = truncated_quotient(shortage_times_90, F.lit(90))
+    quantity = whole_units + (whole_units * 90 < shortage_times_90).cast("int")
+    orders = (
+        stock_cover(items, sales, as_of, days=90)
+        .where(shortage_times_90 > 0)
+        .select("nombre", "stock", "sold_90d", quantity.alias("order_quantity"))
+    )
+    recent = purchases.where(F.col("fecha").between(as_of - timedelta(days=364), as_of))
+    cheapest = _offers(recent).groupBy("nombre").agg(F.min(F.struct("promedio", "proveedor")))
+    return orders.join(cheapest.toDF("nombre", "offer"), "nombre", "left").select(
+        *orders.columns,
+        "offer.proveedor",
+        F.try_multiply("order_quantity", "offer.promedio").alias("expected_cost"),
+    )
+
+
+def _offers(purchases: DataFrame) -> DataFrame:
+    """What a unit of each product really cost from each supplier, without returns and gifts."""
+    return (
+        non_null(purchases, "nombre", "proveedor")
+        .where("cantidad > 0 AND total > 0")
+        .groupBy("nombre", "proveedor")
+        .agg(
+            F.count("*").alias("line_count"),
+            sum_or_zero("cantidad").alias("cantidad"),
+            truncated_quotient(F.sum("total"), F.sum("cantidad")).alias("promedio"),
+        )
+    )
