@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import plan_of, rows
 from tillbook.operators.lookup import Lookup
+from tillbook.sources.tables import read_table
 
 
 @pytest.fixture
@@ -41,3 +42,11 @@ def test_bytes_rather_than_rows_decide_on_a_broadcast(settings, facts, table):
 
     assert "SortMergeJoin" not in plan_of(Lookup(table, "key").match(facts))
     assert "SortMergeJoin" in plan_of(Lookup(wide, "key").match(facts))
+
+
+def test_the_range_of_ids_reaches_the_scan(spark, small_shop):
+    ids = Lookup(spark.range(3_000, 3_010), "id")
+
+    plan = plan_of(ids.match(read_table(spark, small_shop, "sales_history")))
+
+    assert "GreaterThanOrEqual(id,3000), LessThanOrEqual(id,3009)" in plan

@@ -40,17 +40,15 @@ def current_bills(bills: DataFrame, **extra: Column) -> DataFrame:
 
 
 def not_among(incoming: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """The incoming rows, one per key, whose key is not in the one-column frame ``stored_keys``.
+    """The incoming rows, one per key, whose key is not a row of ``stored_keys``.
 
-    History is far larger than a load, so it is narrowed before it is shuffled: to keys from the
-    lowest incoming one upward, which skips old files by their statistics, and to the incoming keys
-    themselves if they are few enough to broadcast.
+    History is far larger than a load, so it is narrowed before it is shuffled: to the range of the
+    incoming ids, and to the incoming keys themselves if they are few enough to broadcast.
     """
-    (key,) = stored_keys.columns
-    wanted = Lookup(incoming.select(key), key)
-    recent = stored_keys.where(F.col(key) >= wanted.rows.agg(F.min(key)).scalar())
-    known = wanted.match(recent) if wanted.is_broadcast else recent
-    return incoming.join(known.distinct(), key, "anti")
+    key = stored_keys.columns
+    wanted = Lookup(incoming.select(*key), *key)
+    narrow = wanted.match if wanted.is_broadcast else wanted.within_range
+    return incoming.join(narrow(stored_keys).distinct(), key, "anti")
 
 
 def _one_copy(

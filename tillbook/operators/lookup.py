@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, IntegralType, StringType
 
 from tillbook.session import materialize
 
@@ -26,10 +26,14 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
-        measured = Observation()
+        ids = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
+        ends = [end(key).alias(f"{end.__name__} {key}") for key in ids for end in (F.min, F.max)]
+        size, observation = F.sum(_row_bytes(rows)).alias("bytes"), Observation()
         self.keys = list(keys)
-        self.rows = materialize(rows.observe(measured, F.sum(_row_bytes(rows)).alias("bytes")))
-        self.size_in_bytes = measured.get["bytes"] or 0
+        self.rows = materialize(rows.observe(observation, size, *ends))
+        measured = observation.get
+        self.size_in_bytes = measured["bytes"] or 0
+        self._id_ranges = {key: (measured[f"min {key}"], measured[f"max {key}"]) for key in ids}
 
     @property
     def is_empty(self) -> bool:
@@ -41,13 +45,19 @@ class Lookup:
         """Whether the table is small enough for its joins to need no shuffle."""
         return self.is_empty or self.size_in_bytes <= _broadcast_limit(self.rows.sparkSession)
 
+    def within_range(self, facts: DataFrame) -> DataFrame:
+        """The facts between the table's lowest and highest ids, which lets a scan skip files."""
+        for key, (lowest, highest) in self._id_ranges.items():
+            facts = facts.where(F.col(key).between(lowest, highest))
+        return facts
+
     def attach(self, facts: DataFrame) -> DataFrame:
         """All facts with the table's columns, which are null where the key is unknown."""
         return self._join(facts, "left")
 
     def match(self, facts: DataFrame) -> DataFrame:
         """The facts whose key is in the table, with the table's columns."""
-        return self._join(facts, "inner")
+        return self._join(self.within_range(facts), "inner")
 
     def exclude(self, facts: DataFrame) -> DataFrame:
         """The facts whose key is not in the table."""

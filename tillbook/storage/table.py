@@ -18,6 +18,7 @@ atomically. Nothing is ever deleted; see ``obsolete_paths``.
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,11 +98,14 @@ class StoredTable:
         later = range(version + 1, current.version + 1)
         return self._scan(current, [_version_folder(number) for number in later])
 
-    def lacking(self, rows: DataFrame, key: str, stored_as: str | None = None) -> DataFrame:
-        """Those of ``rows``, one per key, whose key the table doesn't hold yet."""
+    def lacking(self, rows: DataFrame, *key: str, stored_as: Sequence[str] = ()) -> DataFrame:
+        """Those of ``rows``, one per key, whose key the table doesn't hold yet.
+
+        ``stored_as`` names the key's columns in the table, if it calls them differently.
+        """
         if not self.exists:
             return rows
-        return not_among(rows, self.read().select(F.col(stored_as or key).alias(key)))
+        return not_among(rows, self.read().select(*(stored_as or key)).toDF(*key))
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add rows without touching the stored ones, creating the table if it is absent."""

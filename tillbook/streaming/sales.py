@@ -102,8 +102,7 @@ def stream_below_cost_alerts(invoices: DataFrame, purchases: DataFrame, target:
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         costed = costs.match(batch).select(*batch.columns, "promedio", loss.alias("loss"))
-        alerts = costed.where("loss > 0").distinct()
-        table.append(alerts.join(table.read(), _ALERT_KEY, "anti") if table.exists else alerts)
+        table.append(table.lacking(costed.where("loss > 0").distinct(), *_ALERT_KEY))
 
     run_available(lines, alert, f"{target}/streams/below_cost_alerts")
     return table
