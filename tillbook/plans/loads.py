@@ -164,7 +164,7 @@ def database_load(
     """Load the bills' lines into a database, by default an embedded one; returns its table."""
     database = database or embedded_database(spark, scratch_folder(spark))
     publish_bills(read_table(spark, data_dir, "bills"), database, table)
-    return database.read(table, split_by="bill_id")
+    return database.read(table, "bill_id", "line_no")
 
 
 def _stored_sales(spark: SparkSession, data_dir: str, target: str | None) -> StoredTable:

@@ -38,7 +38,10 @@ def run_available(
 def first_arrivals(
     copies: DataFrame, state_folder: str, order: str = "fetched_at"
 ) -> Iterator[DataFrame]:
-    """The first copy of each document that no earlier batch had. Remembers them on success."""
+    """The first copy of each document that no earlier batch had. Remembers them on success.
+
+    Batches must follow ``order``, as files do when they are taken in the order they landed.
+    """
     seen = StoredTable(copies.sparkSession, f"{state_folder}/seen")
     new = materialize(seen.lacking(earliest_copy(copies, order), "id"))
     yield new
