@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.lookup import Lookup
 from tillbook.operators.ordering import top_per_group, with_order_code
-from tillbook.session import materialize
+from tillbook.session import materialize, materialize_as_table
 
 _LARGE_BASKET = 256
 
@@ -41,10 +41,9 @@ class Baskets:
 
         ``items`` holds an ``(item, support)`` struct per member, in the order of the items.
         """
-        levels = [self._frequent_pairs()]
+        levels = [materialize(self._frequent_pairs())]
         while len(levels) + 1 < max_size:
-            levels[-1] = materialize(levels[-1])
-            levels.append(self._one_larger(levels[-1]))
+            levels.append(materialize_as_table(self._one_larger(levels[-1])))
         sets = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
 
         items = Lookup(self._items.selectExpr("code", "struct(item, support) AS item"), "code")

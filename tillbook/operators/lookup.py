@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType, StringType
 
@@ -26,14 +26,13 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
-        ids = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
-        ends = [end(key).alias(f"{end.__name__} {key}") for key in ids for end in (F.min, F.max)]
-        size, observation = F.sum(_row_bytes(rows)).alias("bytes"), Observation()
         self.keys = list(keys)
-        self.rows = materialize(rows.observe(observation, size, *ends))
-        measured = observation.get
-        self.size_in_bytes = measured["bytes"] or 0
-        self._id_ranges = {key: (measured[f"min {key}"], measured[f"max {key}"]) for key in ids}
+        self.rows = materialize(rows)
+        ids = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
+        self.size_in_bytes, *ranges = self.rows.agg(
+            F.zeroifnull(F.sum(_row_bytes(rows))), *(F.array(F.min(key), F.max(key)) for key in ids)
+        ).first()
+        self._id_ranges = dict(zip(ids, ranges))
 
     @property
     def is_empty(self) -> bool:
