@@ -10,12 +10,13 @@ from tests.builders import bill, day, frame, invoice, line, night, purchase, sal
 from tests.comparison import assert_same_table, csv_records, rows, run_sql
 from tests.stops import STOP, restart_until_done, stopping
 from tillbook.jobs.catalog import item_table
-from tillbook.jobs.costs import update_costs
+from tillbook.jobs.costs import update_cost_state
 from tillbook.jobs.daily import run_daily
 from tillbook.jobs.invoices import extract_invoices, validate_invoices
 from tillbook.jobs.purchases import append_new_bills, purchase_table, reload_period
 from tillbook.jobs.run_log import RunLog
 from tillbook.jobs.sales import append_new_invoices, compact_sales, sales_table
+from tillbook.operators.costing import product_costs
 from tillbook.plans import catalog, loads
 from tillbook.plans.registry import named_queries
 from tillbook.plans.sql import definition
@@ -139,16 +140,31 @@ def test_compaction_keeps_identical_lines_and_survives_a_stop(spark, target):
     assert rows(table.read()) == rows(report.drop("copies", "conflict"))
 
 
+def average_costs(purchases, target):
+    return rows(product_costs(update_cost_state(purchases, target).read()), "promedio")
+
+
+def test_new_bills_are_costed_without_reading_the_old_lines(spark, target):
+    table = purchase_table(spark, target, frame(spark, "purchase_history", [purchase(1)]))
+    update_cost_state(table, target)
+    for old_file in Path(table.path).glob("version=*/*.parquet"):
+        old_file.write_bytes(b"made unreadable for the test")
+
+    table.append(frame(spark, "purchase_history", [purchase(2, total=30)]))
+
+    assert average_costs(table, target) == [(20,)]
+
+
 def test_costs_follow_a_reload_that_moved_a_bill_into_the_period(spark, target):
     history = [purchase(1, dated="2024-06-01", total=100), purchase(2, dated=None, total=20)]
     table = purchase_table(spark, target, frame(spark, "purchase_history", history))
-    assert rows(update_costs(table, target), "promedio") == [(60,)]
+    assert average_costs(table, target) == [(60,)]
 
     redated = frame(spark, "bills", [bill(1, line(total=40), dated="2025-01-31")])
     reload_period(table, redated, day("2025-01-01"), day("2025-01-31"))
 
     assert rows(table.read(), "bill_id", "fecha") == [(1, day("2025-01-31")), (2, None)]
-    assert rows(update_costs(table, target), "promedio") == [(30,)]
+    assert average_costs(table, target) == [(30,)]
 
 
 def test_each_invoice_is_either_valid_or_quarantined_whole(spark, target):

@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import plan_of
 from tillbook.operators.copies import latest_copy
+from tillbook.operators.costing import cost_state
 from tillbook.plans import catalog, fetching, loads, reports
 from tillbook.schemas import INVOICE, PURCHASE_CSV
 from tillbook.sources import pages
@@ -46,6 +47,12 @@ def test_text_is_parsed_once(spark, small_shop):
     assert plan_of(records.where("reason IS NULL")).count("from_csv") == 1
 
 
+def test_costing_hashes_the_lines_instead_of_sorting_them(spark, small_shop):
+    plan = plan_of(cost_state(read_table(spark, small_shop, "purchase_history")))
+
+    assert "HashAggregate" in plan and not re.search("Sort|Join|Python", plan)
+
+
 def test_large_groups_shrink_before_the_shuffle(spark, small_shop):
     assert "partial_max_by" in plan_of(latest_copy(read_table(spark, small_shop, "bills")))
     assert "row_number(), 10, Partial" in plan_of(reports.top_products_by_month(spark, small_shop))

@@ -14,7 +14,8 @@ from tillbook.sources.tables import read_table, read_tables
 def item_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the costed catalog: stock, family, usual supplier, average cost and last price."""
     items, purchases = read_tables(spark, data_dir, "catalog_items", "purchase_history")
-    return catalog.rebuild_catalog(items, purchases, target or scratch_folder(spark)).read()
+    target = target or scratch_folder(spark)
+    return catalog.rebuild_catalog(items, costing.cost_state(purchases), target).read()
 
 
 def item_catalog_with_services(
@@ -24,7 +25,7 @@ def item_catalog_with_services(
     items, purchases = read_tables(spark, data_dir, "catalog_items", "purchase_history")
     services = read_table(spark, data_dir, "service_products")
     target = target or scratch_folder(spark)
-    return catalog.rebuild_catalog(items, purchases, target, services).read()
+    return catalog.rebuild_catalog(items, costing.cost_state(purchases), target, services).read()
 
 
 def catalog_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
