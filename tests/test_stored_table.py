@@ -64,6 +64,17 @@ def test_an_upsert_rewrites_only_the_files_it_must(table, notes):
     assert obsolete == ["version=00000002", "version=00000003"]
 
 
+def test_without_its_obsolete_files_a_merged_table_is_a_plain_folder_again(spark, table, notes):
+    table.append(notes((1, "old"), (2, "kept")))
+    table.upsert(notes((1, "new")), notes((1, "")).select("id"))
+
+    for path in table.obsolete_paths():
+        Path(path).unlink()
+
+    plain = rows(spark.read.parquet(table.path), "id", "note")
+    assert plain == rows(table.read()) == [(1, "new"), (2, "kept")]
+
+
 def test_a_change_whose_progress_was_reached_is_skipped(table, notes):
     table.append(notes((1, "first")), progress=0)
     table.append(notes((1, "replayed")), progress=0)

@@ -1,5 +1,8 @@
 """The few file system calls that stored tables need, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -49,5 +52,5 @@ class Folder:
         if not self._files.rename(source, target):
             raise OSError(f"could not rename {self / name} to {new_name}")
 
-    def _matches(self, pattern: str):
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._files.globStatus(self._hadoop_path(self / pattern)) or []
