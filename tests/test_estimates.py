@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import run_sql
 from tillbook.plans import reports
+from tillbook.reports.estimates import frequent_products
 
 
 @pytest.fixture(params=["large_shop", "awkward_shop"])
@@ -64,3 +65,12 @@ def test_frequent_products(spark, shop):
         assert exact[name] >= 0.001 * lines
         assert abs(estimate - exact[name]) <= 0.001 * lines
         assert all_lines == lines
+
+
+def test_frequent_products_among_far_more_names_than_the_sketch_holds(spark):
+    name = "if(id % 500 = 0, 'just enough', if(id % 1050 = 1, 'too few', string(id)))"
+    sales = spark.range(1_000_000, numPartitions=40).selectExpr(f"{name} AS nombre")
+
+    (found,) = frequent_products(sales, share=0.002).collect()
+
+    assert tuple(found) == ("just enough", pytest.approx(2_000, abs=500), 1_000_000)

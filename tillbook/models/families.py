@@ -21,10 +21,11 @@ def predict_families(items: DataFrame) -> DataFrame:
     """
     named = non_null(item_attributes(items), "nombre").select("id", "nombre", "familia")
     uses = named.select("id", "familia", F.explode(terms("nombre")).alias("term"))
-    labelled = non_null(uses, "familia")
 
-    term_counts = labelled.groupBy("term").agg(F.count("*").alias("term_items"))
-    family_counts = labelled.groupBy("term", F.col("familia").alias("candidate")).count()
+    family_counts = materialize(
+        non_null(uses, "familia").groupBy("term", F.col("familia").alias("candidate")).count()
+    )
+    term_counts = family_counts.groupBy("term").agg(F.sum("count").alias("term_items"))
     evidence = Lookup(term_counts, "term").match(family_counts)
     evidence = evidence.where(F.col("count") / F.col("term_items") >= _LEAST_SHARE)
 

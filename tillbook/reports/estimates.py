@@ -1,17 +1,18 @@
 """Estimates from mergeable sketches, whose size doesn't grow with the rows behind them."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sum_or_zero
 from tillbook.functions.dates import month_of
 from tillbook.operators.rows import non_null
-from tillbook.session import materialize
 
 _HLL_PRECISION = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 2_000
-_NAME_SHARDS = 16
+_MERGE_GROUPS = 1_000
 
 
 def distinct_clients(sales: DataFrame) -> DataFrame:
@@ -51,17 +52,21 @@ def ticket_quantiles(sales: DataFrame) -> DataFrame:
 def frequent_products(sales: DataFrame, share: float) -> DataFrame:
     """Every product on at least ``share`` of the lines, and none on fewer than half as many.
 
-    A frequent-items sketch of k counters errs by at most 3.5 / k of its rows. Names are split over
-    several sketches so that no single task merges all partial results.
+    A frequent-items sketch of k counters errs by at most 3.5 / k of its rows. Each task fills one,
+    and they are merged in two steps so that no single task receives them all.
     """
-    counters = round(16 / share)
-    sketch = F.call_function("approx_top_k", "nombre", F.lit(round(2 / share)), F.lit(counters))
-    shards = materialize(
+    counters, candidates = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", "nombre", counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    top = F.call_function("approx_top_k_estimate", merged, candidates)
+    return (
         non_null(sales, "nombre")
-        .groupBy(F.pmod(F.xxhash64("nombre"), F.lit(_NAME_SHARDS)))
-        .agg(sketch.alias("top"), F.count("*").alias("lines"))
-    )
-    all_lines = shards.agg(F.sum("lines")).scalar().alias("all_lines")
-    return shards.select(F.inline("top").alias("nombre", "estimated_lines"), all_lines).where(
-        F.col("estimated_lines") >= 0.75 * share * F.col("all_lines")
+        .select("nombre", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group"))
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # Without a grouping key, tasks that have no rows would offer an invalid sketch.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("lines").alias("all_lines"))
+        .select(F.inline("top").alias("nombre", "estimated_lines"), "all_lines")
+        .where(F.col("estimated_lines") >= 0.75 * share * F.col("all_lines"))
     )
