@@ -17,6 +17,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address with its scheme, for readers other than Spark."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, which may reach into subfolders, in order."""
         depth = pattern.count("/") + 1
