@@ -15,6 +15,12 @@ AS_IF_LARGE = {
 }
 
 
+def folder_from_environment(variable: str, content: str) -> Path:
+    if variable not in os.environ:
+        pytest.fail(f"set {variable} to the folder that holds {content}", pytrace=False)
+    return Path(os.environ[variable])
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -58,12 +64,12 @@ def target(tmp_path):
 
 @pytest.fixture(scope="session")
 def small_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(folder_from_environment("TEST_DATA_DIR", "sf0.01 and sf0.1") / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(folder_from_environment("TEST_DATA_DIR", "sf0.01 and sf0.1") / "sf0.1")
 
 
 @pytest.fixture(scope="session")
