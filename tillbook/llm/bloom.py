@@ -81,7 +81,8 @@ def _word(size: int) -> Column:
 
 
 def _bit_numbers() -> list[Column]:
-    return [F.shiftrightunsigned("hash", n * _BIT_NUMBER_WIDTH) % 64 for n in range(_BITS_PER_KEY)]
+    shifts = (n * _BIT_NUMBER_WIDTH for n in range(_BITS_PER_KEY))
+    return [F.shiftright("hash", shift).bitwiseAND(63) for shift in shifts]
 
 
 def _single_bit(number: Column) -> Column:
