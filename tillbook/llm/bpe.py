@@ -80,6 +80,7 @@ class MergeList:
     def __init__(self, merges: Iterable[tuple[bytes, bytes]]):
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.lookahead = self._sufficient_lookahead()
+        self.longest_token = max((len(left + right) for left, right in self._ranks), default=1)
 
     def tokenize(self, piece: bytes) -> list[bytes]:
         """Apply the earliest merge that fits, leftmost first, until none does."""
@@ -112,22 +113,19 @@ class MergeList:
 
 
 class StreamEncoder:
-    """Turns the bytes of one piece after another into tokens, holding at most two lookaheads."""
+    """Turns the bytes of one piece after another into tokens, in a buffer of fixed ``capacity``."""
 
     def __init__(self, merges: MergeList):
         self._merges = merges
-        self._capacity = 2 * merges.lookahead + 1
+        self.capacity = 2 * (merges.lookahead + merges.longest_token)
         self.pending = b""
 
     def feed(self, content: bytes) -> list[bytes]:
         """Take more bytes of the piece, and return the tokens that have become stable."""
         stable, taken = [], 0
-        while len(self.pending) + len(content) - taken > self._capacity:
-            more = content[taken : taken + max(self._capacity - len(self.pending), 1)]
-            if not more:
-                break
-            self.pending += more
-            taken += len(more)
+        while (room := self.capacity - len(self.pending)) <= len(content) - taken:
+            self.pending += content[taken : taken + room]
+            taken += room
             stable += self._release()
         self.pending += content[taken:]
         return stable
