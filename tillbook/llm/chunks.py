@@ -19,13 +19,9 @@ _LAST_WHITE_SPACE = 0x3000
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of some non-null texts, and each text's range among them."""
     content, bounds = bytes_of(texts)
-    return cut_at(content, bounds, chunk_starts(content))
-
-
-def chunk_starts(content: np.ndarray) -> np.ndarray:
-    """Where, in UTF-8, a space or a line break follows something that is not white space."""
     blanks = np.flatnonzero((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) + 1
-    return blanks[~_white_space_endings()[content[blanks - 2], content[blanks - 1]]]
+    within_a_run = _white_space_endings()[content[blanks - 2], content[blanks - 1]]
+    return cut_at(content, bounds, blanks[~within_a_run])
 
 
 def cut_at(content: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:

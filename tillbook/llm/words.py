@@ -27,11 +27,16 @@ class Words(NamedTuple):
     character_bounds: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of some non-null texts."""
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of some non-null texts as numbers, and each text's range among them."""
     content, _ = bytes_of(texts)
     characters = np.frombuffer(str(content, "utf-8").encode("utf-32-le"), "<u4")
-    character_bounds = bounds_of(pc.utf8_length(texts).to_numpy())
+    return characters, bounds_of(pc.utf8_length(texts).to_numpy())
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The words of some non-null texts."""
+    characters, character_bounds = code_points(texts)
     folded = _folding_table().take(characters)
     ideographs = np.flatnonzero((folded >= _IDEOGRAPHS.start) & (folded < _IDEOGRAPHS.stop))
     cuts = np.concatenate([character_bounds, ideographs, ideographs + 1])
