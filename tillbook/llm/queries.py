@@ -17,10 +17,14 @@ from tillbook.llm.arrays import elements_of
 from tillbook.llm.corpus import text_digest, whole_text
 from tillbook.llm.decontamination import flag_contaminated
 from tillbook.llm.exact_copies import mark_exact_copies
+from tillbook.llm.near_copies import mark_near_copies
 from tillbook.llm.quality import score_quality, train_quality_model
+from tillbook.llm.repeated_lines import remove_repeated_units
+from tillbook.llm.repeated_spans import remove_repeated_spans
 from tillbook.llm.sharding import assign_shards
 from tillbook.llm.tasks import map_slices
 from tillbook.llm.token_files import TokenEncoder, TokenFiles
+from tillbook.llm.toxicity import score_toxicity, train_toxicity_model
 from tillbook.session import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -57,6 +61,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(docs, items)
 
 
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has."""
+    cut = remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Each document's shard and slot, with shards of nearly equal bytes and equal texts together."""
     size = F.octet_length(whole_text()) + _ID_BYTES
@@ -80,6 +91,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_verdict(score_quality(docs, model), held_out)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, named by its smallest id."""
+    return mark_near_copies(read_table(spark, data_dir, "documents"))
+
+
 def token_file_checksums(
     spark: SparkSession,
     data_dir: str,
@@ -95,6 +111,13 @@ def token_file_checksums(
     return map_slices(files.read(), _id_checksums, schema, sized_by="ids")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned without the labels of a held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, folds=5)
+    model = train_toxicity_model(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    return _with_verdict(score_toxicity(docs, model), held_out)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the row that stays of those with its text: the one with the largest id."""
     return mark_exact_copies(read_table(spark, data_dir, "documents"))
@@ -107,6 +130,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return encoded.select("doc_id", *round_trip_digests())
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines, and the sentences within lines, that came before."""
+    return remove_repeated_units(read_table(spark, data_dir, "documents"), ("line", "sentence"))
+
+
 def round_trip_digests() -> list[Column]:
     """The number of ``ids``, and the SHA-256 of them and of the ``decoded`` text."""
     return [
