@@ -34,7 +34,7 @@ def csv_records(table_folder: Path) -> list[str]:
     Fields are joined by bars, and decimals lose their trailing zeros.
     """
     headers, records = set(), []
-    for path in table_folder.glob("version=*/*.csv"):
+    for path in table_folder.rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             header, *body = ("|".join(fields) for fields in csv.reader(file))
         headers.add(header)

@@ -15,15 +15,17 @@ STOP = "stopped for the test"
 @contextmanager
 def stopping(should_stop: Callable[[str, int], bool]) -> Iterator[None]:
     """Fail just before a change appears, whenever ``should_stop(table path, version)`` says so."""
-    rename = Folder.rename
+    move = Folder.move
 
-    def rename_or_stop(folder: Folder, name: str, new_name: str) -> None:
-        if should_stop(folder.path, int(new_name.removeprefix("version="))):
-            raise RuntimeError(STOP)
-        rename(folder, name, new_name)
+    def move_or_stop(folder: Folder, name: str, path: str) -> None:
+        if name.startswith("_staging"):
+            (version,) = [name] if "version=" in name else folder.names(f"{name}/version=*") or ["=0"]
+            if should_stop(path.partition("/version=")[0], int(version.partition("=")[2])):
+                raise RuntimeError(STOP)
+        move(folder, name, path)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "rename", rename_or_stop)
+        patch.setattr(Folder, "move", move_or_stop)
         yield
 
 

@@ -7,6 +7,7 @@ from tests.comparison import csv_records, rows
 from tests.stops import STOP, stopping
 from tillbook.schemas import LONG, TEXT, record
 from tillbook.storage.export import export_csv
+from tillbook.storage.folder import Folder
 from tillbook.storage.table import StoredTable
 
 SCHEMA = record(id=LONG, note=TEXT)
@@ -22,6 +23,10 @@ def notes(spark):
     return lambda *values: spark.createDataFrame(values, SCHEMA).coalesce(1)
 
 
+def plainly_read(table):
+    return rows(table.spark.read.parquet(table.path), "id", "note")
+
+
 def test_an_absent_table_is_empty_if_its_schema_is_declared(spark, table):
     assert (table.exists, table.version, rows(table.read())) == (False, 0, [])
     with pytest.raises(FileNotFoundError):
@@ -41,12 +46,12 @@ def test_appends_leave_files_alone_and_read_as_a_plain_folder(spark, table, note
 
 def test_a_table_can_be_replaced_by_rows_derived_from_it(table, notes):
     table.append(notes((1, "a"), (2, "b")))
-    before = table.read()
 
-    table.replace(before.where("id = 2"))
+    table.replace(table.read().where("id = 2"))
 
-    assert rows(table.read()) == [(2, "b")]
-    assert rows(before) == [(1, "a"), (2, "b")]
+    assert rows(table.read()) == plainly_read(table) == [(2, "b")]
+    (previous,) = table.obsolete_paths()
+    assert rows(table.spark.read.parquet(previous), "id", "note") == [(1, "a"), (2, "b")]
     assert table.appended_since(1) is None
 
 
@@ -60,19 +65,45 @@ def test_an_upsert_rewrites_only_the_files_it_must(table, notes):
 
     assert rows(table.read()) == [(1, "kept"), (2, None), (3, "new"), (4, None), (6, "kept")]
     assert untouched < set(table.read().inputFiles())
-    obsolete = [Path(path).parent.name for path in table.obsolete_paths()]
+    (replaced,) = table.obsolete_paths()
+    obsolete = sorted(path.parent.name for path in Path(replaced).rglob("*.parquet"))
     assert obsolete == ["version=00000002", "version=00000003"]
 
 
-def test_without_its_obsolete_files_a_merged_table_is_a_plain_folder_again(spark, table, notes):
+def test_a_merge_that_stops_after_its_commit_reads_right_and_is_tidied_later(table, notes):
     table.append(notes((1, "old"), (2, "kept")))
-    table.upsert(notes((1, "new")), notes((1, "")).select("id"))
+    move = Folder.move
+
+    def move_in_only(folder, name, path):
+        if "replaced-by" in path:
+            raise RuntimeError(STOP)
+        move(folder, name, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match=STOP):
+        patch.setattr(Folder, "move", move_in_only)
+        table.upsert(notes((1, "new")), notes((1, "")).select("id"))
+
+    assert rows(table.read()) == [(1, "new"), (2, "kept")]
+    table.append(notes())
+    assert plainly_read(table) == [(1, "new"), (2, "kept")]
+
+
+def test_a_machine_lost_in_the_middle_of_a_swap_loses_nothing(table, notes):
+    table.append(notes((1, "a")))
+    Path(f"{table.path}.aside/_staging-lost/version=00000002").mkdir(parents=True)
+    Path(table.path).rename(f"{table.path}.aside/replaced-by-00000002")
+
+    assert rows(table.read()) == plainly_read(table) == [(1, "a")]
 
-    for path in table.obsolete_paths():
-        Path(path).unlink()
 
-    plain = rows(spark.read.parquet(table.path), "id", "note")
-    assert plain == rows(table.read()) == [(1, "new"), (2, "kept")]
+def test_a_change_of_no_rows_stores_nothing(table, notes):
+    table.append(notes())
+    assert (table.version, plainly_read(table)) == (1, [])
+
+    table.append(notes())
+    table.upsert(notes(), notes((7, "")).select("id"))
+
+    assert (table.version, table.obsolete_paths()) == (1, [])
 
 
 def test_a_change_whose_progress_was_reached_is_skipped(table, notes):
@@ -95,9 +126,11 @@ def test_failed_changes_leave_no_trace_for_readers(spark, table, notes):
         table.replace(half_good)
     with stopping(lambda path, version: True), pytest.raises(RuntimeError, match=STOP):
         table.append(notes((2, "b")))
+    with stopping(lambda path, version: True), pytest.raises(RuntimeError, match=STOP):
+        table.replace(notes((2, "b")))
 
     assert rows(table.read()) == rows(spark.read.parquet(table.path), "id", "note") == [(1, "a")]
-    assert {Path(path).parent.name for path in table.obsolete_paths()} == {"_staging"}
+    assert table.obsolete_paths() == []
 
 
 def test_a_writer_that_was_overtaken_fails(table, notes):
@@ -124,3 +157,4 @@ def test_the_export_adds_what_was_appended_and_restarts_after_a_rewrite(table, n
 
     table.upsert(notes((1, "c")), notes((1, "")).select("id"))
     assert rows(export_csv(table, str(path), SCHEMA).read()) == [(1, "c"), (2, "b")]
+    assert csv_records(path) == ["id|note", "1|c", "2|b"]

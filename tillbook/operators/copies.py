@@ -40,15 +40,18 @@ def current_bills(bills: DataFrame, **extra: Column) -> DataFrame:
 
 
 def not_among(incoming: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """The incoming rows, one per key, whose key is not a row of ``stored_keys``.
+    """The incoming rows whose key, which is never null, is not a row of ``stored_keys``.
 
-    History is far larger than a load, so it is narrowed before it is shuffled: to the range of the
-    incoming ids, and to the incoming keys themselves if they are few enough to broadcast.
+    The new keys are found from the key columns alone, so known rows are dropped without a shuffle.
+    History is far larger than a load, so it is narrowed first: to the range of the incoming ids,
+    and to the incoming keys themselves if they are few enough to broadcast.
     """
     key = stored_keys.columns
-    wanted = Lookup(incoming.select(*key), *key)
-    narrow = wanted.match if wanted.is_broadcast else wanted.within_range
-    return incoming.join(narrow(stored_keys).distinct(), key, "anti")
+    wanted = Lookup(incoming.select(*key).distinct(), *key)
+    if wanted.is_broadcast:
+        return incoming.join(F.broadcast(wanted.match(stored_keys).distinct()), key, "anti")
+    new = wanted.rows.join(wanted.within_range(stored_keys).distinct(), key, "anti")
+    return Lookup(new, *key).match(incoming)
 
 
 def _one_copy(

@@ -100,9 +100,18 @@ FETCHED_INVOICE = record(
 )
 FETCHED_BILL = record(BILL, fetched_at=SHOP_TIME)
 
-API_REQUEST = record(run_id=LONG, resource=TEXT, kind=TEXT, start=LONG)
-API_RESPONSE = record(API_REQUEST, fetched_at=SHOP_TIME, status=INT, body=TEXT)
-LANDED_RESPONSE = record(record(response_id=LONG), API_RESPONSE)
+LANDED_RESPONSE = record(
+    response_id=LONG,
+    run_id=LONG,
+    resource=TEXT,
+    kind=TEXT,
+    start=LONG,
+    fetched_at=SHOP_TIME,
+    status=INT,
+    body=TEXT,
+)
+# A sync walks through a collection again if it changed meanwhile. Passes count from 1.
+SYNC_RESPONSE = record(LANDED_RESPONSE, pass_no=INT)
 
 # The CSV layouts, and the stored line tables, which add a key to them.
 SALES_CSV = record(
@@ -131,15 +140,18 @@ PURCHASE_CSV = record(
 SALES_LINE = record(SALES_CSV, line_no=INT)
 PURCHASE_LINE = record(PURCHASE_CSV, bill_id=LONG, line_no=INT)
 
+CSV_RECORD = record(record_no=LONG, record=TEXT)
 ITEM_ATTRIBUTES = record(id=LONG, nombre=TEXT, cantidad_x=AMOUNT, familia=TEXT, fecha_inicial=DATE)
 
 SOURCE_TABLES = {
     "api_pages": LANDED_RESPONSE,
+    "sync_responses": SYNC_RESPONSE,
     "invoices": FETCHED_INVOICE,
     "bills": FETCHED_BILL,
     "catalog_items": CATALOG_ITEM,
     "sales_history": SALES_LINE,
     "purchase_history": PURCHASE_LINE,
-    "purchase_csv": record(record_no=LONG, record=TEXT),
+    "purchase_csv": CSV_RECORD,
+    "sales_csv": CSV_RECORD,
     "service_products": record(nombre=TEXT, proveedor=TEXT),
 }

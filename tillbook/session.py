@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.storage.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
@@ -29,6 +31,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last value count where a JSON object has a key twice, instead of rejecting the page.
+
+    This is the only setting that jobs change in a caller's session. They do so on opening a table
+    of responses or the service itself.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -59,11 +70,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet. Loops need this form.
+    """Like ``materialize``, but as Parquet that lasts until the application ends. Loops need this.
 
     A checkpoint inherits the size estimate of its plan. Each join multiplies estimates, so after a
     dozen passes the optimizer would spend minutes on numbers with millions of digits.
     """
-    path = scratch_folder(frame.sparkSession)
+    folder = Folder(frame.sparkSession, shared_folder(frame.sparkSession))
+    path = folder / f"{folder.until_exit()}/rows"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

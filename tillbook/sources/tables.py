@@ -4,19 +4,42 @@ Each is a Parquet file or folder ``NAME.parquet``, unless the jobs keep it as a
 same folder. So the folder that jobs write to can be the one that reports read.
 """
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillbook.schemas import SOURCE_TABLES
+from tillbook.session import accept_repeated_json_keys
+from tillbook.storage.formats import UNORDERED, Layout
 from tillbook.storage.table import StoredTable
 
+_RESPONSE_TABLES = {"api_pages", "sync_responses"}
 _STORED_NAMES = {"sales_history": "sales_lines", "purchase_history": "purchase_lines"}
+# Sales and items are merged by id; purchases by id too, and by period.
+_LAYOUTS = {
+    "sales_history": Layout(("id", "line_no")),
+    "purchase_history": Layout(("bill_id", "line_no", "id"), months_of="fecha"),
+    "catalog_items": Layout(("id",)),
+}
 
 
 def stored_table(
-    spark: SparkSession, folder: str, name: str, seed: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    seed: DataFrame | None = None,
+    schema: StructType | None = None,
 ) -> StoredTable:
-    """A source table as the jobs keep it. If it doesn't exist yet, it begins as ``seed``."""
-    table = StoredTable(spark, f"{folder}/{_STORED_NAMES.get(name, name)}", SOURCE_TABLES[name])
+    """A source table as the jobs keep it. If it doesn't exist yet, it begins as ``seed``.
+
+    A wider ``schema`` keeps further columns in the same files, which other jobs don't see.
+    """
+    if name in _RESPONSE_TABLES:
+        accept_repeated_json_keys(spark)
+    path, layout = f"{folder}/{_STORED_NAMES.get(name, name)}", _LAYOUTS.get(name, UNORDERED)
+    table = StoredTable(spark, path, schema or SOURCE_TABLES[name], layout=layout)
     if seed is not None and not table.exists:
         table.append(seed)
     return table
@@ -35,16 +58,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, but fails at once if the files are unreadable or lack a column.
+def checked(rows: DataFrame, name: str) -> DataFrame:
+    """A plain scan of Parquet files, after making sure that they all fit its declared schema.
 
-    A declared schema alone would read a missing column as nulls.
+    Otherwise a missing column would be read as nulls, and a wrong type would fail only later.
     """
-    if not stored_table(spark, data_dir, name).exists:
-        found = spark.read.parquet(f"{data_dir}/{name}.parquet").columns
-        if missing := [column for column in SOURCE_TABLES[name].names if column not in found]:
-            raise ValueError(f"{name} in {data_dir} lacks {', '.join(missing)}")
-    return read_table(spark, data_dir, name)
+    if files := rows.inputFiles():
+        found = rows.sparkSession.read.parquet(*map(unquote, files), mergeSchema=True).schema
+        if misfits := list(_misfits(name, rows.schema, found)):
+            raise ValueError("; ".join(misfits))
+    return rows
 
 
 def stream_table(
@@ -58,3 +81,16 @@ def stream_table(
     # The braces make a pattern, without which a file stream would refuse a single file.
     files = f"{stored.path}/version=*" if stored.exists else f"{data_dir}/{{{name}}}.parquet"
     return reader.parquet(files)
+
+
+def _misfits(path: str, declared: DataType, found: DataType) -> Iterator[str]:
+    if isinstance(declared, StructType) and isinstance(found, StructType):
+        for field in declared:
+            if field.name in found.names:
+                yield from _misfits(f"{path}.{field.name}", field.dataType, found[field.name].dataType)
+            else:
+                yield f"{path} lacks {field.name}"
+    elif isinstance(declared, ArrayType) and isinstance(found, ArrayType):
+        yield from _misfits(path, declared.elementType, found.elementType)
+    elif declared.simpleString() != found.simpleString():
+        yield f"{path} is {found.simpleString()}, not {declared.simpleString()}"

@@ -1,20 +1,28 @@
 """CSV copies of stored tables, for spreadsheets and other tools."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import StructType
 
+from tillbook.schemas import record
 from tillbook.storage.formats import CSV
 from tillbook.storage.table import StoredTable
 
 
-def export_csv(table: StoredTable, path: str, layout: StructType) -> StoredTable:
+def export_csv(
+    table: StoredTable, path: str, layout: StructType, headers: Mapping[str, str] | None = None
+) -> StoredTable:
     """Bring the CSV copy at ``path`` level with the table, in the columns of ``layout``.
 
     Only rows appended since the last export are written, unless rows were replaced in between.
+    ``headers`` renames columns in the files.
     """
-    export = StoredTable(table.spark, path, layout, CSV)
+    headers = dict(headers or {})
+    spelled = record(**{headers.get(field.name, field.name): field.dataType for field in layout})
+    export = StoredTable(table.spark, path, spelled, CSV)
     appended = table.appended_since(export.progress)
     if appended is None:
-        export.replace(table.read(), progress=table.version)
+        export.replace(table.read().withColumnsRenamed(headers), progress=table.version)
     else:
-        export.append(appended, progress=table.version)
+        export.append(appended.withColumnsRenamed(headers), progress=table.version)
     return export

@@ -1,21 +1,29 @@
 """The few file system calls that stored tables need, on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder whose entries are named relative to it. Nothing here deletes or overwrites."""
+    """A folder whose entries are named relative to it.
+
+    Nothing here overwrites, and nothing is deleted but the work folders that this class hands out.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        return f"{self.path}/{name}".rstrip("/")
+
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self / name))
 
     @property
     def uri(self) -> str:
@@ -53,13 +61,31 @@ class Folder:
         finally:
             stream.close()
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Move an entry to a name that is still free."""
-        source, target = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+    def move(self, name: str, path: str) -> None:
+        """Move an entry, or with an empty name the folder itself, to a path that is still free."""
+        target = self._hadoop_path(path)
         if self._files.exists(target):
-            raise FileExistsError(self / new_name)
-        if not self._files.rename(source, target):
-            raise OSError(f"could not rename {self / name} to {new_name}")
+            raise FileExistsError(path)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._hadoop_path(self / name), target):
+            raise OSError(f"could not move {self / name} to {path}")
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name of a new work folder. What is still in it afterwards is deleted."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._hadoop_path(self / name), True)
+
+    def until_exit(self) -> str:
+        """The name of a new work folder, which is deleted when this application ends."""
+        name = f"tillbook-{uuid.uuid4().hex}"
+        path = self._hadoop_path(self / name)
+        self._files.mkdirs(path)
+        self._files.deleteOnExit(path)
+        return name
 
     def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._files.globStatus(self._hadoop_path(self / pattern)) or []

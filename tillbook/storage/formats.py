@@ -1,8 +1,40 @@
-"""The file formats of stored tables."""
+"""The file formats of stored tables, and how rows are laid out in the files."""
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+_UNDATED = "undated"
+
+
+class Layout(NamedTuple):
+    """Which rows share a file, so that a merge finds what it changes in few of them."""
+
+    ranges_of: tuple[str, ...] = ()
+    """Each file of a write holds one range of these columns."""
+    months_of: str | None = None
+    """Each month of this date column gets a folder of its own."""
+
+    def writer(self, rows: DataFrame, **folders: Column) -> DataFrameWriter:
+        """Writes the rows in this layout, below the given partition ``folders``."""
+        order = list(self.ranges_of)
+        if self.months_of:
+            month = F.date_format(self.months_of, "yyyy-MM")
+            folders, order = {**folders, "month": F.ifnull(month, F.lit(_UNDATED))}, ["month", *order]
+        rows = rows.withColumns(folders)
+        if order:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*folders, *self.ranges_of)
+        return rows.write.partitionBy(*folders)
+
+    def write_empty(self, like: DataFrame, path: str, options: Mapping[str, str]) -> None:
+        """Write one file without rows, from which other tools learn the columns."""
+        like.limit(0).write.save(f"{path}/month={_UNDATED}" if self.months_of else path, **options)
+
+
+UNORDERED = Layout()
+
 
 class FileFormat(NamedTuple):
     """A Spark file format with its options."""
@@ -12,7 +44,8 @@ class FileFormat(NamedTuple):
     write_options: Mapping[str, str]
 
 
-PARQUET = FileFormat("parquet", {}, {})
+# A merge writes whole files again, so files are kept moderate.
+PARQUET = FileFormat("parquet", {}, {"maxRecordsPerFile": "4000000"})
 
 # RFC 4180 quoting, as pandas and spreadsheets use it. By default Spark would escape quotes with a
 # backslash, trim outer white space, drop microseconds and rewrite line breaks inside a field.

@@ -1,25 +1,21 @@
-"""A folder of Parquet or CSV files that changes in whole steps.
+"""A folder of Parquet or CSV files that changes in whole steps and holds current files only.
 
 Spark's ``overwrite`` deletes the old files before the new ones exist, and its ``append`` shows
 files one by one, so a job that stops halfway would lose or half-load data. Here every change is
-written aside and then renamed into place as the next numbered folder::
+written aside and then renamed into place, and what it replaces is moved out::
 
-    sales_lines/
-        version=00000001/part-*.parquet
-        version=00000002/part-*.parquet
-        version=00000002/_manifest.json     the earlier folders and files that still count
+    sales_lines/version=00000001/part-*.parquet
+    sales_lines/version=00000002/part-*.parquet
+    sales_lines.aside/replaced-by-00000002/...      for the owner's clean-up job
 
-A table that is only appended to is an ordinary partitioned folder, and in one that is always
-replaced the last version is complete, so other tools can read both without this module.
-
-A table has one writer at a time. Like a streaming checkpoint, it needs a file system that renames
-atomically. Nothing is ever deleted; see ``obsolete_paths``.
+So other tools read a table as a plain folder. A table has one writer at a time and, like a streaming
+checkpoint, needs a file system that renames atomically.
 """
 
 import json
-import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,27 +24,35 @@ from pyspark.sql.types import StructType
 from tillbook.operators.copies import not_among
 from tillbook.operators.lookup import Lookup
 from tillbook.storage.folder import Folder
-from tillbook.storage.formats import PARQUET, FileFormat
+from tillbook.storage.formats import PARQUET, UNORDERED, FileFormat, Layout
 
 _MANIFEST = "_manifest.json"
-_STAGING = "_staging"
+# Names the files that a merge replaced, from its commit until they have all been moved out.
+_REPLACED = "_replaced.json"
 
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
-    paths: list[str] = field(default_factory=list)
     schema: dict | None = None
     progress: int | None = None
     last_rewrite: int = 0
 
+    @property
+    def folder(self) -> str:
+        return _version_folder(self.version)
+
+    def has_reached(self, progress: int | None) -> bool:
+        return None not in (progress, self.progress) and progress <= self.progress
+
 
 class StoredTable:
     """A table that jobs append to, replace, or update by key.
 
     Every change takes an optional ``progress`` number, such as a streaming batch id. It is stored
     with the change, and a change whose number was already reached is skipped. That makes a replay
-    after a stop harmless even where applying the change twice would not be.
+    after a stop harmless even where applying the change twice would not be. An append or merge that
+    changes no row stores nothing.
 
     Without a declared ``schema`` the table takes that of the first rows written to it.
     """
@@ -59,12 +63,15 @@ class StoredTable:
         path: str,
         schema: StructType | None = None,
         file_format: FileFormat = PARQUET,
+        layout: Layout = UNORDERED,
     ):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self._declared_schema = schema
         self._format = file_format
-        self._folder = Folder(spark, path)
+        self._layout = layout
+        self._folder = Folder(spark, self.path)
+        self._aside = Folder(spark, f"{self.path}.aside")
 
     @property
     def version(self) -> int:
@@ -74,7 +81,7 @@ class StoredTable:
     @property
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return self._folder.last_name("version=*") is not None
+        return self._latest_folder() is not None
 
     @property
     def progress(self) -> int | None:
@@ -82,9 +89,11 @@ class StoredTable:
         return self._manifest().progress
 
     def read(self) -> DataFrame:
-        """The current rows. Later changes don't affect the frame that is returned."""
+        """The current rows. The frame ignores later appends, and fails once its files are replaced."""
         current = self._manifest()
-        return self._scan(current, current.paths)
+        rows = self._scan(current, [self._folder / "version=*"] if current.version else [])
+        replaced = self._still_to_move(current)
+        return rows.where(~_file_name().isin(replaced)) if replaced else rows
 
     def together_with(self, rows: DataFrame) -> DataFrame:
         """``rows`` followed by the same columns of the stored rows, if there are any."""
@@ -93,13 +102,13 @@ class StoredTable:
     def appended_since(self, version: int | None) -> DataFrame | None:
         """The rows appended after ``version``; None if it is None or rows were replaced since."""
         current = self._manifest()
-        if version is None or version < current.last_rewrite:
+        if version is None or not current.last_rewrite <= version <= current.version:
             return None
         later = range(version + 1, current.version + 1)
-        return self._scan(current, [_version_folder(number) for number in later])
+        return self._scan(current, [self._folder / _version_folder(number) for number in later])
 
     def lacking(self, rows: DataFrame, *key: str, stored_as: Sequence[str] = ()) -> DataFrame:
-        """Those of ``rows``, one per key, whose key the table doesn't hold yet.
+        """Those of ``rows`` whose key the table doesn't hold yet.
 
         ``stored_as`` names the key's columns in the table, if it calls them differently.
         """
@@ -109,15 +118,24 @@ class StoredTable:
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add rows without touching the stored ones, creating the table if it is absent."""
-        current = self._manifest()
-        if not _reached(current, progress):
-            self._commit(current, rows, current.paths, progress)
+        current = self._settled_manifest()
+        if not current.has_reached(progress):
+            self._add_version(current, rows, progress)
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         """Make ``rows``, which may derive from this table, its whole content."""
-        current = self._manifest()
-        if not _reached(current, progress):
-            self._commit(current, rows, [], progress)
+        current = self._settled_manifest()
+        if current.has_reached(progress):
+            return
+        if not current.version:
+            return self._add_version(current, rows, progress)
+        schema = self._declared_schema or rows.schema
+        with self._staged(current, rows, schema, progress, rewrites=True) as (staging, new):
+            self._folder.move("", self._aside / _replaced_by(new.version))
+            try:
+                self._aside.move(staging, self.path)
+            finally:
+                self._undo_broken_swap()
 
     def upsert(
         self,
@@ -128,39 +146,57 @@ class StoredTable:
     ) -> None:
         """Remove the rows that match one of ``keys`` or the condition, and add ``rows``.
 
-        Only files that hold a removed row are written again. They are found by a scan of the key
-        columns, so the cost follows the size of the change rather than that of the table.
+        Only files that hold a removed row are written again. In a table whose layout follows the
+        key, these are few, and the scan that finds them skips the others by their statistics.
         """
-        current = self._manifest()
-        if _reached(current, progress):
+        current, touched = self._settled_manifest(), []
+        if current.has_reached(progress):
             return
-        kept = current.paths
-        if kept:
+        if current.version:
             by_key = Lookup(keys, *keys.columns)
             by_condition = F.lit(False) if or_where is None else or_where
-            stored = self._scan(current, kept)
-            touched = _files_holding(stored, by_key, by_condition)
+            touched = _files_holding(self.read(), by_key, by_condition)
             if touched:
-                kept = sorted({_relative(path) for path in stored.inputFiles()} - set(touched))
-                spared = self._scan(current, touched).where(~by_condition.eqNullSafe(True))
-                rows = by_key.exclude(spared).unionByName(rows).select(*spared.columns)
-        self._commit(current, rows, kept, progress)
+                stored = self._scan(current, [self._folder / name for name in touched])
+                spared = by_key.exclude(stored.where(~by_condition.eqNullSafe(True)))
+                rows = spared.unionByName(rows)
+        self._add_version(current, rows, progress, touched)
 
     def obsolete_paths(self) -> list[str]:
-        """Superseded data files and leftovers of failed runs, for the owner's clean-up job.
+        """Replaced files and leftovers of lost runs, which can go whenever no job is writing."""
+        self._latest_folder()
+        return [self._aside / name for name in self._aside.names("*")]
 
-        They can go once no job is writing and no reader of an earlier version is running.
-        """
-        live = set(self._manifest().paths)
-        files = self._folder.names("version=*/part-*")
-        superseded = [name for name in files if not {name, name.partition("/")[0]} & live]
-        return [self._folder / name for name in superseded + self._folder.names(f"{_STAGING}/*")]
+    def _latest_folder(self) -> str | None:
+        latest = self._folder.last_name("version=*")
+        return latest or (self._folder.last_name("version=*") if self._undo_broken_swap() else None)
+
+    def _undo_broken_swap(self) -> bool:
+        """If a replacement stopped between its two renames, bring the previous content back."""
+        previous = None if "" in self._folder else self._aside.last_name("replaced-by-*")
+        if previous is None or not self._aside.names(f"_staging-*/version={previous[-8:]}"):
+            return False
+        self._aside.move(previous, self.path)
+        return True
 
     def _manifest(self) -> _Manifest:
-        latest = self._folder.last_name("version=*")
-        if latest is None:
-            return _Manifest()
-        return _Manifest(**json.loads(self._folder.read_text(f"{latest}/{_MANIFEST}")))
+        latest = self._latest_folder()
+        stored = json.loads(self._folder.read_text(f"{latest}/{_MANIFEST}")) if latest else {}
+        return _Manifest(**stored)
+
+    def _still_to_move(self, manifest: _Manifest) -> list[str]:
+        note = f"{manifest.folder}/{_REPLACED}"
+        is_pending = 0 < manifest.last_rewrite == manifest.version and note in self._folder
+        return json.loads(self._folder.read_text(note)) if is_pending else []
+
+    def _settled_manifest(self) -> _Manifest:
+        """The manifest, after moving out whatever the last merge replaced."""
+        manifest = self._manifest()
+        if replaced := self._still_to_move(manifest):
+            for name in (*replaced, f"{manifest.folder}/{_REPLACED}"):
+                if name in self._folder:
+                    self._folder.move(name, self._aside / f"{_replaced_by(manifest.version)}/{name}")
+        return manifest
 
     def _schema(self, manifest: _Manifest) -> StructType | None:
         return self._declared_schema or (manifest.schema and StructType.fromJson(manifest.schema))
@@ -169,41 +205,66 @@ class StoredTable:
         schema = self._schema(manifest)
         if schema is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
-        return reader.schema(schema).load([self._folder / path for path in paths])
+        reader = self.spark.read.options(**self._format.read_options, recursiveFileLookup=True)
+        return reader.load(paths, self._format.name, schema)
 
-    def _commit(
-        self, current: _Manifest, rows: DataFrame, kept: list[str], progress: int | None
+    def _add_version(
+        self, current: _Manifest, rows: DataFrame, progress: int | None, replaced: Sequence[str] = ()
     ) -> None:
-        schema = (self._schema(current) if kept else self._declared_schema) or rows.schema
-        version = current.version + 1
-        manifest = _Manifest(
-            version=version,
-            paths=[*kept, _version_folder(version)],
+        schema = self._schema(current) or rows.schema
+        with self._staged(current, rows, schema, progress, bool(replaced)) as (staging, new):
+            if replaced:
+                self._aside.write_text(f"{staging}/{new.folder}/{_REPLACED}", json.dumps(replaced))
+            if new != current:
+                self._aside.move(f"{staging}/{new.folder}", self._folder / new.folder)
+        if replaced:
+            self._settled_manifest()
+
+    @contextmanager
+    def _staged(
+        self,
+        current: _Manifest,
+        rows: DataFrame,
+        schema: StructType,
+        progress: int | None,
+        rewrites: bool,
+    ) -> Iterator[tuple[str, _Manifest]]:
+        """A work folder with the next version, and its manifest, or the current one for no change."""
+        new = _Manifest(
+            version=current.version + 1,
             schema=schema.toNullable().jsonValue(),
             progress=current.progress if progress is None else progress,
-            last_rewrite=current.last_rewrite if kept == current.paths else version,
+            last_rewrite=current.version + 1 if rewrites else current.last_rewrite,
         )
-        staging = f"{_STAGING}/{uuid.uuid4().hex}"
-        writer = rows.select(*schema.names).to(schema).write.format(self._format.name)
-        writer.options(**self._format.write_options).save(self._folder / staging)
-        self._folder.write_text(f"{staging}/{_MANIFEST}", json.dumps(asdict(manifest)))
-        self._folder.rename(staging, _version_folder(version))
-
-
-def _reached(manifest: _Manifest, progress: int | None) -> bool:
-    return None not in (progress, manifest.progress) and progress <= manifest.progress
+        rows = rows.select(*schema.names).to(schema)
+        options = {"format": self._format.name, **self._format.write_options}
+        with self._aside.staging() as staging:
+            staged = f"{staging}/{new.folder}"
+            writer = self._layout.writer(rows, version=F.lit(new.folder.partition("=")[2]))
+            writer.save(self._aside / staging, **options)
+            has_rows = staged in self._aside
+            is_change = has_rows or rewrites or not current.version
+            if is_change and not has_rows:
+                self._layout.write_empty(rows, self._aside / staged, options)
+            if is_change:
+                self._aside.write_text(f"{staged}/{_MANIFEST}", json.dumps(asdict(new)))
+            yield staging, new if is_change else current
 
 
 def _version_folder(version: int) -> str:
     return f"version={version:08d}"
 
 
-def _relative(file_path: str) -> str:
-    return "/".join(file_path.split("/")[-2:])
+def _replaced_by(version: int) -> str:
+    return f"replaced-by-{version:08d}"
+
+
+def _file_name(path: str = "_metadata.file_path") -> Column:
+    """A file's path from its version folder on."""
+    return F.concat(F.lit("version="), F.substring_index(path, "/version=", -1))
 
 
 def _files_holding(stored: DataFrame, by_key: Lookup, by_condition: Column) -> list[str]:
     keyed = by_key.match(stored.select(*by_key.keys, "_metadata.file_path")).select("file_path")
     files = keyed.union(stored.where(by_condition).select("_metadata.file_path")).distinct()
-    return sorted(_relative(row.file_path) for row in files.collect())
+    return sorted(name for (name,) in files.select(_file_name("file_path")).collect())

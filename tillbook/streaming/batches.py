@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.copies import earliest_copy, latest_copy
 from tillbook.operators.lookup import Lookup
 from tillbook.session import materialize
+from tillbook.storage.formats import Layout
 from tillbook.storage.table import StoredTable
 
 
@@ -57,7 +58,7 @@ def newer_copies(
     Of a replaced copy, the key, ``fetched_at`` and the ``remember`` columns are known. The newer
     copies are remembered on success.
     """
-    current = StoredTable(copies.sparkSession, f"{state_folder}/current")
+    current = StoredTable(copies.sparkSession, f"{state_folder}/current", layout=Layout(tuple(key)))
     kept = [*key, "fetched_at", *remember]
     newer = materialize(latest_copy(copies, key=key))
     replaced = newer.select(*kept).limit(0)

@@ -14,6 +14,7 @@ from tillbook.operators.lookup import Lookup
 from tillbook.operators.rows import non_null
 from tillbook.schemas import SUMMED_AMOUNT
 from tillbook.session import materialize
+from tillbook.storage.formats import Layout
 from tillbook.storage.table import StoredTable
 from tillbook.streaming.batches import first_arrivals, run_available
 
@@ -64,7 +65,7 @@ def stream_invoice_states(invoices: DataFrame, target: str) -> StoredTable:
 
     A streaming aggregate holds the state and emits the invoices that a batch touched.
     """
-    table = StoredTable(invoices.sparkSession, f"{target}/invoice_states")
+    table = StoredTable(invoices.sparkSession, f"{target}/invoice_states", layout=Layout(("id",)))
     settled_at = F.when(F.col("totalPaid") >= F.col("total"), F.col("fetched_at"))
     states = (
         invoices.groupBy("id")
