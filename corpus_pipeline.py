@@ -5,8 +5,6 @@ holds ``documents``, ``labels`` and ``benchmark``. A null text counts as empty t
 but the last return the rows that they keep with all their columns, and no rows give no rows.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm import bpe
@@ -72,9 +70,9 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     folder = Folder(spark, target or scratch_folder(spark))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not folder.names(name):
-            unfinished = f"_{name}-{uuid.uuid4().hex}"
-            stage(spark, docs, sf_dir).write.parquet(folder / unfinished)
-            folder.rename(unfinished, name)
+        if name not in folder:
+            with folder.staging() as unfinished:
+                stage(spark, docs, sf_dir).write.parquet(folder / unfinished)
+                folder.move(unfinished, folder / name)
         docs = spark.read.parquet(folder / name)
     return docs
