@@ -31,20 +31,19 @@ def classify(responses: DataFrame, element: DataType | None = None) -> DataFrame
     ``count``, ``empty``, ``documents`` and ``error`` (any other JSON). Given an ``element`` type,
     each page's array is added as ``elements`` of that type.
 
-    Of a key that an object has twice, the last counts. This switches that on for the session.
+    An object with a repeated key is malformed, unless ``session.accept_repeated_json_keys`` is on.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARKER}"]')))
     # The generator keeps the optimizer from repeating the parse in every filter that follows.
     parsed = responses.withColumn("json", F.explode(F.array(wrapped)))
     well_formed = F.try_variant_get("json", "$[1]", "string").eqNullSafe(_END_MARKER)
 
-    def content(kind: str, path: str, data_type: str) -> Column:
+    def content(kinds: list[str], path: str, data_type: str) -> Column:
         value = F.try_variant_get("json", path, data_type)
-        return F.when(well_formed & (F.col("kind") == kind), value)
+        return F.when(well_formed & F.col("kind").isin(kinds), value)
 
-    total = read_as(content("count", "$[0].metadata.total", "string"), LONG)
-    length = F.array_size(content("page", "$[0]", "array<struct<>>"))
+    total = read_as(content(["count", "recount"], "$[0].metadata.total", "string"), LONG)
+    length = F.array_size(content(["page"], "$[0]", "array<struct<>>"))
     verdict = (
         F.when(F.isnull("body"), "no_body")
         .when(F.col("body").rlike(r"\A[ \t\r\n]*\z"), "blank")
@@ -56,10 +55,15 @@ def classify(responses: DataFrame, element: DataType | None = None) -> DataFrame
     )
     added = {"verdict": verdict, "doc_count": F.coalesce(length, F.lit(0)), "total": total}
     if element is not None:
-        added["elements"] = content("page", "$[0]", ArrayType(element).simpleString())
+        added["elements"] = content(["page"], "$[0]", ArrayType(element).simpleString())
     return parsed.withColumns(added).drop("json")
 
 
+def is_answer() -> Column:
+    """Whether a classified response is a count, or a page with at least its ``expected_docs``."""
+    return F.col("verdict").isin(*ANSWER_VERDICTS) & (F.col("doc_count") >= F.col("expected_docs"))
+
+
 def without_usable_bodies(classified: DataFrame) -> DataFrame:
     """The responses with only those bodies left that quarantine will need."""
     unusable_body = F.when(F.col("verdict").isin(*UNUSABLE_VERDICTS), F.col("body"))
