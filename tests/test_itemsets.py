@@ -40,3 +40,19 @@ def test_giant_baskets_are_counted_without_listing_their_pairs(spark):
     )
 
     assert found_sets(Baskets(contents, min_support=3), 3) == {(0, 1): 3}
+
+
+def test_larger_sets_are_looked_for_only_where_they_occur(spark, monkeypatch):
+    # Nearly all 11,175 pairs are frequent, which would allow half a million triples.
+    chance, counted, frequent = random.Random(0), {}, Baskets._frequent
+    rows = [(basket, item) for basket in range(30_000) for item in chance.sample(range(150), 4)]
+
+    def counting(baskets, occurrences, *columns):
+        counted[len(columns)] = occurrences.count()
+        return frequent(baskets, occurrences, *columns)
+
+    monkeypatch.setattr(Baskets, "_frequent", counting)
+
+    assert Baskets(spark.createDataFrame(rows), min_support=8).frequent_sets(4).count() > 10_000
+    assert counted[3] <= 4 * 30_000
+    assert counted[4] <= 30_000

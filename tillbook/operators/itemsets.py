@@ -42,8 +42,8 @@ class Baskets:
         ``items`` holds an ``(item, support)`` struct per member, in the order of the items.
         """
         levels = [materialize(self._frequent_pairs())]
-        while len(levels) + 1 < max_size:
-            levels.append(materialize_as_table(self._one_larger(levels[-1])))
+        if max_size > 2:
+            levels += self._larger_levels(levels[0], max_size)
         sets = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
 
         items = Lookup(self._items.selectExpr("code", "struct(item, support) AS item"), "code")
@@ -97,26 +97,44 @@ class Baskets:
         members = Lookup(sat_out, "code").attach(large.attach(self._members))
         return members.withColumn("sat_out", F.coalesce("sat_out", F.array()))
 
-    def _one_larger(self, level: DataFrame) -> DataFrame:
-        """The next level.
+    def _larger_levels(self, pairs: DataFrame, max_size: int) -> list[DataFrame]:
+        """The frequent sets of three and more, counted from the baskets' own contents.
 
-        Candidates are the sets whose subsets are all frequent. Each is looked for only in the
-        baskets of its rarest item.
+        Each occurrence of a frequent set is extended by its basket's later items, so the work
+        follows the subsets that really occur, however many more the frequent pairs would allow.
         """
-        places = _places(len(level.columns))
-        sets = level.drop("support")
-
-        def without(place: str) -> DataFrame:
-            return sets.toDF(*(other for other in places if other != place))
-
-        candidates = without(places[-1]).join(without(places[0]), places[1:-1])
-        for place in places[1:-1]:
-            subsets = without(place)
-            candidates = candidates.join(subsets, subsets.columns, "semi")
-        found = Lookup(candidates, places[0]).match(self._members.toDF("basket", places[0]))
-        for place in places[1:]:
-            found = found.join(self._members.toDF("basket", place), ["basket", place], "semi")
-        return self._frequent(found, *places)
+        partners = Lookup(pairs.drop("support").toDF("last", "code"), "last")
+        paired = Lookup(pairs.select(F.explode(F.array(*_places(2))).alias("code")).distinct(), "code")
+        members = paired.match(self._members)
+        sizes = members.groupBy("basket").count()
+        large = Lookup(sizes.where(F.col("count") > self._large_basket).drop("count"), "basket")
+        in_large = materialize(large.match(members).select("basket", "code"))
+        small = large.exclude(members).groupBy("basket")
+        contents = small.agg(F.sort_array(F.collect_list("code")).alias("later"))
+
+        def extended(occurrences: DataFrame, places: list[str]) -> DataFrame:
+            # A large basket is never held in one row. It is asked for the last item's partners.
+            sought = occurrences.where(F.isnull("later")).withColumn("last", F.col(places[-2]))
+            found = partners.match(sought).join(in_large, ["basket", "code"], "semi")
+            from_large = found.drop("last").withColumnRenamed("code", places[-1])
+            return _with_later_item(occurrences, places[-1]).unionByName(from_large)
+
+        singles = _with_later_item(contents, "code_0").unionByName(
+            in_large.toDF("basket", "code_0"), allowMissingColumns=True
+        )
+        candidates, levels = extended(materialize(singles), _places(2)), [pairs]
+        for size in range(3, max_size + 1):
+            frequent = Lookup(levels[-1].drop("support"), *_places(size - 1))
+            candidates = extended(materialize_as_table(frequent.match(candidates)), _places(size))
+            levels.append(materialize_as_table(self._frequent(candidates, *_places(size))))
+        return levels[1:]
+
+
+def _with_later_item(occurrences: DataFrame, place: str) -> DataFrame:
+    """Each occurrence once for each of its ``later`` items, with those that come after that."""
+    stepped = occurrences.select("*", F.posexplode("later").alias("position", place))
+    rest = F.slice("later", F.col("position") + 2, F.size("later"))
+    return stepped.withColumn("later", rest).drop("position")
 
 
 def _places(size: int) -> list[str]:
