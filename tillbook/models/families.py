@@ -7,38 +7,39 @@ from tillbook.functions.names import terms
 from tillbook.operators.catalog import item_attributes
 from tillbook.operators.lookup import Lookup
 from tillbook.operators.rows import non_null
-from tillbook.session import materialize
-
-_LEAST_SHARE = 0.1
 
 
 def predict_families(items: DataFrame) -> DataFrame:
     """A ``predicted_familia`` for each named item, from the names and labels of all the others.
 
     Every word and word pair of a name votes for the families of the other items that have it, with
-    the square of each family's share, so that telling words outweigh common ones. A share under a
-    tenth is no evidence, which bounds a term's votes at ten. Subtracting the item's own label from
-    the counts holds each item out exactly, without training more than once.
+    the square of each family's share, so that telling words outweigh common ones. Subtracting the
+    item's own label from the counts holds each item out exactly, without training more than once.
     """
     named = non_null(item_attributes(items), "nombre").select("id", "nombre", "familia")
     uses = named.select("id", "familia", F.explode(terms("nombre")).alias("term"))
 
-    family_counts = materialize(
-        non_null(uses, "familia").groupBy("term", F.col("familia").alias("candidate")).count()
+    evidence = (
+        non_null(uses, "familia")
+        .groupBy("term", F.col("familia").alias("candidate"))
+        .count()
+        .groupBy("term")
+        .agg(
+            F.sum("count").alias("term_items"),
+            F.collect_list(F.struct("candidate", "count")).alias("families"),
+        )
     )
-    term_counts = family_counts.groupBy("term").agg(F.sum("count").alias("term_items"))
-    evidence = Lookup(term_counts, "term").match(family_counts)
-    evidence = evidence.where(F.col("count") / F.col("term_items") >= _LEAST_SHARE)
 
     # One more item in the divisor discounts rare terms.
     others = F.col("term_items") - F.isnotnull("familia").cast("int")
     share = (F.col("count") - _is_own(F.col("candidate"))) / (others + 1)
     # Decimal votes add up to the same in any order, so that ties fall the same way in every run.
-    vote = (share * share).cast("decimal(8,7)")
+    vote = (share * share).cast("decimal(20,19)")
     elected = (
         Lookup(evidence, "term")
         .match(uses)
-        .where(share >= _LEAST_SHARE)
+        .select("id", "familia", "term_items", F.inline("families"))
+        .where(share > 0)
         .groupBy("id", "candidate")
         .agg(F.sum(vote).alias("votes"))
         .groupBy("id")

@@ -1,4 +1,4 @@
-"""Products to offer each client, from what clients with the same favourites bought."""
+"""Products to offer each client, from what clients of the same taste bought."""
 
 from datetime import date
 
@@ -8,38 +8,46 @@ from pyspark.sql import functions as F
 from tillbook.operators.lookup import Lookup
 from tillbook.operators.ordering import analyze, in_order, running_count, top_per_group
 from tillbook.operators.rows import explode_range, non_null
-from tillbook.session import materialize
+from tillbook.session import materialize, materialize_as_table
 
-_FAVOURITES = 5
-_IMAGINED_FANS = 5
 _BEST_SELLERS = 0
+# Decimal weights add up to the same in any order, so that ties fall the same way in every run.
+_WEIGHT = "decimal(8,7)"
 
 
-def recommend_products(sales: DataFrame, before: date, count: int) -> DataFrame:
+def recommend_products(
+    sales: DataFrame, before: date, count: int, passes: int = 5, imagined_clients: float = 10
+) -> DataFrame:
     """For each client, the best ``count`` products that they hadn't bought ``before`` that day.
 
-    A client is described by five favourites: products that they buy often and few others do. A
-    product's score is the share of all clients who bought it, plus its highest excess share among
-    the fans of one of those favourites.
+    Clients fall into tastes by label propagation over all their purchases. A product's score is how
+    many clients of the same taste bought it, plus its share of some imagined average clients, which
+    steadies small tastes.
 
-    Each favourite has a list of products by score, and the best sellers form one more. A client's
-    best new products lie within the first ``count`` + owned places of their lists, so reading that
+    Each taste has a list of products by score, and the best sellers form one more. A client's best
+    new products lie within the first ``count`` + owned places of those two lists, so reading that
     far is exact, and the work stays proportional to the number of purchases.
     """
     training = non_null(sales, "cliente", "nombre").where(F.col("fecha") < before)
     owned = materialize(training.groupBy("cliente", "nombre").agg(F.count("*").alias("times")))
     clients = materialize(owned.groupBy("cliente").agg((F.count("*") + count).alias("depth")))
-    popularity = (F.count("*") / max(clients.count(), 1)).alias("popularity")
+    popularity = (F.count("*") / (clients.count() + 1)).alias("popularity")
     products = Lookup(owned.groupBy("nombre").agg(popularity), "nombre")
+    tastes = _tastes(products.match(owned), passes)
 
-    fondness = (F.col("times") * F.log("popularity")).asc()
-    favourites = top_per_group(products.match(owned), "cliente", _FAVOURITES, fondness, "nombre")
-    fans = Lookup(favourites.select("cliente", F.xxhash64("nombre").alias("list")), "cliente")
-    readers = fans.rows.join(clients, "cliente").unionByName(
-        clients.withColumn("list", F.lit(_BEST_SELLERS))
+    imagined = imagined_clients * F.col("popularity")
+    entries = (
+        products.match(tastes.attach(owned).groupBy("list", "nombre").count())
+        .select("list", "nombre", (F.col("count") + imagined).alias("score"))
+        .union(products.rows.select(F.lit(_BEST_SELLERS), "nombre", imagined))
+    )
+    ordered = in_order(entries, "list", F.desc("score"), "nombre")
+    lists = analyze(ordered, ["list"], position=running_count()).select(*entries.columns, "position")
+    readers = clients.join(tastes.rows, "cliente").withColumn(
+        "list", F.explode(F.array("list", F.lit(_BEST_SELLERS)))
     )
     offers = (
-        _read_lists(readers, _lists(owned, products, fans))
+        _read_lists(readers, lists)
         .groupBy("cliente", "nombre")
         .agg(F.max("score").alias("score"))
         .join(owned, ["cliente", "nombre"], "anti")
@@ -48,21 +56,33 @@ def recommend_products(sales: DataFrame, before: date, count: int) -> DataFrame:
     return best.select("cliente", "place", "nombre")
 
 
-def _lists(owned: DataFrame, products: Lookup, fans: Lookup) -> DataFrame:
-    """Each list's products with their ``score`` and ``position`` from 1."""
-    fan_counts = Lookup(fans.rows.groupBy("list").agg(F.count("*").alias("fans")), "list")
-    shared = fans.match(owned).groupBy("list", "nombre").count().where("count > 1")
-    # A single buyer proves nothing, and some imagined fans who bought nothing damp small samples.
-    surplus = F.col("count") - 1 - F.col("fans") * F.col("popularity")
-    score = F.col("popularity") + surplus / (F.col("fans") + _IMAGINED_FANS)
-    entries = (
-        products.match(fan_counts.match(shared))
-        .where(surplus > 0)
-        .select("list", "nombre", score.alias("score"))
-        .union(products.rows.select(F.lit(_BEST_SELLERS), "nombre", "popularity"))
-    )
-    ordered = in_order(entries, "list", F.desc("score"), "nombre")
-    return analyze(ordered, ["list"], position=running_count()).select(*entries.columns, "position")
+def _tastes(owned: DataFrame, passes: int) -> Lookup:
+    """Each client's taste, as the number of its ``list``.
+
+    Every product begins as a taste of its own. Then clients adopt the taste that their products
+    speak for most, and products that of their buyers. A purchase weighs more the more often the
+    client made it, the fewer others did, and the less else the client bought.
+    """
+    fondness = -F.col("times") * F.log("popularity")
+    length = F.sqrt(F.sum((fondness * fondness).cast("decimal(38,9)"))).alias("length")
+    weight = F.zeroifnull(F.try_divide(fondness, "length")).alias("weight")
+    lengths = Lookup(owned.groupBy("cliente").agg(length), "cliente")
+    purchases = materialize_as_table(lengths.attach(owned).select("cliente", "nombre", weight))
+
+    of_clients = _elected(purchases.withColumn("list", F.xxhash64("nombre")), "cliente")
+    for _ in range(passes - 1):
+        votes = _elected(of_clients.attach(purchases), "nombre").attach(purchases)
+        of_clients = _elected(votes.withColumn("weight", F.col("weight") * F.col("share")), "cliente")
+    return of_clients
+
+
+def _elected(votes: DataFrame, voter: str) -> Lookup:
+    """For each voter, the ``list`` with the most weight, and its ``share`` of all their weight."""
+    tallies = votes.groupBy(voter, "list").agg(F.sum(F.col("weight").cast(_WEIGHT)).alias("weight"))
+    winner = F.max(F.struct("weight", "list"))
+    share = F.zeroifnull(F.try_divide(winner["weight"], F.sum("weight")))
+    elected = tallies.groupBy(voter).agg(winner["list"].alias("list"), share.alias("share"))
+    return Lookup(materialize_as_table(elected), voter)
 
 
 def _read_lists(readers: DataFrame, lists: DataFrame) -> DataFrame:
