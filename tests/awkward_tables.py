@@ -5,13 +5,14 @@ Everything here is made up for the tests, including the damaged responses and CS
 
 import csv
 import io
+import itertools
 import json
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from tests.builders import amount, count, night, response, write_table
-from tillbook.schemas import PURCHASE_CSV
+from tillbook.schemas import PURCHASE_CSV, SALES_CSV
 
 NAMES = [
     *["CABLE"] * 8,
@@ -101,13 +102,14 @@ class _Maker(random.Random):
         inventory = {
             "unit": "u",
             "availableQuantity": self.pick(["5", "-2", "0.5", "n/d"]),
+            "initialQuantity": self.pick(["3", "0", "?"]),
             "initialQuantityDate": self.pick(["2023-01-31", "2023-02-30"]),
         }
         fields = [
             self.maybe({"id": self.pick("277"), "value": self.pick(PARTIES)})
             for _ in range(self.randrange(5))
         ]
-        keys = self.sample(sorted(inventory), self.choice([0, 1, 2, 3, 3]))
+        keys = self.sample(sorted(inventory), self.choice([0, 1, 2, 3, 4, 4, 4]))
         return {
             "id": number,
             "name": self.pick(NAMES[:-2] + ["UNSOLD"]),
@@ -169,12 +171,32 @@ class _Maker(random.Random):
                 rows.append(response(len(rows), body, start=offset, **listing))
         return [{**row, "status": self.pick([200, 200, 401])} for row in rows]
 
-    def csv_record(self):
-        row = self.purchase()
-        fields = [row[name] for name in PURCHASE_CSV.names]
+    def recorded_syncs(self):
+        rows = []
+
+        def record(body, **request):
+            rows.append({**response(len(rows), body, **request, **listing), "pass_no": pass_no})
+
+        for run, pass_no in itertools.product(range(12), (1, 2, 3)):
+            listing = {"run": run, "resource": ["invoices", "bills", "items"][run % 3]}
+            start = 7 * (run % 2)
+            sizes = [start + more for more in (5, 5, 5, 5, 5, 0, 36)] + [None]
+            for _ in range(self.choice([1, 1, 2])):
+                record({"metadata": {"total": self.choice(sizes)}}, kind="count", start=start)
+            for offset in self.choices([start, start, start + 1, start + 30], k=3):
+                record(self.page(listing["resource"]), start=offset)
+            for _ in range(self.choice([0, 1, 1, 2])):
+                record({"metadata": {"total": self.choice(sizes)}}, kind="recount", start=start)
+        return [{**row, "status": self.pick([200, 200, 401])} for row in rows]
+
+    def csv_records(self, make_row, layout):
+        return [{"record_no": n, "record": self.csv_record(make_row(), layout)} for n in range(200)]
+
+    def csv_record(self, row, layout):
+        fields = [row[name] for name in layout.names]
         if self.random() < 0.1:
             fields[self.randrange(8)] = self.choice(["2022-02-30", "1" * 15, "#N/A"])
-        fields = self.choice([fields] * 20 + [fields[:5], [*fields, None], PURCHASE_CSV.names, []])
+        fields = self.choice([fields] * 20 + [fields[:5], [*fields, None], layout.names, []])
         text = io.StringIO()
         csv.writer(text).writerow(fields)
         return text.getvalue().removesuffix("\r\n")
@@ -190,7 +212,9 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         "catalog_items": [make.item(number) for number in make.sample(range(60), 40)],
         "sales_history": make.with_repeats([make.sale() for _ in range(500)]),
         "purchase_history": make.with_repeats([make.purchase() for _ in range(300)]),
-        "purchase_csv": [{"record_no": no, "record": make.csv_record()} for no in range(200)],
+        "purchase_csv": make.csv_records(make.purchase, PURCHASE_CSV),
+        "sales_csv": make.csv_records(make.sale, SALES_CSV),
+        "sync_responses": make.recorded_syncs(),
         "service_products": [{"nombre": "CABLE", "proveedor": None}, {"nombre": "REPAIR"}],
     }
     for name, rows in tables.items():

@@ -44,12 +44,14 @@ def test_bad_records_are_quarantined_with_a_reason(spark, target):
         '1,2022-01-03,"a ""b"",\r\nc\\",3,1,3,3,Alfa': 'a "b",\r\nc\\',
         '1,2022-01-03, 8" tablet ,3,1,3,3,Alfa': ' 8" tablet ',
         f'1,2022-01-03,"{"x," * 50_000}",3,1,3,3,Alfa': "x," * 50_000,
+        "1,2022-01-03,noisy,0.30000000000000004,1,17849.999999999996,3,Alfa": "noisy",
         ',,"",,,,,': None,
     }
     bad = {
         "1,2022-01-03,CABLE,3,1,3,3": "wrong number of fields",
         "1,2022-01-03,CABLE,3,1,3,3,Alfa,": "wrong number of fields",
         '1,2022-01-03,CABLE,3,1,3,3,"Alfa': "broken quoting",
+        "1,2022-01-03,CABLE,0.00004,1,3,3,Alfa": "unreadable cantidad",
         "1.5,2022-01-03,CABLE,3,1,3,3,Alfa": "unreadable id",
         "1,2022-02-30,CABLE,3,1,3,3,Alfa": "unreadable fecha",
         "1,2022-01-03,CABLE,3,1,100000000000000,3,Alfa": "unreadable total",

@@ -6,21 +6,35 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.builders import bill, day, frame, invoice, line, night, purchase, sale, write_table
+from tests.builders import (
+    bill,
+    day,
+    frame,
+    invoice,
+    item,
+    line,
+    night,
+    purchase,
+    response,
+    sale,
+    write_table,
+)
 from tests.comparison import assert_same_table, csv_records, rows, run_sql
 from tests.stops import STOP, restart_until_done, stopping
-from tillbook.jobs.catalog import item_table
+from tillbook.jobs.catalog import item_table, refresh_catalog_csv
 from tillbook.jobs.costs import update_cost_state
 from tillbook.jobs.daily import run_daily
 from tillbook.jobs.invoices import extract_invoices, validate_invoices
-from tillbook.jobs.purchases import append_new_bills, purchase_table, reload_period
+from tillbook.jobs.purchases import append_new_bills, load_purchases, purchase_table, reload_period
 from tillbook.jobs.run_log import RunLog
-from tillbook.jobs.sales import append_new_invoices, compact_sales, sales_table
+from tillbook.jobs.sales import append_new_invoices, compact_sales, merge_invoices, sales_table
 from tillbook.operators.costing import product_costs
 from tillbook.plans import catalog, loads
 from tillbook.plans.registry import named_queries
 from tillbook.plans.sql import definition
-from tillbook.sources.tables import read_table
+from tillbook.schemas import PURCHASE_CSV
+from tillbook.sources.csv_records import read_records
+from tillbook.sources.tables import read_table, stored_table
 from tillbook.storage.table import StoredTable
 
 
@@ -34,6 +48,8 @@ from tillbook.storage.table import StoredTable
         "purchases_period_reload",
         "product_costs_incremental",
         "sales_csv_append",
+        "sales_takeover",
+        "purchases_takeover",
     ],
 )
 def test_stops_and_reruns_do_not_change_the_result(spark, awkward_shop, target, name):
@@ -93,6 +109,82 @@ def test_the_daily_run_writes_no_table_unless_all_sources_are_readable(spark, tm
     assert logged_steps(spark, target) == [("check_sources", "error")] * 2
 
 
+def test_a_mistyped_nested_field_in_one_file_stops_the_daily_run_first(spark, tmp_path, target):
+    for name in ("invoices", "catalog_items"):
+        write_table(tmp_path, name, [])
+    bills = frame(spark, "bills", [bill(1, line())])
+    mistyped = bills.withColumn("provider", F.struct(F.lit(7).alias("name")))
+    mistyped.write.parquet(str(tmp_path / "bills.parquet"))
+
+    with pytest.raises(ValueError, match="bills.provider.name is int, not string"):
+        run_daily(spark, str(tmp_path), target, history=False)
+    bills.write.parquet(str(tmp_path / "bills.parquet"), "append")
+    with pytest.raises(Exception, match="CANNOT_MERGE"):
+        run_daily(spark, str(tmp_path), target, history=False)
+
+    assert [path.name for path in Path(target).iterdir()] == ["run_log"]
+
+
+def test_the_second_night_reads_no_document_of_the_first(spark, target):
+    def fetch(number):
+        fetched = {"invoices": invoice, "bills": bill}
+        for name, make in fetched.items():
+            stored_table(spark, target, name).append(frame(spark, name, [make(number, line())]))
+
+    write_table(Path(target), "catalog_items", [])
+    fetch(1)
+    run_daily(spark, target, target, history=False)
+    for old_file in [*Path(target).glob("invoices/*/*.parquet"), *Path(target).glob("bills/*/*.parquet")]:
+        old_file.write_bytes(b"made unreadable for the test")
+    fetch(2)
+
+    totals = run_daily(spark, target, target, history=False)
+
+    assert rows(totals.where("row_count = 2"), "table_name") == [("purchase_lines",), ("sales_lines",)]
+
+
+def test_editing_the_newest_invoices_rewrites_few_files(spark, as_if_large, settings, target):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    table = sales_table(spark, target)
+    append_new_invoices(table, frame(spark, "invoices", [invoice(n, line()) for n in range(3_000)]))
+    before = set(table.read().inputFiles())
+
+    edits = [invoice(n, line(total=5), fetched=1) for n in range(2_950, 3_000)]
+    merge_invoices(table, frame(spark, "invoices", edits))
+
+    assert len(before) == 16
+    assert len(before - set(table.read().inputFiles())) <= 2
+    assert rows(spark.read.parquet(table.path).groupBy("total").count()) == [(5, 50), (10, 2_950)]
+
+
+def test_a_period_reload_leaves_the_files_of_other_months_alone(spark, target):
+    history = [purchase(n, dated=f"2025-0{1 + n % 4}-15") for n in range(40)]
+    table = purchase_table(spark, target, frame(spark, "purchase_history", history))
+    before = set(table.read().inputFiles())
+
+    edited = frame(spark, "bills", [bill(1, line(), dated="2025-02-10")])
+    reload_period(table, edited, day("2025-02-01"), day("2025-02-28"))
+
+    rewritten = before - set(table.read().inputFiles())
+    assert {Path(file).parent.name for file in rewritten} == {"month=2025-02"}
+    assert spark.read.parquet(table.path).count() == 31
+
+
+def test_a_corrected_bill_is_costed_from_the_export_at_its_new_total(spark, target):
+    responses = [response(1, [bill(1, line(total=100))], "bills"), response(2, [item(1, "CABLE")], "items")]
+    landed, export = frame(spark, "api_pages", responses), f"{target}/purchases_csv"
+
+    def costs():
+        load_purchases(landed, target)
+        refresh_catalog_csv(landed, read_records(spark, export, PURCHASE_CSV), target)
+        return [record.split("|")[-2:] for record in csv_records(Path(target, "catalog_csv"))[1:]]
+
+    assert costs() == [["100", "100"]]
+    corrected = frame(spark, "bills", [bill(1, line(total=10))])
+    reload_period(purchase_table(spark, target), corrected, day("2025-01-01"), day("2025-01-01"))
+    assert costs() == [["10", "10"]]
+
+
 def test_the_daily_run_logs_each_step_and_ends_at_an_error(spark, awkward_shop, target):
     with stopping(lambda path, _: path.endswith("purchase_lines")), pytest.raises(RuntimeError):
         run_daily(spark, awkward_shop, target)

@@ -7,6 +7,7 @@ import pytest
 from tests.comparison import plan_of
 from tillbook.operators.copies import latest_copy
 from tillbook.operators.costing import cost_state
+from tillbook.operators.increments import new_sales_lines
 from tillbook.plans import catalog, fetching, loads, reports
 from tillbook.schemas import INVOICE, PURCHASE_CSV
 from tillbook.sources import pages
@@ -56,3 +57,15 @@ def test_costing_hashes_the_lines_instead_of_sorting_them(spark, small_shop):
 def test_large_groups_shrink_before_the_shuffle(spark, small_shop):
     assert "partial_max_by" in plan_of(latest_copy(read_table(spark, small_shop, "bills")))
     assert "row_number(), 10, Partial" in plan_of(reports.top_products_by_month(spark, small_shop))
+
+
+def test_stored_invoices_are_dropped_before_copies_are_compared(spark, small_shop):
+    history, invoices = (read_table(spark, small_shop, n) for n in ("sales_history", "invoices"))
+
+    tree = plan_of(new_sales_lines(history, invoices)).partition("\n\n")[0]
+
+    assert tree.rindex("SortAggregate") < tree.index("BroadcastHashJoin LeftAnti")
+
+
+def test_the_moving_average_stays_in_the_jvm(spark, small_shop):
+    assert not re.search("Python|Arrow", plan_of(reports.moving_average_cost(spark, small_shop)))

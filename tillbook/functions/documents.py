@@ -42,6 +42,11 @@ def stock_on_hand() -> Column:
     return read_as(_inventory_value("availableQuantity"), AMOUNT)
 
 
+def opening_stock() -> Column:
+    """The item's stock on the day since which it is tracked."""
+    return read_as(_inventory_value("initialQuantity"), AMOUNT)
+
+
 def stock_start_date() -> Column:
     """The day since which the item's stock is tracked."""
     return read_as(_inventory_value("initialQuantityDate"), DATE)

@@ -32,12 +32,13 @@ def accept_documents(responses: DataFrame, resource: str, target: str) -> DataFr
     return pages.document_copies(parsed, document)
 
 
-def accept_records(records: DataFrame, layout: StructType, target: str, name: str) -> DataFrame:
+def accept_records(
+    records: DataFrame, layout: StructType, target: str, name: str, rounding: bool = False
+) -> DataFrame:
     """The good records of a CSV, typed. The bad ones replace ``quarantine/<name>``."""
     is_bad = F.isnotnull("reason")
-    parsed = materialize(
-        parse_records(records, layout).withColumn("record", F.when(is_bad, F.col("record")))
-    )
+    typed = parse_records(records, layout, rounding)
+    parsed = materialize(typed.withColumn("record", F.when(is_bad, F.col("record"))))
     quarantine = StoredTable(records.sparkSession, f"{target}/quarantine/{name}")
     quarantine.replace(parsed.where(is_bad).select("record_no", "record", "reason"))
     return parsed.where(~is_bad).select("record_no", *layout.names)

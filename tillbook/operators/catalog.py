@@ -12,7 +12,6 @@ from tillbook.functions.documents import (
     stock_start_date,
 )
 from tillbook.operators.costing import product_costs
-from tillbook.operators.lookup import Lookup
 from tillbook.operators.rows import non_null
 from tillbook.schemas import AMOUNT, ITEM_ATTRIBUTES
 
@@ -38,7 +37,7 @@ def costed_catalog(items: DataFrame, state: DataFrame) -> DataFrame:
     Items that share a name each keep their row.
     """
     costs = non_null(product_costs(state), "fecha_ult_compra").drop("cantidad", "total")
-    return Lookup(costs, "nombre").match(item_attributes(items).drop("id"))
+    return item_attributes(items).drop("id").join(costs, "nombre")
 
 
 def with_services(catalog: DataFrame, services: DataFrame) -> DataFrame:

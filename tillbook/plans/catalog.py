@@ -28,6 +28,13 @@ def item_catalog_with_services(
     return catalog.rebuild_catalog(items, costing.cost_state(purchases), target, services).read()
 
 
+def purchases_takeover(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the old purchase CSV with the newer lines; returns the catalog costed from them all."""
+    names = "purchase_csv", "purchase_history", "bills", "catalog_items"
+    tables = read_tables(spark, data_dir, *names)
+    return costs.take_over_purchases(*tables, target or scratch_folder(spark))
+
+
 def catalog_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the catalog CSV from landed item pages and the purchase CSV; returns its rows."""
     responses, records = read_tables(spark, data_dir, "api_pages", "purchase_csv")

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.documents import seller_name
 from tillbook.jobs import daily, invoices, purchases, sales
+from tillbook.jobs.catalog import CSV_HEADERS
 from tillbook.jobs.database import publish_bills
 from tillbook.operators import lines
 from tillbook.operators.rows import first_rows
 from tillbook.reports import cursors
 from tillbook.schemas import SALES_CSV
 from tillbook.session import scratch_folder
+from tillbook.sources.api_client import ApiClient
 from tillbook.sources.database import Database, embedded_database
+from tillbook.sources.paged_api import PagedSource
 from tillbook.sources.tables import read_table, read_tables
 from tillbook.storage.formats import CSV
 from tillbook.storage.table import StoredTable
@@ -52,10 +55,49 @@ def load_cursors(
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, target: str | None = None, history: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    history: bool = True,
+    service: ApiClient | None = None,
+    overlap: int | None = None,
+    csv: bool = False,
+    database: Database | None = None,
+) -> DataFrame:
+    """Update sales, purchases and the costed catalog; returns each table's control totals.
+
+    Optionally it syncs from the service first, and publishes CSV files or loads a database after.
+    """
+    source, target = service and PagedSource(spark, service), target or scratch_folder(spark)
+    return daily.run_daily(spark, data_dir, target, history, source, overlap, csv, database)
+
+
+def daily_csv_publish(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first_night: date = date(2025, 7, 1),
 ) -> DataFrame:
-    """Update sales, purchases and the costed catalog; returns each table's control totals."""
-    return daily.run_daily(spark, data_dir, target or scratch_folder(spark), history)
+    """Catch up in two nights that each publish the three CSV outputs; returns what those hold."""
+    target = target or scratch_folder(spark)
+    for fetched_before in (first_night, None):
+        daily.run_daily(spark, data_dir, target, csv=True, fetched_before=fetched_before)
+    columns = {header: name for name, header in CSV_HEADERS.items()}
+    sold, bought, items = (
+        output.read().withColumnsRenamed(columns).select(F.lit(name).alias("file"), "*")
+        for name, output in daily.publish_csv(spark, target).items()
+    )
+    listed = sold.unionByName(items, allowMissingColumns=True)
+    return listed.unionByName(bought, allowMissingColumns=True)
+
+
+def sales_takeover(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Make the old sales CSV the sales table and append the invoices it lacks; returns the table."""
+    records, copies = read_tables(spark, data_dir, "sales_csv", "invoices")
+    target = target or scratch_folder(spark)
+    table = sales.import_sales_csv(records, target)
+    sales.append_new_invoices(sales.sales_table(spark, target), copies)
+    return table.read()
 
 
 def sales_load(

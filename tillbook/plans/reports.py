@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.increments import new_purchase_lines, new_sales_lines
 from tillbook.reports import baskets, clients, estimates, inventory, sales, suppliers
 from tillbook.sources.tables import read_table, read_tables
 
@@ -28,6 +29,17 @@ def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.stock_ledger(*tables)
 
 
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock on hand against opening stock and all movements since, valued at average cost."""
+    names = "catalog_items", "purchase_history", "bills", "sales_history", "invoices"
+    items, bought, bills, sold, invoices = read_tables(spark, data_dir, *names)
+    return inventory.stock_reconciliation(
+        items,
+        bought.unionByName(new_purchase_lines(bought, bills)),
+        sold.unionByName(new_sales_lines(sold, invoices)),
+    )
+
+
 def fifo_cost_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cost of goods sold per product under first in, first out."""
     tables = read_tables(spark, data_dir, "purchase_history", "sales_history")

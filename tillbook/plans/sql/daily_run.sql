@@ -1,12 +1,4 @@
-WITH costed_lines AS ${purchases_incremental_load},
+WITH sold_lines AS ${sales_incremental_load},
+costed_lines AS ${purchases_incremental_load},
 chosen_items AS ${stored_items}
-SELECT 'sales_lines' AS table_name, count(*) AS row_count, count(DISTINCT nombre) AS product_count,
-       coalesce(sum(total), 0) AS amount, max(fecha) AS last_date
-FROM ${sales_incremental_load}
-UNION ALL
-SELECT 'purchase_lines', count(*), count(DISTINCT nombre), coalesce(sum(total), 0), max(fecha)
-FROM costed_lines
-UNION ALL
-SELECT 'item_catalog', count(*), count(DISTINCT nombre), coalesce(sum(promedio), 0)::DECIMAL(38, 4),
-       max(fecha_ult_compra)
-FROM ${costed_catalog}
+SELECT * FROM ${control_totals}

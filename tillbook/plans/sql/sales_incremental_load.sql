@@ -4,5 +4,5 @@ WITH chosen_invoices AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at) = 1
 )
 SELECT * FROM sales_history
-UNION ALL
+UNION ALL BY NAME
 SELECT * FROM ${chosen_invoice_lines}

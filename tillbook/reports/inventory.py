@@ -4,15 +4,14 @@ Lines are summed per product and day before any window, so the calendar bounds a
 however many lines it has.
 """
 
-from collections.abc import Iterator
 from datetime import date, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import or_zero, sum_or_zero, truncated_quotient
 from tillbook.functions.dates import month_of
+from tillbook.functions.documents import opening_stock, stock_on_hand, stock_start_date
 from tillbook.operators.catalog import item_attributes
 from tillbook.operators.costing import average_costs
 from tillbook.operators.rows import non_null
@@ -68,6 +67,36 @@ def stock_ledger(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     return _daily_flows(purchases, sales).drop("spent").withColumn("balance", balance)
 
 
+def stock_reconciliation(items: DataFrame, purchases: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each tracked product's stock against its opening stock plus what was bought less sold since.
+
+    Items that share a name are added up, from the earliest of their start dates. The difference is
+    valued at the average cost of all the product's purchases.
+    """
+    readings = items.select("name", stock_start_date(), opening_stock(), stock_on_hand())
+    columns = "nombre", "fecha_inicial", "opening", "stock"
+    tracked = (
+        non_null(readings.toDF(*columns), *columns)
+        .groupBy("nombre")
+        .agg(F.min("fecha_inicial"), sum_or_zero("opening"), sum_or_zero("stock"))
+        .toDF(*columns)
+    )
+
+    def since_start(quantity: str) -> Column:
+        counts = F.col("fecha") >= F.col("fecha_inicial")
+        return sum_or_zero(F.when(counts, F.col(quantity))).alias(quantity)
+
+    average = truncated_quotient(sum_or_zero("spent"), sum_or_zero("bought")).alias("promedio")
+    difference = F.col("stock") - (F.col("opening") + F.col("bought") - F.col("sold"))
+    return (
+        tracked.join(_flows(purchases, sales), "nombre", "left")
+        .groupBy(*columns)
+        .agg(since_start("bought"), since_start("sold"), average)
+        .select(*columns[:3], "bought", "sold", "stock", difference.alias("difference"), "promedio")
+        .withColumn("difference_value", F.col("difference") * F.col("promedio"))
+    )
+
+
 def fifo_cost_of_sales(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     """Monthly cost of goods sold, using up each product's daily purchase lots oldest first.
 
@@ -110,46 +139,30 @@ def moving_average_cost(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     """Perpetual inventory: stock and moving average unit cost at the end of each active day.
 
     Stock never falls below 0, which makes it the running balance less its deepest shortfall so far.
-    The cost depends on its own previous value, which no window can express, so each task takes one
-    pass over its sorted days.
+    The cost depends on its own previous value, which no window can express. It changes on purchase
+    days only, so it is folded over each product's array of those, and every day looks up its own.
     """
     to_date = Window.partitionBy("nombre").orderBy("fecha")
-    shortfall = F.least(F.min("balance").over(to_date), F.lit(0))
     days = (
         _daily_flows(_receipts(purchases), _issues(sales))
-        .repartition("nombre")
-        .withColumn("is_first", F.row_number().over(to_date) == 1)
         .withColumn("balance", F.sum(F.col("bought") - F.col("sold")).over(to_date))
-        .withColumn("stock", F.col("balance") - shortfall)
-        .sortWithinPartitions("nombre", "fecha")
-        .select(
-            "nombre",
-            "fecha",
-            "stock",
-            "is_first",
-            F.col("stock").cast("double").alias("closing"),
-            F.col("bought").cast("double"),
-            F.col("spent").cast("double"),
-        )
+        .withColumn("stock", F.col("balance") - F.least(F.min("balance").over(to_date), F.lit(0)))
+        .withColumn("opening", F.lag("stock", default=0).over(to_date).cast("double"))
+        .withColumn("receipts", F.count_if(F.col("bought") > 0).over(to_date).cast("int"))
     )
 
-    def with_unit_cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stock, cost = 0.0, None
-        for batch in batches:
-            costs = []
-            inputs = batch.select(["is_first", "bought", "spent", "closing"]).to_pandas()
-            for is_first, bought, spent, closing in inputs.itertuples(index=False, name=None):
-                if is_first:
-                    stock, cost = 0.0, None
-                if bought:
-                    cost = (stock * (cost or 0) + spent) / (stock + bought)
-                stock = closing
-                costs.append(cost)
-            kept = batch.select(["nombre", "fecha", "stock"])
-            yield kept.append_column("unit_cost", pa.array(costs, pa.float64()))
-
-    return days.mapInArrow(
-        with_unit_cost, "nombre string, fecha date, stock decimal(38,4), unit_cost double"
+    def with_next_cost(costs: Column, day: Column) -> Column:
+        value = day["opening"] * F.zeroifnull(F.element_at(costs, -1)) + day["spent"]
+        return F.concat(costs, F.array(value / (day["opening"] + day["bought"])))
+
+    receipt = F.when(F.col("bought") > 0, F.struct("fecha", "opening", "bought", "spent"))
+    no_cost_yet = F.array(F.lit(None).cast("double"))
+    products = days.groupBy("nombre").agg(
+        F.collect_list(F.struct("fecha", "stock", "receipts")).alias("days"),
+        F.aggregate(F.sort_array(F.collect_list(receipt)), no_cost_yet, with_next_cost).alias("costs"),
+    )
+    return products.select("nombre", "costs", F.inline("days")).select(
+        "nombre", "fecha", "stock", F.get("costs", "receipts").alias("unit_cost")
     )
 
 
@@ -162,8 +175,13 @@ def _issues(sales: DataFrame) -> DataFrame:
 
 
 def _daily_flows(purchases: DataFrame, sales: DataFrame) -> DataFrame:
+    return non_null(_flows(purchases, sales), "fecha")
+
+
+def _flows(purchases: DataFrame, sales: DataFrame) -> DataFrame:
+    """Sums per product and day, with the undated lines as one more day."""
     incoming = purchases.selectExpr("nombre", "fecha", "cantidad AS bought", "total AS spent")
     outgoing = sales.selectExpr("nombre", "fecha", "cantidad AS sold")
     lines = incoming.unionByName(outgoing, allowMissingColumns=True)
     sums = (sum_or_zero(amount).alias(amount) for amount in ("bought", "sold", "spent"))
-    return non_null(lines, "nombre", "fecha").groupBy("nombre", "fecha").agg(*sums)
+    return non_null(lines, "nombre").groupBy("nombre", "fecha").agg(*sums)

@@ -42,15 +42,19 @@ def family_rollup(sales: DataFrame, items: DataFrame) -> DataFrame:
     lines = Lookup(families, "nombre").attach(
         sales.select("id", "nombre", month_of("fecha"), "cantidad", "total")
     )
+    # The rollup triples its input, so that is made as small as the distinct count allows.
+    invoices = lines.groupBy("id", "familia", "month").agg(
+        F.count("*").alias("lines"), *(F.sum(amount).alias(amount) for amount in ("cantidad", "total"))
+    )
     # A rollup of no rows has no grand total. This blank row gives it one and counts for nothing.
     blank = sales.sparkSession.range(1, numPartitions=1).select()
     level = F.when(F.grouping("familia") == 1, "all").when(F.grouping("month") == 1, "family")
     return (
-        lines.unionByName(blank, allowMissingColumns=True)
+        invoices.unionByName(blank, allowMissingColumns=True)
         .rollup("familia", "month")
         .agg(
             level.otherwise("month").alias("level"),
-            F.count("id").alias("line_count"),
+            F.zeroifnull(F.sum("lines")).alias("line_count"),
             F.count_distinct("id").alias("invoice_count"),
             sum_or_zero("cantidad").alias("cantidad"),
             sum_or_zero("total").alias("revenue"),

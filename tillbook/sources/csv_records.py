@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.parsing import as_text, read_as
-from tillbook.schemas import TEXT, record
+from tillbook.schemas import AMOUNT, TEXT, record
 from tillbook.storage.formats import CSV_FIELD_WRITING, CSV_QUOTING
 
 # A field is quoted from end to end, or doesn't begin with a quote. The quantifiers are possessive,
 # so that matching takes linear time and no stack on long fields.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FLOAT_NOISE = 1e-13
 _MISFIT = "_misfit"
 _SPLITTING = {**CSV_QUOTING, "columnNameOfCorruptRecord": _MISFIT}
 
@@ -29,12 +30,14 @@ def read_records(spark: SparkSession, path: str, layout: StructType) -> DataFram
     )
 
 
-def parse_records(records: DataFrame, layout: StructType) -> DataFrame:
+def parse_records(records: DataFrame, layout: StructType, rounding: bool = False) -> DataFrame:
     """Add the typed fields of ``layout`` to each CSV ``record``, and why it is bad, if it is.
 
     ``reason`` is null for a good record, or else ``broken quoting``, ``wrong number of fields`` or
     ``unreadable <field>``. Empty records and headers, wherever they stand, are left out. Only an
-    empty field is null: ``NA`` is a name.
+    empty field is null, where the layout allows it: ``NA`` is a name.
+
+    Without ``rounding``, an amount is unreadable if its column would lose more than float noise.
     """
     texts = _text_fields(layout)
     # The generator keeps the optimizer from repeating the parse in every filter that follows.
@@ -47,7 +50,11 @@ def parse_records(records: DataFrame, layout: StructType) -> DataFrame:
         text[_MISFIT].isNotNull(), "wrong number of fields"
     )
     for name in layout.names:
-        reason = reason.when(text[name].isNotNull() & F.isnull(name), f"unreadable {name}")
+        unreadable = F.isnull(name) & (text[name].isNotNull() | (not layout[name].nullable))
+        if layout[name].dataType == AMOUNT and not rounding:
+            loss = F.abs(text[name].try_cast("double") - F.col(name))
+            unreadable |= loss > _FLOAT_NOISE * F.greatest(F.abs(name), F.lit(1_000))
+        reason = reason.when(unreadable, f"unreadable {name}")
     is_header = F.array(*text.values()).eqNullSafe(F.lit([*layout.names, None]))
     return split.where(~is_header).withColumns(typed).withColumn("reason", reason).drop("fields")
 
