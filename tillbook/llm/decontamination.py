@@ -10,7 +10,6 @@ An edit inserts, deletes or replaces a word. Case, punctuation and spacing don't
 import functools
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
