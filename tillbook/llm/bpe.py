@@ -29,7 +29,8 @@ from tillbook.llm.tasks import map_slices
 _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 # The bytes that stand for themselves in a vocabulary file. The others are written from U+0100 up.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_SURROGATES = range(0xD800, 0xE000)
+# Unicode keeps letters, numbers and white space in its first four planes, around the surrogates.
+_SURROGATES, _END_OF_SCRIPTS = range(0xD800, 0xE000), 0x40000
 
 _NO_MERGE = sys.maxsize
 _SLICE_BYTES = 2 << 20
@@ -214,7 +215,7 @@ class ByteBpe:
 
     @functools.cached_property
     def _cache(self) -> ChunkCache:
-        return ChunkCache(lambda chunks: list(map(self.encode_text, chunks)), pa.list_(pa.int32()))
+        return ChunkCache(functools.partial(map, self.encode_text), pa.list_(pa.int32()))
 
     @functools.cached_property
     def _token_bytes(self) -> pa.Array:
@@ -254,7 +255,7 @@ def _members(runs: str) -> str:
     finder, step = Split(Regex(runs), "removed", invert=True), len(_SURROGATES)
     return "".join(
         f"{re.escape(run[0])}-{re.escape(run[-1])}"
-        for first in range(0, sys.maxunicode, step)
+        for first in range(0, _END_OF_SCRIPTS, step)
         if first not in _SURROGATES
         for run, _ in finder.pre_tokenize_str("".join(map(chr, range(first, first + step))))
     )

@@ -5,7 +5,7 @@ text add up to the text, and in prose all but a few percent of them have been se
 """
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ class ChunkCache:
 
     def __init__(
         self,
-        compute: Callable[[list[str]], list | pa.Array],
+        compute: Callable[[list[str]], Iterable],
         value_type: pa.DataType,
         max_bytes: int = 16 << 20,
     ):

@@ -106,7 +106,7 @@ class Restorer:
 
     @functools.cached_property
     def _cache(self) -> ChunkCache:
-        return ChunkCache(lambda spans: list(map(self.restore, spans)), pa.string())
+        return ChunkCache(functools.partial(map, self.restore), pa.string())
 
 
 def lattice(span: str) -> Iterator[list[_Edge]]:
