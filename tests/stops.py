@@ -18,10 +18,10 @@ def stopping(should_stop: Callable[[str, int], bool]) -> Iterator[None]:
     move = Folder.move
 
     def move_or_stop(folder: Folder, name: str, path: str) -> None:
-        if name.startswith("_staging"):
-            (version,) = [name] if "version=" in name else folder.names(f"{name}/version=*") or ["=0"]
-            if should_stop(path.partition("/version=")[0], int(version.partition("=")[2])):
-                raise RuntimeError(STOP)
+        if name.startswith("_staging") and "/_staging" not in path:
+            for version in [name] if "version=" in name else folder.names(f"{name}/version=*"):
+                if should_stop(path.partition("/version=")[0], int(version.partition("=")[2])):
+                    raise RuntimeError(STOP)
         move(folder, name, path)
 
     with pytest.MonkeyPatch.context() as patch:

@@ -239,16 +239,18 @@ class StoredTable:
         rows = rows.select(*schema.names).to(schema)
         options = {"format": self._format.name, **self._format.write_options}
         with self._aside.staging() as staging:
-            staged = f"{staging}/{new.folder}"
-            writer = self._layout.writer(rows, version=F.lit(new.folder.partition("=")[2]))
-            writer.save(self._aside / staging, **options)
-            has_rows = staged in self._aside
-            is_change = has_rows or rewrites or not current.version
-            if is_change and not has_rows:
+            # A partition's folder appears only if it gets rows, which saves counting them.
+            self._layout.writer(rows, _rows=F.lit("any")).save(self._aside / staging, **options)
+            written, staged = f"{staging}/_rows=any", f"{staging}/{new.folder}"
+            if written in self._aside:
+                self._aside.move(written, self._aside / staged)
+            elif rewrites or not current.version:
                 self._layout.write_empty(rows, self._aside / staged, options)
-            if is_change:
+            else:
+                new = current
+            if new != current:
                 self._aside.write_text(f"{staged}/{_MANIFEST}", json.dumps(asdict(new)))
-            yield staging, new if is_change else current
+            yield staging, new
 
 
 def _version_folder(version: int) -> str:
