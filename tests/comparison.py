@@ -12,8 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillbook.schemas import SOURCE_TABLES
-
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
@@ -43,13 +41,11 @@ def csv_records(table_folder: Path) -> list[str]:
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
-    """Run DuckDB SQL over the source tables that the folder has."""
+    """Run DuckDB SQL over the tables that the folder has."""
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
