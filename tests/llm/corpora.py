@@ -19,7 +19,7 @@ AWKWARD_TEXTS = [
     "",
     " ",
     "\n\n",
-    "?!",
+    "?! ~ ~~",
     "a",
     "\x00\x00 nul\x00",
     "  two  spaces \n\n\t tab \r\n line  ",
@@ -57,7 +57,8 @@ def plain_words(text: str | None) -> list[str]:
 def documents(spark: SparkSession, rows) -> DataFrame:
     """Rows of id and text, with extra columns whose names could get in an operator's way."""
     frame = spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(3)
-    extras = {name: F.lit(None if n % 2 else name).cast("string") for n, name in enumerate(CLASHING_NAMES)}
+    values = [None if number % 2 else name for number, name in enumerate(CLASHING_NAMES)]
+    extras = {name: F.lit(value).cast("string") for name, value in zip(CLASHING_NAMES, values)}
     return frame.withColumns({**extras, "a.b": F.create_map(F.lit("k"), F.col("doc_id"))})
 
 

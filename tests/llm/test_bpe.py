@@ -99,7 +99,8 @@ def test_a_corpus_makes_the_round_trip(spark, vocabulary, library):
 
 
 def test_null_ids_and_empty_tables(spark, vocabulary):
-    encoded = spark.createDataFrame([(1, None), (2, [64, None, -1, 65])], "doc_id int, ids array<long>")
+    table = [(1, None), (2, [64, None, -1, 65])]
+    encoded = spark.createDataFrame(table, "doc_id int, ids array<long>")
 
     assert rows(bpe.decode(encoded, vocabulary)) == [(1, ""), (2, "ab")]
     assert bpe.round_trip(documents(spark, []), vocabulary).count() == 0

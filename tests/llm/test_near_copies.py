@@ -19,7 +19,7 @@ def classes_by_brute_force(texts: list[str], threshold: float) -> list[int]:
         shingles[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
     holders = Counter(shingle for counts in shingles.values() for shingle in counts)
     rarity = {s: 1 + math.log((1 + len(shingles)) / (1 + count)) for s, count in holders.items()}
-    sets = [Counter({s: count * rarity[s] for s, count in shingles[text].items()}) for text in texts]
+    sets = [Counter({s: n * rarity[s] for s, n in shingles[text].items()}) for text in texts]
     classes = list(range(len(texts)))
     for (a, first), (b, second) in combinations(enumerate(sets), 2):
         if (first & second).total() >= threshold * (first | second).total():
@@ -33,7 +33,8 @@ def test_samples_agree_as_often_as_the_weighted_sets_do():
     keys = chance.integers(1 << 63, size=300).astype(np.uint64)
     first, second = chance.gamma(2, size=(2, 300)).astype(np.float32)
 
-    agreeing = weighted_samples(keys, first, 4_001) == weighted_samples(keys[::-1], second[::-1], 4_001)
+    samples = weighted_samples(keys, first, 4_001)
+    agreeing = samples == weighted_samples(keys[::-1], second[::-1], len(samples))
 
     similarity = np.minimum(first, second).sum() / np.maximum(first, second).sum()
     assert agreeing.mean() == pytest.approx(similarity, abs=0.03)

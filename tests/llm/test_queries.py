@@ -88,9 +88,13 @@ def test_held_out_documents_of_both_kinds_are_recognized(spark, large_shop, quer
 
 
 def write_corpus(spark, folder: Path, table, quality, items) -> str:
-    spark.createDataFrame(quality, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    documents(spark, table).write.parquet(f"{folder}/documents.parquet")
+    tables = {
+        "labels": spark.createDataFrame(quality, "doc_id long, quality int"),
+        "benchmark": spark.createDataFrame(items, "item_id long, text string"),
+        "documents": documents(spark, table),
+    }
+    for name, frame in tables.items():
+        frame.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -116,7 +120,8 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path, targe
         assert (name, kept.count(), kept.dtypes) == (name, left, documents(spark, []).dtypes)
     assert rows(tokens, "doc_id", "decoded_sha256") == [(n, sha256(text)) for n, text in clean]
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    not_to_be_called = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", not_to_be_called)
     assert corpus_pipeline.run(spark, data_dir, target).count() == len(clean)
 
 

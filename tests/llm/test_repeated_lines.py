@@ -16,7 +16,7 @@ def cleaned(spark, table, *options):
 def test_lines_equal_a_walk_through_the_corpus(spark, as_if_large):
     chance, lines = random.Random(1), [*prose("lines", 3_000).split("\n"), "", "--", *[NOTICE] * 30]
     styles = str, str.upper, lambda line: line.replace(" ", " ; ")
-    texts = ["\n".join(chance.choice(styles)(x) for x in chance.sample(lines, 5)) for _ in range(60)]
+    texts = ["\n".join(map(chance.choice(styles), chance.sample(lines, 5))) for _ in range(60)]
     texts.append(f"{prose('long', 100_000)}\n{NOTICE}")
 
     found = rows(remove_repeated_units(documents(spark, enumerate(texts)), min_chars=0))
@@ -36,12 +36,12 @@ def test_lines_equal_a_walk_through_the_corpus(spark, as_if_large):
 def test_sentences_find_a_passage_inside_a_line(spark):
     table = [
         (1, f"Well. {NOTICE} Yes. So it goes."),
-        (2, f"My own words. {NOTICE} Yes. More of them.\nWell.\nMine.\n{NOTICE}\nEnd. {NOTICE}\nBye"),
+        (2, f"Own words. {NOTICE} Yes. More of them.\nWell.\nMine.\n{NOTICE}\nEnd. {NOTICE}\nBye"),
     ]
 
     assert cleaned(spark, table, ("line", "sentence")) == [
         table[0],
-        (2, "My own words. More of them.\nWell.\nMine.\nEnd. \nBye"),
+        (2, "Own words. More of them.\nWell.\nMine.\nEnd. \nBye"),
     ]
 
 

@@ -14,8 +14,8 @@ from tillbook.llm.suffix_arrays import common_prefixes, suffix_array
 
 
 def by_brute_force(table, width):
-    first, texts = {}, [(doc_id, (text or "").encode()) for doc_id, text in sorted(table, key=by_rank)]
-    for doc_id, text in texts:
+    first = {}
+    for doc_id, text in sorted(((n, (text or "").encode()) for n, text in table), key=by_rank):
         removed = bytearray(len(text))
         for at in range(len(text) - width + 1):
             if first.setdefault(text[at : at + width], doc_id) != doc_id:
@@ -35,7 +35,8 @@ def assert_like_brute_force(spark, table, width, **options):
 @given(st.lists(st.sampled_from([0, 1, 255]), max_size=60), st.integers(1, 6), st.integers(1, 70))
 def test_suffixes_and_their_common_prefixes(period, repeats, limit):
     content = bytes(period * repeats)
-    text, suffixes = np.frombuffer(content, np.uint8), sorted(content[n:] for n in range(len(content)))
+    text = np.frombuffer(content, np.uint8)
+    suffixes = sorted(content[at:] for at in range(len(content)))
 
     order, rank = suffix_array(text)
 
@@ -45,7 +46,7 @@ def test_suffixes_and_their_common_prefixes(period, repeats, limit):
     ]
 
 
-@pytest.mark.parametrize("options", [{}, {"shard_bytes": 3_000}, {"shard_bytes": 3_000, "crowd": 3}])
+@pytest.mark.parametrize("options", [{}, {"shard_bytes": 3000}, {"shard_bytes": 3000, "crowd": 3}])
 def test_planted_repeats_equal_brute_force(spark, as_if_large, options):
     chance, passage = random.Random(1), prose("passage", 80)
     texts = [prose(n % 50, 60) for n in range(60)] + [edited(passage, 3, n) for n in range(20)]

@@ -1,4 +1,4 @@
-"""Flat NumPy arrays that hold many rows, with ``bounds`` from each row's start to the last's end."""
+"""Flat NumPy arrays that hold many rows. ``bounds`` are each row's start and the last one's end."""
 
 from collections.abc import Iterator
 from itertools import pairwise

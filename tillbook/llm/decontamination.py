@@ -35,7 +35,10 @@ _LEAK = "doc_id long, text_hash long, item_id long, edits int, start int, end in
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float = ERROR_RATE,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per document row and item found in it, for the item's closest occurrence.
 
@@ -57,7 +60,9 @@ def find_leaks(
     return functools.reduce(DataFrame.union, found)
 
 
-def flag_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE
+) -> DataFrame:
     """Per row: ``doc_id``, whether it is ``contaminated``, and by how many items (``n_items``).
 
     The ``item_id``, ``edits``, ``start`` and ``end`` of the closest item follow, or nulls. Of
@@ -78,7 +83,9 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERR
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE
+) -> DataFrame:
     """The rows in which no item is found, with all their columns."""
     leaks = find_leaks(docs, items, error_rate)
     return drop_keys(docs, _row_key(), leaks.select(F.struct("doc_id", "text_hash")))
@@ -153,8 +160,8 @@ class PieceIndex:
             pattern = self._words[self._firsts[item] :][: self._lengths[item]].tolist()
             region = words.hashes[first:stop].tolist()
             edits, end = closest_end(pattern, region)
-            allowed = closest[row, item].edits - 1 if (row, item) in closest else self._budgets[item]
-            if edits <= allowed:
+            rival = closest.get((row, item))
+            if edits <= self._budgets[item] and (rival is None or edits < rival.edits):
                 _, length = closest_end(pattern[::-1], region[:end][::-1])
                 span = words.starts[first + end - length], words.ends[first + end - 1]
                 closest[row, item] = Leak(row, item, edits, *(span - words.character_bounds[row]))

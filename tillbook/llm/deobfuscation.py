@@ -110,7 +110,7 @@ class Restorer:
 
 
 def lattice(span: str) -> Iterator[list[_Edge]]:
-    """Each character's readings as output, symbol and channel cost, and then the end of the word."""
+    """Each character's readings as output, symbol and channel cost, and then the word's end."""
     drop_costs = {found.start(): _STRAY_COST for found in _INNER_SEPARATOR.finditer(span)}
     for found in _SPELLED_OUT.finditer(span):
         drop_costs |= {at: _PATTERN_COST for at in range(*found.span()) if span[at] in SEPARATORS}

@@ -62,7 +62,9 @@ def drop_exact_copies(
     suspects, unique = filter_of_repeats(docs, text, filter_words).split(docs, text)
     doc_id = F.col("doc_id").cast("long")
     merit = F.struct({"largest": doc_id, "smallest": F.bitwise_not(doc_id)}[keep])
-    rivals = suspects.select(_sha256(normalize), merit, F.struct("*")).toDF("digest", "merit", "row")
+    rivals = suspects.select(
+        _sha256(normalize).alias("digest"), merit.alias("merit"), F.struct("*").alias("row")
+    )
     winners = rivals.groupBy("digest").agg(F.max_by("row", "merit").alias("row"))
     return unique.union(winners.select("row.*"))
 

@@ -36,7 +36,7 @@ _ROUNDING = 1e-9
 
 
 class Similarity(NamedTuple):
-    """What counts as a near copy. By default, 3 pairs in a million at the threshold share no band."""
+    """What counts as a near copy. The default bands miss 3 in a million pairs at the threshold."""
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -64,7 +64,8 @@ def mark_near_copies(
         F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
     )
     kept = F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
-    return Lookup(summaries, "class").attach(members).select("doc_id", "class_id", "class_size", kept)
+    marked = Lookup(summaries, "class").attach(members)
+    return marked.select("doc_id", "class_id", "class_size", kept)
 
 
 def drop_near_copies(
@@ -78,7 +79,8 @@ def drop_near_copies(
     classes = _text_classes(distinct, similarity, shard_bytes)
     ranks = distinct.select(id_rank().alias("rank"), text_digest().alias("node"))
     members = materialize(ranks.join(classes, "node"))
-    winners = members.groupBy("component").agg(F.min(F.struct("rank", "node"))["node"].alias("node"))
+    first = F.min(F.struct("rank", "node"))["node"].alias("node")
+    winners = members.groupBy("component").agg(first)
     return drop_keys(distinct, text_digest(), members.join(winners, "node", "anti").select("node"))
 
 
@@ -87,7 +89,7 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def _text_classes(distinct: DataFrame, similarity: Similarity, shard_bytes: int) -> DataFrame:
-    """The ``component`` of each text, named by its digest as ``node``, that is linked to another."""
+    """The ``component`` of each text that has a link. A text's digest is its ``node``."""
     if not 0 < similarity.threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     similarity = similarity._replace(threshold=similarity.threshold - _ROUNDING)
@@ -129,7 +131,9 @@ def _sketches(texts: DataFrame, similarity: Similarity, shard_bytes: int) -> Dat
     return settle(shards.with_rows_of(shards.key_counts(text_frequencies), sketch, _SKETCH))
 
 
-def _sketch(rows: pa.Table, holders: np.ndarray, text_count: int, similarity: Similarity) -> pa.Table:
+def _sketch(
+    rows: pa.Table, holders: np.ndarray, text_count: int, similarity: Similarity
+) -> pa.Table:
     """The weighted sets and bands of the texts that can be similar to any other.
 
     No other text has a shingle with one holder. So a text's similarity to any other is at most the
@@ -144,8 +148,8 @@ def _sketch(rows: pa.Table, holders: np.ndarray, text_count: int, similarity: Si
     shared = np.bincount(text, weights * (holders > 1), len(rows)).astype(np.float64)
     hopeful = (total > 0) & (shared >= similarity.threshold * total)
     buckets = [
-        band_hashes(keys[first:stop], weights[first:stop], similarity.bands, similarity.rows_per_band)
-        for first, stop in zip(bounds[:-1][hopeful], bounds[1:][hopeful])
+        band_hashes(keys[own], weights[own], similarity.bands, similarity.rows_per_band)
+        for own in map(slice, bounds[:-1][hopeful], bounds[1:][hopeful])
     ]
     stored = hopeful[text] & (holders > 1)
     stored_bounds = bounds_of(np.bincount(text[stored], minlength=len(rows))[hopeful])
@@ -208,7 +212,7 @@ def _unsettled_pairs(members: DataFrame, threshold: float) -> DataFrame:
         .where(most_overlap >= threshold * (a["total"] + b["total"] - most_overlap))
         # One minus the similarity is a metric, so the triangle inequality holds with the pivot.
         .where(F.abs(a["to_pivot"] - b["to_pivot"]) <= 1 - threshold)
-        .select(F.least(a["node"], b["node"]).alias("a"), F.greatest(a["node"], b["node"]).alias("b"))
+        .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     )
 
 

@@ -214,7 +214,7 @@ def _shares(values: np.ndarray, cuts: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _repeat_bins(words: Words) -> np.ndarray:
-    """0 for a word pair that is new to its text, else the bit length of the distance to its last."""
+    """0 for a word pair that is new to its text, else the bit length of the way back to it."""
     previous = np.roll(words.hashes, 1)
     previous[words.bounds[:-1][np.diff(words.bounds) > 0]] = 0
     pairs = previous * GOLDEN_GAMMA + words.hashes + row_numbers(words.bounds).astype(np.uint64)

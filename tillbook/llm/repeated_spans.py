@@ -57,9 +57,9 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """Remove each byte covered by ``width`` bytes that also occur in a document with a smaller id.
 
-    Per row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, the ``kept`` bytes, and the longest
-    removed runs as ``spans`` of byte offsets. Texts are read as UTF-8 and judged as they come in;
-    a cut may fall inside a character. Matches never cross documents.
+    Per row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, the ``kept`` bytes, and the
+    longest removed runs as ``spans`` of byte offsets. Texts are read as UTF-8 and judged as they
+    come in; a cut may fall inside a character. Matches never cross documents.
 
     A null text is empty, and a text shorter than ``width`` stays whole. Rows with the same id take
     nothing from each other, and rows without one count as having the largest. ``shard_bytes`` and
@@ -133,7 +133,7 @@ class _Shard:
         settled = self._pieces(*true_runs(repeated, self._bounds), _Kind.REPEATED)
 
         shard = self._rows["shard"][0].as_py()
-        destination = np.pad(range_of(routes, destinations), (0, len(settled)), constant_values=shard)
+        destination = np.r_[range_of(routes, destinations), np.full(len(settled), shard, np.int32)]
         return self._pack(pa.concat_tables([open_pieces, settled]), destination)
 
     def without(self, repeats: pa.Table) -> pa.Table:
@@ -245,7 +245,7 @@ def _text_sizes(pieces: pa.Table, width: int) -> np.ndarray:
 def _unpack(parcels: pa.Table, width: int) -> pa.Table:
     lists = {name: parcels[name].combine_chunks() for name in ("start", "windows", "rank", "kind")}
     shard = parcels["shard"].take(lists["start"].value_parent_indices())
-    pieces = pa.table({"shard": shard, **{name: column.flatten() for name, column in lists.items()}})
+    pieces = pa.table({"shard": shard} | {name: column.flatten() for name, column in lists.items()})
     packed = parcels["text"].to_pylist(), parcels["text_bytes"].to_pylist()
     content = np.frombuffer(b"".join(map(pa.Codec("zstd").decompress, *packed)), np.uint8)
     texts = arrays.binary_rows(content, bounds_of(_text_sizes(pieces, width)))

@@ -128,7 +128,7 @@ def _finer_edges(outline: _Outline, cuts: np.ndarray, detail: int) -> np.ndarray
 
 
 def _even_cuts(ends: np.ndarray, capacity: int, shards: int) -> list[int]:
-    """Cuts among ``ends`` that keep to the capacity and share what is left as evenly as they can."""
+    """Cuts among ``ends`` that keep to the capacity and share the rest as evenly as they can."""
     last = len(ends) - 1
     earliest = [last]
     for _ in range(shards - 1):

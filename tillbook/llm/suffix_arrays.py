@@ -33,7 +33,9 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, rank
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, rank: np.ndarray, limit: int) -> np.ndarray:
+def common_prefixes(
+    text: np.ndarray, order: np.ndarray, rank: np.ndarray, limit: int
+) -> np.ndarray:
     """By rank, how many bytes up to ``limit`` a suffix shares with the one before (Kasai, 2001).
 
     Suffixes are visited in text order, where each shares at least one byte less than the last did.
@@ -59,8 +61,10 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, rank: np.ndarray, limit
     return prefixes
 
 
-def sorted_windows(text: np.ndarray, wanted: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``wanted`` positions by the ``width`` bytes that begin there, and the bounds of equals."""
+def sorted_windows(
+    text: np.ndarray, wanted: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``wanted`` positions ordered by their next ``width`` bytes, and the bounds of equals."""
     order, rank = suffix_array(text)
     group = np.cumsum(common_prefixes(text, order, rank, width) < width, dtype=np.int32)
     kept = wanted[order]

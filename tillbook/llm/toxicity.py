@@ -1,7 +1,7 @@
 """Scoring documents for toxicity, after their disguises are undone.
 
 A few words make a document toxic, however long it is. So the model is a lexicon of markers, which
-are words or their stems, learned from document labels; a document scores what its worst marker does.
+are words or their stems, learned from document labels. A document scores as its worst marker does.
 """
 
 import functools
