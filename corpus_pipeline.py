@@ -1,8 +1,8 @@
 """From raw documents to token ids: keep good texts, once each, that leak no benchmark.
 
 Every stage takes the session, the documents that the stage before kept, and the data folder, which
-holds ``documents``, ``labels`` and ``benchmark``. A null text counts as empty throughout. All stages
-but the last return the rows that they keep with all their columns, and no rows give no rows.
+holds ``documents``, ``labels`` and ``benchmark``. A null text counts as empty throughout. All
+stages but the last return the rows that they keep with all their columns; no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +47,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, its BPE ``ids``, their number, and digests of them and their decoding."""
+    """Per row: ``doc_id``, its BPE ``ids``, their number, and digests of the round trip."""
     encoded = bpe.round_trip(docs, bpe.ByteBpe(tokenizer_file(BYTE_TOKENIZER)))
     return encoded.select("doc_id", *round_trip_digests(), "ids")
 
