@@ -134,13 +134,14 @@ def test_the_second_night_reads_no_document_of_the_first(spark, target):
     write_table(Path(target), "catalog_items", [])
     fetch(1)
     run_daily(spark, target, target, history=False)
-    for old_file in [*Path(target).glob("invoices/*/*.parquet"), *Path(target).glob("bills/*/*.parquet")]:
-        old_file.write_bytes(b"made unreadable for the test")
+    for name in ("invoices", "bills"):
+        for old_file in Path(target, name).rglob("*.parquet"):
+            old_file.write_bytes(b"made unreadable for the test")
     fetch(2)
 
     totals = run_daily(spark, target, target, history=False)
 
-    assert rows(totals.where("row_count = 2"), "table_name") == [("purchase_lines",), ("sales_lines",)]
+    assert rows(totals.where("table_name LIKE '%lines'"), "row_count") == [(2,), (2,)]
 
 
 def test_editing_the_newest_invoices_rewrites_few_files(spark, as_if_large, settings, target):
@@ -171,7 +172,8 @@ def test_a_period_reload_leaves_the_files_of_other_months_alone(spark, target):
 
 
 def test_a_corrected_bill_is_costed_from_the_export_at_its_new_total(spark, target):
-    responses = [response(1, [bill(1, line(total=100))], "bills"), response(2, [item(1, "CABLE")], "items")]
+    pages = {"bills": [bill(1, line(total=100))], "items": [item(1, "CABLE")]}
+    responses = [response(n, page, resource) for n, (resource, page) in enumerate(pages.items())]
     landed, export = frame(spark, "api_pages", responses), f"{target}/purchases_csv"
 
     def costs():

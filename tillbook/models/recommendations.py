@@ -42,7 +42,8 @@ def recommend_products(
         .union(products.rows.select(F.lit(_BEST_SELLERS), "nombre", imagined))
     )
     ordered = in_order(entries, "list", F.desc("score"), "nombre")
-    lists = analyze(ordered, ["list"], position=running_count()).select(*entries.columns, "position")
+    placed = analyze(ordered, ["list"], position=running_count())
+    lists = placed.select(*entries.columns, "position")
     readers = clients.join(tastes.rows, "cliente").withColumn(
         "list", F.explode(F.array("list", F.lit(_BEST_SELLERS)))
     )
@@ -72,7 +73,7 @@ def _tastes(owned: DataFrame, passes: int) -> Lookup:
     of_clients = _elected(purchases.withColumn("list", F.xxhash64("nombre")), "cliente")
     for _ in range(passes - 1):
         votes = _elected(of_clients.attach(purchases), "nombre").attach(purchases)
-        of_clients = _elected(votes.withColumn("weight", F.col("weight") * F.col("share")), "cliente")
+        of_clients = _elected(votes.withColumn("weight", F.expr("weight * share")), "cliente")
     return of_clients
 
 

@@ -104,7 +104,8 @@ class Baskets:
         follows the subsets that really occur, however many more the frequent pairs would allow.
         """
         partners = Lookup(pairs.drop("support").toDF("last", "code"), "last")
-        paired = Lookup(pairs.select(F.explode(F.array(*_places(2))).alias("code")).distinct(), "code")
+        in_pairs = pairs.select(F.explode(F.array(*_places(2))).alias("code"))
+        paired = Lookup(in_pairs.distinct(), "code")
         members = paired.match(self._members)
         sizes = members.groupBy("basket").count()
         large = Lookup(sizes.where(F.col("count") > self._large_basket).drop("count"), "basket")

@@ -92,7 +92,7 @@ def daily_csv_publish(
 
 
 def sales_takeover(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Make the old sales CSV the sales table and append the invoices it lacks; returns the table."""
+    """Make the old sales CSV the sales table and append the invoices it lacks; returns it."""
     records, copies = read_tables(spark, data_dir, "sales_csv", "invoices")
     target = target or scratch_folder(spark)
     table = sales.import_sales_csv(records, target)

@@ -157,9 +157,10 @@ def moving_average_cost(purchases: DataFrame, sales: DataFrame) -> DataFrame:
 
     receipt = F.when(F.col("bought") > 0, F.struct("fecha", "opening", "bought", "spent"))
     no_cost_yet = F.array(F.lit(None).cast("double"))
+    costs = F.aggregate(F.sort_array(F.collect_list(receipt)), no_cost_yet, with_next_cost)
     products = days.groupBy("nombre").agg(
         F.collect_list(F.struct("fecha", "stock", "receipts")).alias("days"),
-        F.aggregate(F.sort_array(F.collect_list(receipt)), no_cost_yet, with_next_cost).alias("costs"),
+        costs.alias("costs"),
     )
     return products.select("nombre", "costs", F.inline("days")).select(
         "nombre", "fecha", "stock", F.get("costs", "receipts").alias("unit_cost")

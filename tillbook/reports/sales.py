@@ -44,7 +44,8 @@ def family_rollup(sales: DataFrame, items: DataFrame) -> DataFrame:
     )
     # The rollup triples its input, so that is made as small as the distinct count allows.
     invoices = lines.groupBy("id", "familia", "month").agg(
-        F.count("*").alias("lines"), *(F.sum(amount).alias(amount) for amount in ("cantidad", "total"))
+        F.count("*").alias("lines"),
+        *(F.sum(amount).alias(amount) for amount in ("cantidad", "total")),
     )
     # A rollup of no rows has no grand total. This blank row gives it one and counts for nothing.
     blank = sales.sparkSession.range(1, numPartitions=1).select()

@@ -87,7 +87,8 @@ def _misfits(path: str, declared: DataType, found: DataType) -> Iterator[str]:
     if isinstance(declared, StructType) and isinstance(found, StructType):
         for field in declared:
             if field.name in found.names:
-                yield from _misfits(f"{path}.{field.name}", field.dataType, found[field.name].dataType)
+                name = field.name
+                yield from _misfits(f"{path}.{name}", field.dataType, found[name].dataType)
             else:
                 yield f"{path} lacks {field.name}"
     elif isinstance(declared, ArrayType) and isinstance(found, ArrayType):

@@ -22,7 +22,8 @@ class Layout(NamedTuple):
         order = list(self.ranges_of)
         if self.months_of:
             month = F.date_format(self.months_of, "yyyy-MM")
-            folders, order = {**folders, "month": F.ifnull(month, F.lit(_UNDATED))}, ["month", *order]
+            folders["month"] = F.ifnull(month, F.lit(_UNDATED))
+            order.insert(0, "month")
         rows = rows.withColumns(folders)
         if order:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*folders, *self.ranges_of)

@@ -8,8 +8,8 @@ written aside and then renamed into place, and what it replaces is moved out::
     sales_lines/version=00000002/part-*.parquet
     sales_lines.aside/replaced-by-00000002/...      for the owner's clean-up job
 
-So other tools read a table as a plain folder. A table has one writer at a time and, like a streaming
-checkpoint, needs a file system that renames atomically.
+So other tools read a table as a plain folder. A table has one writer at a time and, like a
+streaming checkpoint, needs a file system that renames atomically.
 """
 
 import json
@@ -89,7 +89,7 @@ class StoredTable:
         return self._manifest().progress
 
     def read(self) -> DataFrame:
-        """The current rows. The frame ignores later appends, and fails once its files are replaced."""
+        """The current rows. The frame ignores later appends, and fails if its files move out."""
         current = self._manifest()
         rows = self._scan(current, [self._folder / "version=*"] if current.version else [])
         replaced = self._still_to_move(current)
@@ -193,9 +193,10 @@ class StoredTable:
         """The manifest, after moving out whatever the last merge replaced."""
         manifest = self._manifest()
         if replaced := self._still_to_move(manifest):
+            destination = self._aside / _replaced_by(manifest.version)
             for name in (*replaced, f"{manifest.folder}/{_REPLACED}"):
                 if name in self._folder:
-                    self._folder.move(name, self._aside / f"{_replaced_by(manifest.version)}/{name}")
+                    self._folder.move(name, f"{destination}/{name}")
         return manifest
 
     def _schema(self, manifest: _Manifest) -> StructType | None:
@@ -209,7 +210,11 @@ class StoredTable:
         return reader.load(paths, self._format.name, schema)
 
     def _add_version(
-        self, current: _Manifest, rows: DataFrame, progress: int | None, replaced: Sequence[str] = ()
+        self,
+        current: _Manifest,
+        rows: DataFrame,
+        progress: int | None,
+        replaced: Sequence[str] = (),
     ) -> None:
         schema = self._schema(current) or rows.schema
         with self._staged(current, rows, schema, progress, bool(replaced)) as (staging, new):
@@ -229,7 +234,7 @@ class StoredTable:
         progress: int | None,
         rewrites: bool,
     ) -> Iterator[tuple[str, _Manifest]]:
-        """A work folder with the next version, and its manifest, or the current one for no change."""
+        """A work folder with the next version, and its manifest: the current one for no change."""
         new = _Manifest(
             version=current.version + 1,
             schema=schema.toNullable().jsonValue(),
