@@ -5,8 +5,11 @@ holds ``documents``, ``labels`` and ``benchmark``. A null text counts as empty t
 stages but the last return the rows that they keep with all their columns; no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.cli import run_command
 from tillbook.llm import bpe
 from tillbook.llm.decontamination import drop_contaminated
 from tillbook.llm.exact_copies import drop_exact_copies
@@ -76,3 +79,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
                 folder.move(unfinished, folder / name)
         docs = spark.read.parquet(folder / name)
     return docs
+
+
+if __name__ == "__main__":
+    run_command(argparse.ArgumentParser(description=__doc__), [run])
