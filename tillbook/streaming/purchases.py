@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.jobs.arrivals import first_arrivals, newer_copies
 from tillbook.jobs.catalog import catalog_table
 from tillbook.jobs.purchases import purchase_table
 from tillbook.operators.catalog import costed_catalog
 from tillbook.operators.costing import cost_state
 from tillbook.operators.lines import purchase_lines
 from tillbook.storage.table import StoredTable
-from tillbook.streaming.batches import first_arrivals, newer_copies, run_available
+from tillbook.streaming.batches import run_available
 
 
 def stream_purchases(bills: DataFrame, target: str) -> StoredTable:

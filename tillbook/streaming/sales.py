@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.amounts import sum_or_zero
 from tillbook.functions.dates import hour_of
 from tillbook.functions.documents import line_count, slim_items
+from tillbook.jobs.arrivals import first_arrivals
 from tillbook.jobs.intake import accept_documents
 from tillbook.jobs.sales import sales_table
 from tillbook.operators.costing import average_costs
@@ -16,7 +17,7 @@ from tillbook.schemas import SUMMED_AMOUNT
 from tillbook.session import materialize
 from tillbook.storage.formats import Layout
 from tillbook.storage.table import StoredTable
-from tillbook.streaming.batches import first_arrivals, run_available
+from tillbook.streaming.batches import run_available
 
 _ALERT_KEY = ["id", "fetched_at", "line_no"]
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sum_or_zero
 from tillbook.functions.documents import is_bill
+from tillbook.jobs.arrivals import newer_copies
 from tillbook.operators.rows import non_null
 from tillbook.storage.table import StoredTable
-from tillbook.streaming.batches import newer_copies, run_available
+from tillbook.streaming.batches import run_available
 
 
 def stream_stock_flow(bills: DataFrame, invoices: DataFrame, target: str) -> StoredTable:
