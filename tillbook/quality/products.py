@@ -25,7 +25,7 @@ def declared_suppliers(items: DataFrame, purchases: DataFrame) -> DataFrame:
         custom_field_by_id(SUPPLIER_FIELD_ID).alias("declared_supplier"),
     )
     agrees = (F.col("declared_supplier") == F.col("proveedor")).alias("agrees")
-    return Lookup(usual, "nombre").attach(declared).select(*declared.columns, "proveedor", agrees)
+    return declared.join(usual, "nombre", "left").select(*declared.columns, "proveedor", agrees)
 
 
 def unmatched_products(items: DataFrame, purchases: DataFrame, sales: DataFrame) -> DataFrame:
@@ -55,11 +55,8 @@ def name_variants(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     )
     preferred = F.min(F.struct(-F.col("line_count"), "nombre"))["nombre"].alias("preferred_name")
     forms = spellings.groupBy("normal_form").agg(preferred, F.count("*").alias("spellings"))
-    return (
-        Lookup(forms.where("spellings > 1"), "normal_form")
-        .match(spellings)
-        .select(*spellings.columns, "preferred_name")
-    )
+    variants = spellings.join(forms.where("spellings > 1"), "normal_form")
+    return variants.select(*spellings.columns, "preferred_name")
 
 
 def mistyped_names(purchases: DataFrame, items: DataFrame) -> DataFrame:
@@ -79,10 +76,12 @@ def miscosted_items(items: DataFrame, purchases: DataFrame) -> DataFrame:
     by_id = purchases.groupBy("id").agg(
         truncated_quotient(sum_or_zero("total"), sum_or_zero("cantidad")).alias("cost_by_id")
     )
-    by_name = Lookup(average_costs(purchases).toDF("nombre", "cost_by_name"), "nombre")
+    by_name = average_costs(purchases).toDF("nombre", "cost_by_name")
     excess = F.col("cost_by_name") - F.col("cost_by_id")
     return (
-        by_name.attach(item_attributes(items).select("id", "nombre", "cantidad_x"))
+        item_attributes(items)
+        .select("id", "nombre", "cantidad_x")
+        .join(by_name, "nombre", "left")
         .join(non_null(by_id, "cost_by_id"), "id")
         .where(~excess.eqNullSafe(0))
         .withColumn("stock_misvalued_by", F.col("cantidad_x").cast(SUMMED_AMOUNT) * excess)
