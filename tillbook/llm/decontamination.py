@@ -159,6 +159,9 @@ class PieceIndex:
         for row, item, first, stop in self._regions(words):
             pattern = self._words[self._firsts[item] :][: self._lengths[item]].tolist()
             region = words.hashes[first:stop].tolist()
+            # Most hits are common phrases, around which too few of the item's words occur at all.
+            if sum(map(set(region).__contains__, pattern)) < len(pattern) - self._budgets[item]:
+                continue
             edits, end = closest_end(pattern, region)
             rival = closest.get((row, item))
             if edits <= self._budgets[item] and (rival is None or edits < rival.edits):
