@@ -14,7 +14,7 @@ _WEEKS_PER_YEAR = 52
 
 
 def forecast_demand(
-    sales: DataFrame, first_week: date, weeks: int, half_life_weeks: float = 13
+    sales: DataFrame, first_week: date, weeks: int, half_life_weeks: float = 26
 ) -> DataFrame:
     """Each product's quantity in the weeks from ``first_week`` on, beside what was then sold.
 
