@@ -1,7 +1,8 @@
 """Scoring documents for toxicity, after their disguises are undone.
 
 A few words make a document toxic, however long it is. So the model is a lexicon of markers, which
-are words or their stems, learned from document labels. A document scores as its worst marker does.
+are words or their stems, learned from document labels. A document scores as its worst marker does,
+corrected for whether that stands alone.
 """
 
 import functools
@@ -21,21 +22,34 @@ from tillbook.llm.tasks import map_slices
 from tillbook.llm.words import Words, range_hashes, split_words
 from tillbook.session import materialize
 
-_STEM_LENGTHS = 4, 5, 6
+_STEM_LENGTHS = 4, 5, 6, 7, 8
 # What is assumed before any label is seen: how many terms are markers, and how many of the
 # documents with a marker are toxic.
 _MARKER_SHARE, _MARKER_PRECISION = 0.001, 0.95
+_MOST_OTHERS = 2
 _SLICE_BYTES = 2 << 20
 
 
+class Hits(NamedTuple):
+    """The texts that hold any term of a lexicon."""
+
+    text: np.ndarray
+    entry: np.ndarray
+    """The heaviest term's place in the lexicon."""
+    word: np.ndarray
+    """The first word with that term."""
+    others: np.ndarray
+    """How many more words have a term, counted up to ``_MOST_OTHERS``."""
+
+
 class Lexicon(NamedTuple):
     """The hashes of some terms in ascending order, and a weight for each."""
 
     terms: np.ndarray
     weights: np.ndarray
 
-    def heaviest(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts that hold any term, with their heaviest entry and the word that has it."""
+    def search(self, words: Words) -> Hits:
+        """Look up every word and stem."""
         terms, word = _terms(words)
         found = np.flatnonzero(np.isin(terms >> 44, self.terms >> 44, kind="table"))
         found = found[np.isin(terms[found], self.terms)]
@@ -43,14 +57,18 @@ class Lexicon(NamedTuple):
         text = np.searchsorted(words.bounds, word, "right") - 1
         order = np.lexsort((word, -self.weights[entry], text))
         best = order[changes(text[order])]
-        return text[best], entry[best], word[best]
+        marked = np.diff(np.searchsorted(np.unique(word), words.bounds))[text[best]]
+        return Hits(text[best], entry[best], word[best], np.minimum(marked - 1, _MOST_OTHERS))
 
 
 class ToxicityModel(NamedTuple):
-    """The character model that restores a text, and the scores with and without a marker."""
+    """The character model that restores a text, and what the restored words say about it."""
 
     character_model: np.ndarray
     markers: Lexicon
+    """With the log odds that a document with the marker is toxic."""
+    corrections: np.ndarray
+    """What to add to those by the number of other marked words."""
     unmarked_score: float
 
 
@@ -60,9 +78,9 @@ def train_toxicity_model(
     """Learn from ``labels`` (``doc_id``, ``label``), where 1 marks a toxic document.
 
     Characters are counted over all documents. At most ``max_markers`` markers are learned, from a
-    sample of at most ``max_rows`` labelled ones. A term qualifies if its counts make it likelier a
-    marker than not, and stays if it is the best evidence in some toxic document: that removes the
-    harmless words of toxic texts that were copied many times.
+    sample of at most ``max_rows`` labelled ones, in which equal texts count once. A term qualifies
+    if its counts make it likelier a marker than not, and stays if it is the best evidence in some
+    toxic document: that removes the harmless words of toxic texts with many near copies.
 
     Null and contradicting labels are ignored. Without toxic examples, everything scores 0.
     """
@@ -72,17 +90,15 @@ def train_toxicity_model(
     def restored(rows: pa.RecordBatch) -> dict:
         return {"label": rows["label"], "text": restorer.value.restore_all(rows["text"])}
 
-    drawn = labelled_sample(docs, labels, max_rows)
+    drawn = labelled_sample(docs, labels, max_rows).select("label", "text").distinct()
     sample = materialize(map_slices(drawn, restored, "label int, text string"))
     restorer.destroy()
     rows, toxic_rows = sample.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
     terms, toxic, clean, log_odds = _candidates(sample, (toxic_rows + 1) / (rows + 2), max_markers)
-    used, explained = _best_evidence(sample.where("label = 1"), Lexicon(terms, log_odds))
-
-    unmarked = (toxic_rows - explained) / (rows - explained + 1)
+    used = _best_evidence(sample.where("label = 1"), Lexicon(terms, log_odds))
     precision = (toxic + _MARKER_PRECISION) / (toxic + clean + 1)
-    scores = unmarked + (precision - unmarked) / (1 + np.exp(-log_odds))
-    return ToxicityModel(character_model, Lexicon(terms[used], scores[used]), unmarked)
+    markers = Lexicon(terms[used], _log_odds(precision * _probability(log_odds))[used])
+    return ToxicityModel(character_model, markers, *_calibration(sample, markers))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = False) -> DataFrame:
@@ -139,23 +155,51 @@ def _term_counts(rows: pa.RecordBatch) -> dict:
     return {"term": distinct.view(np.int64), "toxic": toxic, "clean": clean}
 
 
-def _best_evidence(toxic: DataFrame, evidence: Lexicon) -> tuple[np.ndarray, int]:
-    """The entries that are the heaviest in some document, and how many documents have any."""
+def _best_evidence(toxic: DataFrame, evidence: Lexicon) -> np.ndarray:
+    """The entries that are the heaviest in some document."""
 
     def heaviest(rows: pa.RecordBatch) -> dict:
-        return {"entry": evidence.heaviest(split_words(rows["text"]))[1]}
+        return {"entry": evidence.search(split_words(rows["text"])).entry}
+
+    entries = map_slices(toxic, heaviest, "entry long").distinct().toArrow()
+    return np.sort(entries["entry"].to_numpy())
+
+
+def _calibration(sample: DataFrame, markers: Lexicon) -> tuple[np.ndarray, float]:
+    """The corrections that make the scores fit the labels on average, and the unmarked score."""
+
+    def marks(rows: pa.RecordBatch) -> dict:
+        hits = markers.search(split_words(rows["text"]))
+        others, score = np.full(len(rows), -1), np.zeros(len(rows))
+        others[hits.text], score[hits.text] = hits.others, _probability(markers.weights[hits.entry])
+        return {"others": others, "score": score, "label": rows["label"]}
+
+    marked = map_slices(sample, marks, "others long, score double, label int")
+    observed = (F.sum("label") + F.avg("score")) / (F.count("*") + 1)
+    corrections, unmarked = np.zeros(_MOST_OTHERS + 1), 0.0
+    for others, expected, share in marked.groupBy("others").agg(F.avg("score"), observed).collect():
+        if others < 0:
+            unmarked = share
+        else:
+            corrections[others] = round(_log_odds(share) - _log_odds(expected), 4)
+    return corrections, unmarked
+
+
+def _log_odds(probability: np.ndarray | float) -> np.ndarray | float:
+    return np.log(probability / (1 - probability))
+
 
-    uses = map_slices(toxic, heaviest, "entry long").groupBy("entry").count().toArrow()
-    return np.sort(uses["entry"].to_numpy()), int(uses["count"].to_numpy().sum())
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))
 
 
 def _scores(shared: Broadcast, with_text: bool, rows: pa.RecordBatch) -> dict:
     restorer, model = shared.value
     restored = restorer.restore_all(rows["text"])
     words = split_words(restored)
-    text, entry, word = model.markers.heaviest(words)
+    text, entry, word, others = model.markers.search(words)
     scores, spelled = np.full(len(rows), model.unmarked_score), np.full(len(rows), None)
-    scores[text] = model.markers.weights[entry]
+    scores[text] = _probability(model.markers.weights[entry] + model.corrections[others])
     spelled[text] = [
         str(words.characters[start:end], "utf-32-le")
         for start, end in zip(words.starts[word], words.ends[word])
