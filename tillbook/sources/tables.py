@@ -5,7 +5,6 @@ same folder. So the folder that jobs write to can be the one that reports read.
 """
 
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -58,13 +57,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def checked(rows: DataFrame, name: str) -> DataFrame:
-    """A plain scan of Parquet files, after making sure that they all fit its declared schema.
+def read_checked(
+    spark: SparkSession, data_dir: str, name: str, after_version: int | None = None
+) -> DataFrame:
+    """Like ``read_table``, but fails at once unless all files fit the declared schema.
 
-    Otherwise a missing column would be read as nulls, and a wrong type would fail only later.
+    Otherwise a missing column would be read as nulls, and a wrong type would fail only later. Of a
+    stored table that has only been appended to since ``after_version``, older files are left out.
     """
-    if files := rows.inputFiles():
-        found = rows.sparkSession.read.parquet(*map(unquote, files), mergeSchema=True).schema
+    stored = stored_table(spark, data_dir, name)
+    paths, rows = stored.folders_since(after_version), stored.appended_since(after_version)
+    if paths is None:
+        paths = [stored.path if stored.exists else f"{data_dir}/{name}.parquet"]
+        rows = read_table(spark, data_dir, name)
+    if paths:
+        found = spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).schema
         if misfits := list(_misfits(name, rows.schema, found)):
             raise ValueError("; ".join(misfits))
     return rows

@@ -2,8 +2,6 @@
 
 import hashlib
 
-from pyspark.sql import DataFrame
-
 from tillbook.storage.folder import Folder
 from tillbook.storage.table import StoredTable
 
@@ -15,17 +13,17 @@ class Bookmark:
     """
 
     def __init__(self, source: StoredTable, target: StoredTable):
-        self._source, self._version = source, source.version
+        self._source, self._newest = source, source.version
         name = hashlib.sha256(source.path.encode()).hexdigest()[:16]
         self._marks = Folder(source.spark, f"{target.path}/_bookmarks/{name}")
 
-    def unread(self) -> DataFrame:
-        """The rows appended since the mark, or all rows if there is none or some were replaced."""
+    @property
+    def version(self) -> int | None:
+        """None if nothing was taken in yet."""
         mark = self._marks.last_name("[0-9]*")
-        appended = self._source.appended_since(mark and int(mark))
-        return self._source.read() if appended is None else appended
+        return mark and int(mark)
 
     def advance(self) -> None:
         """Mark all that the source held when this object was made."""
-        if (name := f"{self._version:08d}") not in self._marks:
+        if (name := f"{self._newest:08d}") not in self._marks:
             self._marks.write_text(name, self._source.path)

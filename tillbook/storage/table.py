@@ -29,6 +29,7 @@ from tillbook.storage.formats import PARQUET, UNORDERED, FileFormat, Layout
 _MANIFEST = "_manifest.json"
 # Names the files that a merge replaced, from its commit until they have all been moved out.
 _REPLACED = "_replaced.json"
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -101,11 +102,16 @@ class StoredTable:
 
     def appended_since(self, version: int | None) -> DataFrame | None:
         """The rows appended after ``version``; None if it is None or rows were replaced since."""
+        folders = self.folders_since(version)
+        return None if folders is None else self._scan(self._manifest(), folders)
+
+    def folders_since(self, version: int | None) -> list[str] | None:
+        """Where the rows of ``appended_since`` lie."""
         current = self._manifest()
         if version is None or not current.last_rewrite <= version <= current.version:
             return None
         later = range(version + 1, current.version + 1)
-        return self._scan(current, [self._folder / _version_folder(number) for number in later])
+        return [self._folder / _version_folder(number) for number in later]
 
     def lacking(self, rows: DataFrame, *key: str, stored_as: Sequence[str] = ()) -> DataFrame:
         """Those of ``rows`` whose key the table doesn't hold yet.
@@ -242,7 +248,7 @@ class StoredTable:
             last_rewrite=current.version + 1 if rewrites else current.last_rewrite,
         )
         rows = rows.select(*schema.names).to(schema)
-        options = {"format": self._format.name, **self._format.write_options}
+        options = {"format": self._format.name, **self._format.write_options, **_NO_SUCCESS_FILE}
         with self._aside.staging() as staging:
             # A partition's folder appears only if it gets rows, which saves counting them.
             self._layout.writer(rows, _rows=F.lit("any")).save(self._aside / staging, **options)
