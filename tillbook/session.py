@@ -28,7 +28,9 @@ _SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They also run in any session the caller already has."""
     builder = SparkSession.builder.appName("tillbook")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    accept_repeated_json_keys(spark)
+    return spark
 
 
 def accept_repeated_json_keys(spark: SparkSession) -> None:
