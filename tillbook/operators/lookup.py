@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType, StringType
@@ -11,6 +12,7 @@ from tillbook.session import materialize
 _KEY_BUCKETS = 1 << 16
 # Pieces fall into partitions by hash, so it takes many small ones to even out the load.
 _PIECES_PER_PARTITION = 16
+_LEAST_FACTS_PER_PIECE = 100
 _FIXED_BYTES_PER_FIELD = 16
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
@@ -69,29 +71,32 @@ class Lookup:
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).alias("_bucket")
-    crowded = F.broadcast(_crowded_buckets(facts.select(bucket)))
-    pieces = F.coalesce("_pieces", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        with_pieces = side.select("*", bucket).join(crowded, "_bucket", "left")
-        return with_pieces.select(*side.columns, salt.alias("_salt"))
-
+    pieces = _pieces(facts, keys)
     # The partition number spreads identical rows too. It is the same when a task is retried,
     # which a random or positional salt would not be.
     one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), pieces)
-    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    repeated = salted(table, every_piece).hint("merge")
-    return salted(facts, one_piece).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))).hint("merge")
+    return facts.withColumn("_salt", one_piece).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _crowded_buckets(buckets: DataFrame) -> DataFrame:
-    """How many pieces each crowded bucket of keys needs. Has fewer rows than there are buckets."""
-    partitions = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _pieces(facts: DataFrame, keys: list[str]) -> Column:
+    """Into how many pieces a row's key is split, from the loads of a fixed number of buckets.
+
+    Every piece gets a copy of the key's table rows, so none is made for just a few facts.
+    """
+    bucket = f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {_KEY_BUCKETS})"
+    loads = facts.groupBy(F.expr(bucket)).count().toArrow()
+    numbers, counts = (column.to_numpy() for column in loads.columns)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     all_pieces = min(partitions * _PIECES_PER_PARTITION, _KEY_BUCKETS // 2)
-    load = buckets.groupBy("_bucket").count()
-    pieces = F.ceil(F.col("count") / load.agg(F.sum("count")).scalar() * all_pieces)
-    return materialize(load.select("_bucket", pieces.alias("_pieces")).where("_pieces > 1"))
+    facts_per_piece = max(counts.sum() / all_pieces, _LEAST_FACTS_PER_PIECE)
+    # Powers of two keep the cases few.
+    needed = (2 ** np.ceil(np.log2(counts / facts_per_piece))).astype(int)
+    cases = " ".join(
+        f"WHEN {bucket} IN ({', '.join(map(str, numbers[needed == pieces]))}) THEN {pieces}"
+        for pieces in sorted(set(needed[needed > 1]))
+    )
+    return F.expr(f"CASE {cases} ELSE 1 END" if cases else "1")
 
 
 def _row_bytes(rows: DataFrame) -> Column:
