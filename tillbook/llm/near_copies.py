@@ -59,7 +59,8 @@ def mark_near_copies(
     """
     classes = _text_classes(_distinct_texts(docs), similarity, shard_bytes)
     rows = docs.select(F.col("doc_id").cast("long"), text_digest().alias("node"))
-    members = materialize(_with_class(materialize(rows), classes).select("doc_id", "class"))
+    linked = Lookup(classes, "node").attach(materialize(rows))
+    members = materialize(linked.select("doc_id", _class()))
     summaries = members.groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
     )
@@ -104,17 +105,16 @@ def _text_classes(distinct: DataFrame, similarity: Similarity, shard_bytes: int)
     links = to_pivots.where(F.col("similarity") >= threshold).select("a", "b")
     classes = materialize(connected_components(links))
 
-    placed = _with_class(members, classes).join(
-        to_pivots.toDF("pivot", "node", "to_pivot"), ["pivot", "node"]
-    )
-    rest = _compare(_unsettled_pairs(settle(placed.drop("pivot")), threshold), sets)
+    # A text is in a fixed number of buckets, so neither of these joins has a hot key.
+    verdicts = to_pivots.toDF("pivot", "node", "to_pivot").join(classes, "node", "left")
+    placed = members.join(verdicts, ["pivot", "node"]).withColumn("class", _class())
+    rest = _compare(_unsettled_pairs(settle(placed.drop("pivot", "component")), threshold), sets)
     more_links = rest.where(F.col("similarity") >= threshold).select("a", "b")
     return classes if more_links.isEmpty() else connected_components(links.union(more_links))
 
 
-def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    known = Lookup(classes, "node").attach(rows)
-    return known.withColumn("class", F.coalesce("component", "node")).drop("component")
+def _class() -> Column:
+    return F.coalesce("component", "node").alias("class")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, shard_bytes: int) -> DataFrame:
