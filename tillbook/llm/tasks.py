@@ -38,11 +38,18 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def row_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive rows of about ``limit`` bytes or list elements. No row is ever divided."""
+    """Consecutive rows of about ``limit`` bytes or list elements. No row is ever divided.
+
+    Memory that the work on them has freed is handed back, as the allocators would otherwise keep
+    some hundred megabytes in every worker, through all later jobs.
+    """
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
     # Rows cost memory of their own, so that empty ones must fill a slice too.
-    return even_slices(sizes.fill_null(0).to_numpy().astype(np.int64) + 64, limit)
+    for rows in even_slices(sizes.fill_null(0).to_numpy().astype(np.int64) + 64, limit):
+        yield rows
+        pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_slices(
