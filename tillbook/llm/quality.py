@@ -147,11 +147,9 @@ def train_quality_model(
     # The window and the broadcast hold at most max_rows rows.
     so_far = sizes.select("draw", F.sum("size").over(Window.orderBy("draw")).alias("so_far"))
     fitting = sample.join(F.broadcast(so_far.where(F.col("so_far") <= max_bytes)), "draw", "semi")
-    table = map_slices(fitting, _training_rows, "draw long, label int, features binary").toArrow()
-    table = table.sort_by([("draw", "ascending"), ("features", "ascending")])
-    content, bounds = bytes_of(table["features"].combine_chunks())
-    bags = Bags(content.view(np.float16).reshape(-1, _FEATURES), bounds // (2 * _FEATURES))
-    return fit(bags, table["label"].to_numpy(), steps, np.random.default_rng(seed))
+    model = fit(*_fetch_bags(fitting), steps, np.random.default_rng(seed))
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -227,6 +225,15 @@ def _repeat_bins(words: Words) -> np.ndarray:
     return np.minimum(np.frexp(distance)[1], _REPEAT_BINS - 1)
 
 
+def _fetch_bags(sample: DataFrame) -> tuple[Bags, np.ndarray]:
+    """The sample's bags and labels, in an order that doesn't depend on its partitions."""
+    table = map_slices(sample, _training_rows, "draw long, label int, features binary").toArrow()
+    table = table.sort_by([("draw", "ascending"), ("features", "ascending")])
+    content, bounds = bytes_of(table["features"].combine_chunks())
+    features = content.view(np.float16).reshape(-1, _FEATURES)
+    return Bags(features, bounds // (2 * _FEATURES)), table["label"].to_numpy()
+
+
 def _training_rows(rows: pa.RecordBatch) -> dict:
     bags, _ = passage_bags(split_words(rows["text"]))
     features = binary_rows(bags.features.view(np.uint8).ravel(), bags.bounds * 2 * _FEATURES)
