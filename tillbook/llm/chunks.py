@@ -24,7 +24,9 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_at(content, bounds, blanks[~within_a_run])
 
 
-def cut_at(content: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def cut_at(
+    content: np.ndarray, bounds: np.ndarray, cuts: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
     """The non-empty strings between cuts and text bounds, and each text's range among them."""
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[cuts] = is_cut[bounds] = True
@@ -39,7 +41,7 @@ class ChunkCache:
         self,
         compute: Callable[[list[str]], Iterable],
         value_type: pa.DataType,
-        max_bytes: int = 16 << 20,
+        max_bytes: int = 24 << 20,
     ):
         self._compute = compute
         self._max_bytes = max_bytes

@@ -44,9 +44,8 @@ def encode(ids: np.ndarray) -> bytes:
 
 def best_widths(ids: np.ndarray) -> list[int]:
     """The chunk width of each level, by dynamic programming over the ids' bit lengths."""
-    lengths = np.bincount(np.frexp(ids | 1)[1], minlength=2)
-    longest = len(lengths) - 1
-    longer_than = len(ids) - np.cumsum(lengths)
+    longest = int(ids.max(initial=1)).bit_length()
+    longer_than = [len(ids), *(np.count_nonzero(ids >= 1 << bits) for bits in range(1, longest))]
     best = {}
     for low in reversed(range(longest)):
         options = [(longer_than[low] * (longest - low), [longest - low])]

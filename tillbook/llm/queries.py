@@ -5,15 +5,11 @@ for in the folder that ``TOKENIZER_DIR`` names, unless another is given.
 """
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import bpe
-from tillbook.llm.arrays import elements_of
 from tillbook.llm.corpus import text_digest, whole_text
 from tillbook.llm.decontamination import flag_contaminated
 from tillbook.llm.exact_copies import mark_exact_copies
@@ -22,7 +18,6 @@ from tillbook.llm.quality import score_quality, train_quality_model
 from tillbook.llm.repeated_lines import remove_repeated_units
 from tillbook.llm.repeated_spans import remove_repeated_spans
 from tillbook.llm.sharding import assign_shards
-from tillbook.llm.tasks import map_slices
 from tillbook.llm.token_files import TokenEncoder, TokenFiles
 from tillbook.llm.toxicity import score_toxicity, train_toxicity_model
 from tillbook.session import scratch_folder
@@ -69,7 +64,7 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
-    """Each document's shard and slot, with shards of nearly equal bytes and equal texts together."""
+    """Each document's shard and slot. Shards have nearly equal bytes; equal texts share one."""
     size = F.octet_length(whole_text()) + _ID_BYTES
     checksum = F.crc32(whole_text()).alias("text_crc32")
     docs = read_table(spark, data_dir, "documents")
@@ -107,8 +102,9 @@ def token_file_checksums(
     encoder = TokenEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), by_word=True)
     files = TokenFiles(spark, target or scratch_folder(spark))
     files.write(read_table(spark, data_dir, "documents"), encoder, end_id)
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return map_slices(files.read(), _id_checksums, schema, sized_by="ids")
+    return files.read(packed=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +119,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_exact_copies(read_table(spark, data_dir, "documents"))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Digests of each document's BPE ids, and of the text that they decode to."""
     vocabulary = bpe.ByteBpe(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     encoded = bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary)
@@ -152,14 +150,3 @@ def _with_verdict(scores: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     details = scores.drop("doc_id", "score").columns
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *details)
-
-
-def _id_checksums(rows: pa.RecordBatch) -> dict:
-    ids, bounds = elements_of(rows["ids"])
-    words = ids.astype("<u4")
-    return {
-        "doc_id": rows["doc_id"],
-        "start": rows["start"],
-        "n_tokens": bounds[1:] - bounds[:-1],
-        "ids_crc32": pa.array([zlib.crc32(words[a:b]) for a, b in pairwise(bounds)], pa.int64()),
-    }

@@ -6,9 +6,10 @@ that is lost or runs twice does no harm.
 """
 
 import functools
+import os
 import uuid
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillbook.llm import dac
-from tillbook.llm.arrays import bounds_of, elements_of, even_slices, list_rows, run_bounds
+from tillbook.llm.arrays import (
+    binary_rows,
+    bounds_of,
+    elements_of,
+    even_slices,
+    list_rows,
+    run_bounds,
+)
 from tillbook.llm.chunks import ChunkCache, split_chunks
 from tillbook.llm.corpus import id_rank, ids_and_texts, settle
 from tillbook.llm.tasks import row_slices, ship_package
@@ -29,7 +37,8 @@ from tillbook.storage.folder import Folder
 
 _PLACES = "doc_id long, n_tokens long, file string, offset long, start long"
 _IDS = pa.list_(pa.int32())
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 3 << 20
+_SEPARATOR, _CHUNKS_PER_CALL = " ~", 200
 _TOKENS_PER_READ = 1 << 18
 _TOKENS_PER_PAGE = 1 << 22
 
@@ -56,18 +65,37 @@ class TokenEncoder:
 
     @functools.cached_property
     def _cache(self) -> ChunkCache:
-        return ChunkCache(self._encode, _IDS)
+        return ChunkCache(self._encode_chunks, _IDS)
 
     @functools.cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode(self, texts: list[str]) -> pa.Array:
-        encode = self._tokenizer.encode
-        return pa.array([encode(text, add_special_tokens=False).ids for text in texts], _IDS)
+    def _encode(self, texts: Iterable[str]) -> pa.Array:
+        encode = self._tokenizer.encode_batch_fast
+        return pa.array((encode([text], add_special_tokens=False)[0].ids for text in texts), _IDS)
+
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
+        """A call costs as much as a word, so the chunks that begin with a space go in together."""
+        spaced = np.array([chunk[0] == " " for chunk in chunks], bool)
+        joinable, parts = list(compress(chunks, spaced)), [self._encode(compress(chunks, ~spaced))]
+        for first in range(0, len(joinable), _CHUNKS_PER_CALL):
+            parts.append(self._encode_joined(joinable[first : first + _CHUNKS_PER_CALL]))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(spaced, kind="stable")))
+
+    def _encode_joined(self, chunks: list[str]) -> pa.Array:
+        """Split the ids at a separating word. If its id occurs anywhere else, go one by one."""
+        separator, joined = self._encode([_SEPARATOR, _SEPARATOR.join([*chunks, ""])])
+        ids = joined.values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, separator.as_py()))
+        if len(separator) != 1 or len(ends) != len(chunks):
+            return self._encode(chunks)
+        return list_rows(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 class TokenFiles:
@@ -103,15 +131,18 @@ class TokenFiles:
         documents.drop("part", "before").write.parquet(self._folder / "documents")
 
     def documents(self) -> DataFrame:
-        """Per document its ``n_tokens``, its ``file``, its ``offset`` there and overall ``start``."""
+        """Per document: ``n_tokens``, its ``file``, its ``offset`` there and overall ``start``."""
         return self._spark.read.schema(_PLACES).parquet(self._folder / "documents")
 
-    def read(self) -> DataFrame:
-        """Per document: ``doc_id``, ``start`` and its ``ids`` with the end id."""
+    def read(self, packed: bool = False) -> DataFrame:
+        """Per document: ``doc_id``, ``start`` and its ``ids`` with the end id.
+
+        ``packed`` gives the ids as the bytes of little-endian 32-bit numbers rather than as a list.
+        """
         tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         by_file = self.documents().repartition(tasks, "file").sortWithinPartitions("start")
-        read = functools.partial(_read_documents, self._tokens)
-        return by_file.mapInArrow(read, "doc_id long, start long, ids array<int>")
+        schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
+        return by_file.mapInArrow(functools.partial(_read_documents, self._tokens, packed), schema)
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``id`` at each ``position`` of the corpus. Positions outside it give no row."""
@@ -202,13 +233,16 @@ def _by_file(
             yield open_codes(f"{folder}/{names[first]}"), batch[first:stop]
 
 
-def _read_documents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_documents(
+    folder: str, packed: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for codes, places in _by_file(folder, batches):
         for rows in even_slices(places["n_tokens"].to_numpy(), _TOKENS_PER_READ):
             some = places[rows]
             first, bounds = some["offset"][0].as_py(), bounds_of(some["n_tokens"].to_numpy())
-            ids = codes.read(first, first + bounds[-1]).view(np.int32)
-            yield some.select(["doc_id", "start"]).append_column("ids", list_rows(ids, bounds))
+            ids = codes.read(first, first + bounds[-1]).astype("<i4")
+            read = binary_rows(ids.view(np.uint8), 4 * bounds) if packed else list_rows(ids, bounds)
+            yield some.select(["doc_id", "start"]).append_column("ids", read)
 
 
 def _fetch_tokens(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
