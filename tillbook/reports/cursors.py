@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.copies import current_bills
+from tillbook.operators.ordering import analyze, in_order, running_count
+
+_MOST_KEYS_IN_ONE_TASK = 100_000
 
 
 def load_cursors(
@@ -41,13 +44,7 @@ def ordered_pages(
 
     def page(resource: str, documents: DataFrame, *order: Column | str) -> DataFrame:
         keys = documents.select(F.struct(*order, "id").alias("key"))
-        on_page = keys.orderBy("key").offset(start).limit(page_size)
-        ids = on_page.agg(F.sort_array(F.collect_list("key"))["id"].alias("ids"))
-        return ids.select(F.posexplode("ids").alias("place", "id")).select(
-            F.lit(resource).alias("resource"),
-            (F.col("place").cast("long") + start).alias("position"),
-            "id",
-        )
+        return _page_of(keys, start, page_size).select(F.lit(resource).alias("resource"), "*")
 
     dated_bills = current_bills(bills).withColumnRenamed("bill_id", "id")
     return (
@@ -55,3 +52,19 @@ def ordered_pages(
         .union(page("bills", dated_bills, F.isnull("fecha"), "fecha"))
         .union(page("items", items))
     )
+
+
+def _page_of(keys: DataFrame, start: int, page_size: int) -> DataFrame:
+    """The ``position`` and ``id`` of the keys on one page.
+
+    An offset brings all earlier keys into one task, so a deep page is numbered in slices instead.
+    """
+    stop, place = start + page_size, F.col("place").cast("long")
+    if stop > _MOST_KEYS_IN_ONE_TASK:
+        numbered = analyze(in_order(keys, "key"), place=running_count())
+        on_page = numbered.where(place.between(start + 1, stop))
+        return on_page.select((place - 1).alias("position"), "key.id")
+    on_page = keys.orderBy("key").offset(start).limit(page_size)
+    ids = on_page.agg(F.sort_array(F.collect_list("key"))["id"].alias("ids"))
+    numbered = ids.select(F.posexplode("ids").alias("place", "id"))
+    return numbered.select((place + start).alias("position"), "id")
