@@ -1,4 +1,4 @@
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,17 @@ def test_encoding_equals_the_library(word_tokenizer_file, byte_tokenizer_file, b
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [e.ids for e in expected]
 
 
+def test_variants_of_a_word_keep_their_own_ids(word_tokenizer_file, byte_tokenizer_file):
+    parts = ["", " ", "\n", "J", "\u030c", "Ab", "'S", ".", "?!", "Σ", "~"]
+    parts += ["<|endoftext|>", "<|Endoftext|>"]
+    texts = ["".join(some) for some in product(parts, repeat=4)]
+    for file in (word_tokenizer_file, byte_tokenizer_file):
+        ids, bounds = TokenEncoder(file, by_word=True)(pa.array(texts))
+
+        expected = Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [e.ids for e in expected]
+
+
 def test_files_hold_the_corpus_in_id_order(spark, as_if_large, target, word_tokenizer_file):
     texts = [*AWKWARD_TEXTS, prose("long", 60_000), *(prose(n, 30) for n in range(60))]
     table = [(500 - 7 * n, text) for n, text in enumerate(texts)]

@@ -19,9 +19,14 @@ _LAST_WHITE_SPACE = 0x3000
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of some non-null texts, and each text's range among them."""
     content, bounds = bytes_of(texts)
+    return cut_at(content, bounds, chunk_starts(content))
+
+
+def chunk_starts(content: np.ndarray) -> np.ndarray:
+    """Where in some UTF-8 bytes a chunk begins, other than at the first."""
     blanks = np.flatnonzero((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) + 1
     within_a_run = _white_space_endings()[content[blanks - 2], content[blanks - 1]]
-    return cut_at(content, bounds, blanks[~within_a_run])
+    return blanks[~within_a_run]
 
 
 def cut_at(

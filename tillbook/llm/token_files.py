@@ -7,6 +7,7 @@ that is lost or runs twice does no harm.
 
 import functools
 import os
+import string
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import compress, pairwise
@@ -24,12 +25,13 @@ from tillbook.llm import dac
 from tillbook.llm.arrays import (
     binary_rows,
     bounds_of,
+    bytes_of,
     elements_of,
     even_slices,
     list_rows,
     run_bounds,
 )
-from tillbook.llm.chunks import ChunkCache, split_chunks
+from tillbook.llm.chunks import ChunkCache, chunk_starts, cut_at
 from tillbook.llm.corpus import id_rank, ids_and_texts, settle
 from tillbook.llm.tasks import row_slices, ship_package
 from tillbook.operators.lookup import Lookup
@@ -41,14 +43,17 @@ _SLICE_BYTES = 3 << 20
 _SEPARATOR, _CHUNKS_PER_CALL = " ~", 200
 _TOKENS_PER_READ = 1 << 18
 _TOKENS_PER_PAGE = 1 << 22
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 class TokenEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library, adding no special tokens.
 
     ``by_word`` encodes each distinct word once, which is many times faster. It gives the same ids
-    if the tokenizer always splits before white space and treats a text's start like any other
-    place, as byte-level and word-end BPE do.
+    if the tokenizer always splits before white space and between a letter and one of ``.,;:!?``,
+    normalizes ASCII letters one by one, and treats a text's start like any other place, as
+    byte-level and word-end BPE do.
     """
 
     def __init__(self, tokenizer_file: str, by_word: bool = False):
@@ -59,10 +64,35 @@ class TokenEncoder:
         """The ids of some non-null texts, and each text's range among them."""
         if not self._by_word:
             return elements_of(self._encode(texts.to_pylist()))
-        chunks, chunk_bounds = split_chunks(texts)
+        chunks, chunk_bounds = self._plain_chunks(texts)
         ids, id_bounds = elements_of(self._cache(chunks))
         return ids, id_bounds[chunk_bounds]
 
+    def _plain_chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Chunks in which a word looks the same at the start, middle and end of a sentence."""
+        content, bounds = bytes_of(texts)
+        starts, plain = chunk_starts(content), content.copy()
+        marks = starts[_IS_MARK[content[starts - 1]]] - 1
+        marks = marks[_IS_LETTER[content[marks - 1]]]
+        heads = np.append(starts, starts[starts + 2 < len(content)] + 1)
+        heads = heads[self._normal_forms[content[heads]] != content[heads]]
+        # An accent that follows may combine with a small letter but not with its capital.
+        heads = heads[content.take(heads + 1, mode="clip") < 0x80]
+        plain[heads] = self._normal_forms[content[heads]]
+        return cut_at(plain, bounds, np.append(starts, marks))
+
+    @functools.cached_property
+    def _normal_forms(self) -> np.ndarray:
+        """By byte, what capitals and line breaks are normalized to, if no added token cares."""
+        forms, normalizer = np.arange(256, dtype=np.uint8), self._tokenizer.normalizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        initials = {token.content[:1] for token in added}
+        for written, normal in zip(string.ascii_uppercase + "\n", string.ascii_lowercase + " "):
+            is_folded = normalizer is not None and normalizer.normalize_str(written) == normal
+            if is_folded and initials.isdisjoint((written, normal)):
+                forms[ord(written)] = ord(normal)
+        return forms
+
     @functools.cached_property
     def _cache(self) -> ChunkCache:
         return ChunkCache(self._encode_chunks, _IDS)
@@ -92,8 +122,8 @@ class TokenEncoder:
         """Split the ids at a separating word. If its id occurs anywhere else, go one by one."""
         separator, joined = self._encode([_SEPARATOR, _SEPARATOR.join([*chunks, ""])])
         ids = joined.values.to_numpy()
-        ends = np.flatnonzero(np.isin(ids, separator.as_py()))
-        if len(separator) != 1 or len(ends) != len(chunks):
+        ends = np.flatnonzero(ids == separator[0].as_py()) if len(separator) == 1 else []
+        if len(ends) != len(chunks):
             return self._encode(chunks)
         return list_rows(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
