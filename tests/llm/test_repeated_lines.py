@@ -4,9 +4,12 @@ import pytest
 
 from tests.comparison import rows
 from tests.llm.corpora import AWKWARD_TEXTS, documents, plain_words, prose
+from tillbook.llm import queries
 from tillbook.llm.repeated_lines import remove_repeated_units
 
+# All texts here are made up for the tests.
 NOTICE = "This notice stands at the foot of évery page."
+MENU = [f"Dish {n} comes with rice." for n in range(12)]
 
 
 def cleaned(spark, table, *options):
@@ -45,6 +48,48 @@ def test_sentences_find_a_passage_inside_a_line(spark):
     ]
 
 
+def test_the_query_removes_sixty_words_in_short_lines(spark, tmp_path):
+    menu = "\n".join(MENU)
+    table = [(1, menu), (2, f"Lunch\n{menu}\nEnjoy"), (3, f"Dinner\n{MENU[0]}\nBye")]
+    documents(spark, table).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = rows(queries.repeated_lines(spark, str(tmp_path)), "doc_id", "text", "n_spans")
+
+    assert found == [(1, menu, 0), (2, "Lunch\nEnjoy", 1), (3, "Dinner\nBye", 1)]
+
+
+@pytest.mark.parametrize("unit, end", [("line", "\n"), ("paragraph", "\n\n")])
+def test_lines_and_paragraphs_go_however_short(spark, unit, end):
+    table = [(1, f"Home{end}a{end}Home"), (2, f"b{end}HOME!{end}c")]
+
+    assert cleaned(spark, table, (unit,)) == [(1, f"Home{end}a{end}"), (2, f"b{end}c")]
+
+
+def test_short_sentences_go_from_a_run_of_forty_characters(spark):
+    run = "One is here. Two is here. Six is there."
+    table = [(1, f"A. {run} B."), (2, f"C. {run} D."), (3, f"E. {run}")]
+
+    assert len(run) == 39
+    assert cleaned(spark, table, ("line", "sentence")) == [table[0], (2, "C. D."), table[2]]
+
+
+@pytest.mark.parametrize("gap", ["\n", "\n\n--\n"])
+def test_a_run_of_sentences_reaches_across_line_breaks(spark, gap):
+    passage = gap.join(MENU[:2])
+    table = [(1, passage), (2, f"Own words. {passage} More of them.")]
+
+    assert cleaned(spark, table, ("line", "sentence")) == [
+        table[0],
+        (2, f"Own words. {gap}More of them."),
+    ]
+
+
+def test_a_short_line_goes_only_after_the_same_line(spark, as_if_large):
+    table = [(1, "Well. Yes. So it goes."), (2, "Well.\nMine."), (3, "Well.\nYes. Ours.")]
+
+    assert cleaned(spark, table, ("line", "sentence")) == [*table[:2], (3, "Yes. Ours.")]
+
+
 def test_paragraphs_go_whole_or_not_at_all(spark):
     table = [(1, "a\nb\n\nc"), (2, "x\r\n\r\nA B\r\n\r\na\nc")]
 

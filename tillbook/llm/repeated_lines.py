@@ -27,7 +27,10 @@ Unit = Literal["paragraph", "line", "sentence"]
 _DIGEST = ["digest_high", "digest_low"]
 _DIGEST_BASES = GOLDEN_GAMMA, GOLDEN_GAMMA + np.uint64(0x5851F42D4C957F2E)
 _ROW = ["rank", "text_hash"]
-_UNITS = "rank long, text_hash long, start int, end int, digest_high long, digest_low long"
+_UNITS = (
+    "rank long, text_hash long, start int, end int, whole boolean,"
+    " digest_high long, digest_low long"
+)
 _RESULT = (
     "doc_id long, text string, n_chars long, n_removed long, n_spans long,"
     " spans array<struct<start: int, end: int>>"
@@ -44,8 +47,12 @@ def remove_repeated_units(
 
     Paragraphs end at an empty line, and take it along as a line takes its line break. Sentences
     divide a line after ``.``, ``!`` or ``?`` and a space, which finds text that was pasted into
-    the middle of a line. Several kinds of unit may be hashed at once. Short units repeat by chance,
-    so a run of repeated units goes only if one of them has at least ``min_chars`` characters.
+    the middle of a line. Several kinds of unit may be hashed at once.
+
+    Every later copy of a whole line or paragraph goes, however short. Short sentences repeat by
+    chance, so a sentence, or a line that came before only as a sentence, goes only as part of a run
+    of repeats with at least ``min_chars`` characters in all. Runs reach across line breaks and
+    other units without a word.
 
     Units without a word always stay, and a null text comes back empty. Repeats within a document
     count too. Rows without an id rank last, rows with the same id rank by a hash of their text, and
@@ -56,16 +63,19 @@ def remove_repeated_units(
     rows = ids_and_texts(docs).withColumns({"rank": id_rank(), "text_hash": F.xxhash64("text")})
     occurrences = map_slices(rows, functools.partial(_occurrences, tuple(units)), _UNITS)
     place = F.struct(*_ROW, "start")
+    first_whole = F.min(F.when(F.col("whole"), place)).alias("first_whole")
     repeated = settle(
         occurrences.groupBy(_DIGEST)
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
+        .agg(F.min(place).alias("first"), first_whole, F.count("*").alias("occurrences"))
         .where("occurrences > 1")
         .drop("occurrences")
     )
     digest = F.col(_DIGEST[0])
     suspects, _ = filter_of_keys(repeated, digest).split(occurrences, digest)
     later = Lookup(repeated, *_DIGEST).match(materialize(suspects)).where(place > F.col("first"))
-    removals = later.groupBy(_ROW).agg(F.collect_set(F.struct("start", "end")).alias("units"))
+    certain = F.col("whole") & (place > F.col("first_whole"))
+    repeat = F.struct("start", "end", certain.alias("certain"))
+    removals = later.groupBy(_ROW).agg(F.collect_set(repeat).alias("units"))
     marked = rows.join(settle(removals), _ROW, "left")
     return map_slices(marked, functools.partial(_cut, min_chars), _RESULT)
 
@@ -104,23 +114,28 @@ def _spans(words: Words, unit: Unit) -> np.ndarray:
 
 def _occurrences(units: tuple[Unit, ...], rows: pa.RecordBatch) -> dict:
     words = split_words(rows["text"])
-    spans = np.hstack([_spans(words, unit) for unit in _BOUNDARIES if unit in units])
+    kinds = {unit: _spans(words, unit) for unit in _BOUNDARIES if unit in units}
+    spans = np.hstack(list(kinds.values()))
+    whole = np.hstack([np.full(some.shape[1], unit != "sentence") for unit, some in kinds.items()])
     # Where a line is a single sentence, it is one occurrence, and the larger unit stands for it.
-    spans = spans[:, np.lexsort(spans[2:])]
-    start, end, first_word, stop_word = spans[:, changes(*spans[2:])]
+    order = np.lexsort(spans[2:])
+    distinct = order[changes(*spans[2:, order])]
+    start, end, first_word, stop_word = spans[:, distinct]
     row = np.searchsorted(words.character_bounds, start, "right") - 1
     digests = (range_hashes(words.hashes, first_word, stop_word, base) for base in _DIGEST_BASES)
     return {
         **{name: rows[name].take(row) for name in _ROW},
         "start": (start - words.character_bounds[row]).astype(np.int32),
         "end": (end - words.character_bounds[row]).astype(np.int32),
+        "whole": whole[distinct],
         **{name: digest.view(np.int64) for name, digest in zip(_DIGEST, digests)},
     }
 
 
 def _cut(min_chars: int, rows: pa.RecordBatch) -> dict:
     texts = rows["text"].to_pylist()
-    spans = [_runs(units or [], min_chars) for units in rows["units"].to_pylist()]
+    repeats = rows["units"].to_pylist()
+    spans = [_removed(text, units or [], min_chars) for text, units in zip(texts, repeats)]
     kept = list(map(_without, texts, spans))
     n_chars = np.array(list(map(len, texts)), np.int64)
     return {
@@ -133,16 +148,35 @@ def _cut(min_chars: int, rows: pa.RecordBatch) -> dict:
     }
 
 
-def _runs(units: list[dict], min_chars: int) -> list[tuple[int, int]]:
-    """The runs of touching or overlapping units that hold a long one."""
-    runs = []
-    for start, end in sorted((unit["start"], unit["end"]) for unit in units):
-        longest = end - start
-        if runs and start <= runs[-1][1]:
-            start, earlier_end, earlier_longest = runs.pop()
-            end, longest = max(end, earlier_end), max(longest, earlier_longest)
-        runs.append((start, end, longest))
-    return [(start, end) for start, end, longest in runs if longest >= min_chars]
+def _removed(text: str, units: list[dict], min_chars: int) -> list[tuple[int, int]]:
+    """The spans to cut: all units that are ``certain`` to be copies, and all long runs."""
+    spans = [(unit["start"], unit["end"]) for unit in units if unit["certain"]]
+    for run in _runs(text, _merged([(unit["start"], unit["end"]) for unit in units])):
+        if sum(end - start for start, end in run) >= min_chars:
+            spans += run
+    return _merged(spans)
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that touch or overlap made one."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            start, earlier_end = merged.pop()
+            end = max(end, earlier_end)
+        merged.append((start, end))
+    return merged
+
+
+def _runs(text: str, spans: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """The groups of consecutive spans that have no word between them."""
+    runs, earlier_end = [], 0
+    for start, end in spans:
+        if not runs or any(map(str.isalnum, text[earlier_end:start])):
+            runs.append([])
+        runs[-1].append((start, end))
+        earlier_end = end
+    return runs
 
 
 def _without(text: str, spans: list[tuple[int, int]]) -> str:
