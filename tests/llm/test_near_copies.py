@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 from itertools import combinations
+from statistics import geometric_mean
 
 import numpy as np
 import pytest
@@ -18,8 +19,15 @@ def classes_by_brute_force(texts: list[str], threshold: float) -> list[int]:
         words = plain_words(text)
         shingles[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
     holders = Counter(shingle for counts in shingles.values() for shingle in counts)
-    rarity = {s: 1 + math.log((1 + len(shingles)) / (1 + count)) for s, count in holders.items()}
-    sets = [Counter({s: n * rarity[s] for s, n in shingles[text].items()}) for text in texts]
+
+    def weighted(counts: Counter) -> Counter:
+        held, quarter = sorted(holders[s] for s in counts), len(counts) // 4
+        family = geometric_mean(held[quarter : len(held) - quarter])
+        families = {s: max(holders[s] / family, 1) for s in counts}
+        rarity = {s: 1 + math.log((1 + len(shingles)) / (1 + n)) for s, n in families.items()}
+        return Counter({s: n * rarity[s] for s, n in counts.items()})
+
+    sets = [weighted(shingles[text]) for text in texts]
     classes = list(range(len(texts)))
     for (a, first), (b, second) in combinations(enumerate(sets), 2):
         if (first & second).total() >= threshold * (first | second).total():
@@ -69,6 +77,27 @@ def test_a_large_family_takes_about_one_comparison_per_member(spark, monkeypatch
     assert sum(pairs.count() for pairs in compared) < 2 * len(texts)
 
 
+@pytest.mark.parametrize("copies", [1, 30, 1_000])
+def test_a_copy_is_found_whatever_the_size_of_its_family(spark, copies):
+    original = prose("original", 300)
+    texts = [original] + [edited(original, 6, n) for n in range(copies)]
+    others = [edited(original, 15, "rewritten")] + [prose(n, 60) for n in range(50)]
+
+    marked = mark_near_copies(documents(spark, enumerate(texts + others)))
+
+    alone = range(len(texts), len(texts) + len(others))
+    assert rows(marked, "class_id") == [(0,)] * len(texts) + [(n,) for n in alone]
+
+
+def test_stock_phrases_weigh_less_than_the_text_they_follow(spark):
+    footers = [prose("footer", 30), prose("other footer", 30)]
+    texts = [f"{prose(n // 2, 180)} {footers[n % 2]}" for n in range(200)]
+
+    marked = mark_near_copies(documents(spark, enumerate(texts)))
+
+    assert rows(marked, "doc_id", "class_id") == [(n, n - n % 2) for n in range(200)]
+
+
 def test_odd_rows_have_classes_and_one_row_of_each_stays(spark):
     long = prose("long", 40_000)
     table = [(None, "Short, text"), (None, "only one"), *enumerate(AWKWARD_TEXTS)]

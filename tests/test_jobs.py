@@ -19,7 +19,7 @@ from tests.builders import (
     sale,
     write_table,
 )
-from tests.comparison import assert_same_table, csv_records, rows, run_sql
+from tests.comparison import assert_same_table, csv_records, rows, run_sql, shuffled_rows
 from tests.stops import STOP, restart_until_done, stopping
 from tillbook.jobs.catalog import item_table, refresh_catalog_csv
 from tillbook.jobs.costs import update_cost_state
@@ -28,6 +28,7 @@ from tillbook.jobs.invoices import extract_invoices, validate_invoices
 from tillbook.jobs.purchases import append_new_bills, load_purchases, purchase_table, reload_period
 from tillbook.jobs.run_log import RunLog
 from tillbook.jobs.sales import append_new_invoices, compact_sales, merge_invoices, sales_table
+from tillbook.operators.copies import not_among
 from tillbook.operators.costing import product_costs
 from tillbook.plans import catalog, loads
 from tillbook.plans.registry import named_queries
@@ -158,6 +159,33 @@ def test_editing_the_newest_invoices_rewrites_few_files(spark, as_if_large, sett
     assert rows(spark.read.parquet(table.path).groupBy("total").count()) == [(5, 50), (10, 2_950)]
 
 
+@pytest.mark.parametrize(("step", "shuffled"), [(1, 0), (7, 3_000)])
+def test_a_history_is_shuffled_only_if_it_is_not_in_id_ranges(
+    spark, as_if_large, tmp_path, target, step, shuffled
+):
+    history = [sale(n * step % 3_000) for n in range(3_000)]
+    for start in range(0, 3_000, 500):
+        write_table(tmp_path, "sales_history", history[start : start + 500])
+    seed = read_table(spark, str(tmp_path), "sales_history")
+
+    assert shuffled <= shuffled_rows(spark, lambda: sales_table(spark, target, seed)) < shuffled + 9
+
+    stored = sales_table(spark, target).read()
+    assert rows(stored) == rows(seed)
+    assert len(set(rows(stored.where("id >= 2950"), "_metadata.file_path"))) == 1
+
+
+def test_a_large_load_drops_known_documents_without_shuffling_the_others(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    ids = [-(2**63), *range(-3_000, 3_000), 2**63 - 1]
+    incoming = spark.createDataFrame([(n, copy) for n in ids for copy in "ab"], ["id", "copy"])
+
+    new = not_among(incoming, incoming.where("id % 3 = 0").select("id"))
+
+    assert shuffled_rows(spark, new.collect) == 0
+    assert rows(new) == [(n, copy) for n in ids if n % 3 for copy in "ab"]
+
+
 def test_a_period_reload_leaves_the_files_of_other_months_alone(spark, target):
     history = [purchase(n, dated=f"2025-0{1 + n % 4}-15") for n in range(40)]
     table = purchase_table(spark, target, frame(spark, "purchase_history", history))

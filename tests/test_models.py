@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import day, frame, invoice, item, sale
-from tests.comparison import rows, run_sql
+from tests.comparison import rows, run_sql, shuffled_rows
+from tillbook.models import recommendations
 from tillbook.models.demand import forecast_demand
 from tillbook.models.families import predict_families
 from tillbook.models.payment_risk import unpaid_risk
@@ -144,6 +145,38 @@ def test_recommendations_ignore_later_sales(spark, awkward_shop):
     assert_five_new_products_each(offers, owned)
 
 
+def sales_of_three_tastes(spark):
+    lines = [
+        sale(client, f"PRODUCT {client % 3} {product}", cliente=f"CLIENT {client}")
+        for client in range(120)
+        for product in range(50)
+        if (client + product) % 7
+    ]
+    return frame(spark, "sales_history", lines)
+
+
+def test_a_pass_of_the_recommender_shuffles_votes_but_no_purchases(spark, as_if_large):
+    chance = np.random.default_rng(0)
+    pairs = {tuple(pair) for pair in chance.integers(300, size=(9_000, 2))}
+    sales = frame(spark, "sales_history", [sale(1, f"P{p}", cliente=f"C{c}") for c, p in pairs])
+
+    def shuffled(passes):
+        before = day("2024-10-01")
+        return shuffled_rows(spark, lambda: recommend_products(sales, before, 5, passes).collect())
+
+    assert len(pairs) < shuffled(2) - shuffled(1) < 2.5 * len(pairs)
+
+
+def test_recommendations_do_not_depend_on_how_purchases_are_spread(spark, monkeypatch):
+    sales, before = sales_of_three_tastes(spark), day("2024-10-01")
+    whole = rows(recommend_products(sales, before, 5, passes=2))
+
+    monkeypatch.setattr(recommendations, "_PURCHASES_PER_PIECE", 34)
+
+    assert rows(recommend_products(sales, before, 5, passes=2)) == whole
+    assert len(whole) == 120 * 5
+
+
 def test_unpaid_invoices_get_the_higher_risk_without_a_look_at_payments(spark, small_shop):
     since = day("2025-07-01")
     invoices = read_table(spark, small_shop, "invoices")

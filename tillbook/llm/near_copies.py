@@ -3,10 +3,11 @@
 Two texts are linked if they share a band of their samples and their exact weighted Jaccard
 similarity reaches the threshold. A class is a connected component of those links.
 
-A bucket of texts that share a band is not expanded into pairs. Its members are compared with one
-pivot, which joins a family of copies in linear work. Only members that are still in different
-classes after that, and that bounds on their similarity cannot rule out, are compared with each
-other. So the classes are those that comparing all pairs in every bucket would give.
+A bucket of texts that share a band is not expanded into pairs. Each text is compared with the pivot
+of its largest bucket, which joins a family of copies in one comparison per member, and then with
+the pivots of the buckets that this leaves open. Only members that are still in different classes
+after that, and that bounds on their similarity cannot rule out, are compared with each other. So
+the classes are those that comparing all pairs in every bucket would give.
 """
 
 import functools
@@ -23,7 +24,14 @@ from tillbook.llm.corpus import id_rank, readable_text, settle, text_digest
 from tillbook.llm.exact_copies import drop_exact_copies
 from tillbook.llm.key_counts import SHARD_BYTES, deal_into_shards, read_counts
 from tillbook.llm.tasks import map_slices
-from tillbook.llm.weighted_minhash import band_hashes, overlap, shingles_of
+from tillbook.llm.weighted_minhash import (
+    GAP_WORDS,
+    Overlap,
+    band_hashes,
+    overlap,
+    rarities,
+    shingles_of,
+)
 from tillbook.operators.components import connected_components
 from tillbook.operators.lookup import Lookup
 from tillbook.session import materialize
@@ -32,6 +40,7 @@ _SKETCH = (
     "node binary, total double, shared double, keys array<long>, weights array<float>,"
     " buckets array<long>"
 )
+_OVERLAP = "struct<weight: double, least: double, gaps: array<long>>"
 _ROUNDING = 1e-9
 
 
@@ -50,8 +59,9 @@ def mark_near_copies(
     """Per row: ``doc_id``, ``class_id``, ``class_size`` and whether it is ``kept``.
 
     The class id is the smallest id in the class, and that row is kept. A shingle weighs its count
-    in the text times ``1 + ln((1 + n) / (1 + df))``, where ``df`` of the corpus's ``n`` distinct
-    texts hold it, so exact copies don't change any weight. Case and punctuation are ignored.
+    in the text times ``1 + ln((1 + n) / (1 + df))``. Here ``df`` is how many of the corpus's ``n``
+    distinct texts hold it, divided by how many hold the text's typical shingle, and at least 1. So
+    a copy is found as readily among thousands of others as alone. Case and punctuation are ignored.
 
     A text of fewer words than a shingle is one shingle. A text without words, like an empty or null
     one, shares its class with its exact copies only. A row without an id is kept only if none of
@@ -100,16 +110,22 @@ def _text_classes(distinct: DataFrame, similarity: Similarity, shard_bytes: int)
     weighted_set = F.struct("total", "keys", "weights").alias("set")
     sets = Lookup(sketches.select("node", weighted_set), "node")
 
+    is_link = F.col("similarity") >= threshold
     members = _members_with_pivots(sketches, threshold)
-    to_pivots = _compare(members.select(F.col("pivot").alias("a"), F.col("node").alias("b")), sets)
-    links = to_pivots.where(F.col("similarity") >= threshold).select("a", "b")
+    likeliest = F.max(F.struct("size", "pivot"))["pivot"].alias("a")
+    followers = members.where("node != pivot").groupBy(F.col("node").alias("b"))
+    first = _compare(followers.agg(likeliest), sets)
+    members = _open_members(members.drop("size"), first.where(is_link).select("a", "b"), threshold)
+    untried = members.select("pivot", "node").toDF("a", "b").join(first, ["a", "b"], "anti")
+    to_pivots = first.union(_compare(untried, sets))
+    links = to_pivots.where(is_link).select("a", "b")
     classes = materialize(connected_components(links))
 
     # A text is in a fixed number of buckets, so neither of these joins has a hot key.
-    verdicts = to_pivots.toDF("pivot", "node", "to_pivot").join(classes, "node", "left")
+    verdicts = to_pivots.toDF("pivot", "node", "to_pivot", "in_pivot").join(classes, "node", "left")
     placed = members.join(verdicts, ["pivot", "node"]).withColumn("class", _class())
     rest = _compare(_unsettled_pairs(settle(placed.drop("pivot", "component")), threshold), sets)
-    more_links = rest.where(F.col("similarity") >= threshold).select("a", "b")
+    more_links = rest.where(is_link).select("a", "b")
     return classes if more_links.isEmpty() else connected_components(links.union(more_links))
 
 
@@ -141,9 +157,8 @@ def _sketch(
     """
     shingles = shingles_of(rows["text"].combine_chunks(), similarity.shingle_words)
     keys, holders = shingles.distinct[shingles.codes], holders[shingles.codes]
-    rarity = 1 + np.log((1 + text_count) / (1.0 + holders))
-    weights = (shingles.frequencies * rarity).astype(np.float32)
     text, bounds = row_numbers(shingles.bounds), shingles.bounds
+    weights = (shingles.frequencies * rarities(holders, bounds, text_count)).astype(np.float32)
     total = np.bincount(text, weights, len(rows)).astype(np.float64)
     shared = np.bincount(text, weights * (holders > 1), len(rows)).astype(np.float64)
     hopeful = (total > 0) & (shared >= similarity.threshold * total)
@@ -172,13 +187,41 @@ def _slack(threshold: float) -> Column:
 
 
 def _members_with_pivots(sketches: DataFrame, threshold: float) -> DataFrame:
-    """The members of each bucket, except for its ``pivot``, the one that is easiest to link to."""
+    """The members of each bucket, with its ``size`` and ``pivot``, the one easiest to link to.
+
+    Those that share too little weight even for the bucket's lightest text are left out.
+    """
     members = materialize(
         sketches.select("node", "total", "shared", F.explode("buckets").alias("bucket"))
     )
     pivot = F.max(F.struct(_slack(threshold), "node"))["node"].alias("pivot")
-    pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1")
-    return settle(Lookup(pivots.drop("size"), "bucket").match(members).where("node != pivot"))
+    extent = F.count("*").alias("size"), F.min("total").alias("lightest")
+    pivots = Lookup(members.groupBy("bucket").agg(pivot, *extent).where("size > 1"), "bucket")
+    hopeful = _suffices(F.col("shared"), F.col("total") + F.col("lightest"), threshold)
+    return settle(pivots.match(members).where(hopeful).drop("lightest"))
+
+
+def _suffices(common: Column, both_totals: Column, threshold: float) -> Column:
+    return common >= threshold * (both_totals - common)
+
+
+def _open_members(members: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """The members that may join texts of their bucket which ``links``, one per text, keep apart."""
+    linked = members.join(links.toDF("component", "node"), "node", "left")
+    placed = settle(linked.select(*members.columns, _class()))
+    largest = F.max(F.struct("count", "class"))["class"].alias("largest")
+    sizes = placed.groupBy("bucket", "class").count()
+    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("classes")).where("classes > 1")
+    outsiders = (
+        Lookup(mixed, "bucket")
+        .match(placed)
+        .where("class != largest")
+        .groupBy("bucket", "largest")
+        .agg(F.max("shared").alias("most_shared"), F.min("total").alias("lightest"))
+    )
+    in_reach = _suffices(F.least("shared", "most_shared"), F.expr("total + lightest"), threshold)
+    hopeful = Lookup(outsiders, "bucket").match(placed).where(F.expr("class != largest") | in_reach)
+    return settle(hopeful.where("node != pivot").select(*members.columns))
 
 
 def _unsettled_pairs(members: DataFrame, threshold: float) -> DataFrame:
@@ -195,7 +238,7 @@ def _unsettled_pairs(members: DataFrame, threshold: float) -> DataFrame:
         .where("classes > 1 AND most_slack >= 0")
     )
     in_largest = (F.col("class") == F.col("largest")).alias("in_largest")
-    member = F.struct("node", "class", "total", "shared", "to_pivot", in_largest)
+    member = F.struct("node", "class", "total", "shared", "to_pivot", "in_pivot", in_largest)
     hopeful = materialize(
         Lookup(buckets, "bucket")
         .match(members)
@@ -204,25 +247,40 @@ def _unsettled_pairs(members: DataFrame, threshold: float) -> DataFrame:
     )
     outsiders = hopeful.where("NOT b.in_largest").withColumnRenamed("b", "a")
     a, b = F.col("a"), F.col("b")
-    most_overlap = F.least(a["shared"], b["shared"])
     return (
         Lookup(outsiders, "bucket")
         .match(hopeful)
         .where(b["in_largest"] | (a["class"] < b["class"]))
-        .where(most_overlap >= threshold * (a["total"] + b["total"] - most_overlap))
+        .where(_suffices(_most_overlap(a, b), a["total"] + b["total"], threshold))
         # One minus the similarity is a metric, so the triangle inequality holds with the pivot.
         .where(F.abs(a["to_pivot"] - b["to_pivot"]) <= 1 - threshold)
         .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     )
 
 
+def _most_overlap(a: Column, b: Column) -> Column:
+    """A bound on the overlap of two members, within their pivot's weights and beside them."""
+
+    def within(own: Column, other: Column) -> Column:
+        # Each gap that only the other has stands for a shingle that this one has in vain.
+        in_vain = sum(
+            F.bit_count(other["gaps"][word].bitwiseAND(F.bitwise_not(own["gaps"][word])))
+            for word in range(GAP_WORDS)
+        )
+        return own["weight"] - in_vain * own["least"]
+
+    of_a, of_b = a["in_pivot"], b["in_pivot"]
+    beside = F.least(a["shared"] - of_a["weight"], b["shared"] - of_b["weight"])
+    return F.least(within(of_a, of_b), within(of_b, of_a)) + beside
+
+
 def _compare(pairs: DataFrame, sets: Lookup) -> DataFrame:
-    """The distinct pairs ``a`` and ``b``, with their exact ``similarity``."""
+    """The distinct pairs ``a`` and ``b``, with their exact ``similarity`` and ``overlap``."""
     wanted = materialize(pairs.distinct())
     with_a = sets.attach(wanted.withColumn("node", F.col("a"))).withColumnRenamed("set", "set_a")
     with_both = sets.attach(with_a.withColumn("node", F.col("b")))
     rows = with_both.select("a", "b", "set.*", F.col("set_a").alias("other"))
-    schema = "a binary, b binary, similarity double"
+    schema = f"a binary, b binary, similarity double, overlap {_OVERLAP}"
     return settle(map_slices(rows, _similarities, schema, sized_by="keys"))
 
 
@@ -234,6 +292,8 @@ def _similarities(rows: pa.RecordBatch) -> dict:
 
     other_total, *other = rows["other"].flatten()
     pairs = zip(sets(rows["keys"], rows["weights"]), sets(*other))
-    common = np.array([overlap(*first, *second) for first, second in pairs])
+    fields = zip(*(overlap(*first, *second) for first, second in pairs))
+    overlaps = pa.StructArray.from_arrays(list(map(pa.array, fields)), Overlap._fields)
+    common = overlaps.field("weight").to_numpy()
     either = rows["total"].to_numpy() + other_total.to_numpy() - common
-    return {"a": rows["a"], "b": rows["b"], "similarity": common / either}
+    return {"a": rows["a"], "b": rows["b"], "similarity": common / either, "overlap": overlaps}

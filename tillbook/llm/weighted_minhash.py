@@ -9,6 +9,8 @@ from tillbook.llm.arrays import GOLDEN_GAMMA, bounds_of, mix, ranges, row_number
 from tillbook.llm.tasks import row_slices
 from tillbook.llm.words import range_hashes, split_words
 
+GAP_WORDS = 8
+
 _SHINGLES_AT_ONCE = 128
 _UNIFORM_BITS = 23
 
@@ -24,6 +26,16 @@ class Shingles(NamedTuple):
     bounds: np.ndarray
 
 
+class Overlap(NamedTuple):
+    """What a set has of another. A common key counts with the smaller of its two weights."""
+
+    weight: float
+    least: float
+    """The weight of the lightest common key."""
+    gaps: list[int]
+    """``GAP_WORDS`` words, with a bit set for each of the other's keys that the set lacks."""
+
+
 def shingles_of(texts: pa.Array, size: int) -> Shingles:
     """The runs of ``size`` words. A shorter text is one shingle, unless it has no word at all."""
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -43,6 +55,22 @@ def shingles_of(texts: pa.Array, size: int) -> Shingles:
     return Shingles(distinct, pairs & 0xFFFFFFFF, np.diff(runs), bounds)
 
 
+def rarities(holders: np.ndarray, bounds: np.ndarray, text_count: int) -> np.ndarray:
+    """The IDF of each text's shingles, with their ``holders`` counted in families of copies.
+
+    Counted in texts, what a family has in common would weigh less the more members it has, and
+    their edits would drive them apart. The size of a text's family is the geometric mean of the
+    middle half of its shingles' holders, which leaves out its edits and its stock phrases.
+    """
+    text, lengths = row_numbers(bounds), np.diff(bounds)
+    ascending = np.sort(text.astype(np.int64) << 32 | holders) & 0xFFFFFFFF
+    widths = lengths - 2 * (lengths // 4)
+    middle = ranges(bounds[:-1] + lengths // 4, widths)
+    log_sums = np.bincount(text[middle], np.log(ascending[middle]), len(lengths))
+    family_sizes = np.exp(log_sums / np.maximum(widths, 1))
+    return 1 + np.log((1 + text_count) / (1 + np.maximum(holders / family_sizes[text], 1)))
+
+
 def weighted_samples(keys: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
     """Hashes of so many samples by improved consistent weighted sampling (Ioffe, 2010).
 
@@ -75,8 +103,12 @@ def band_hashes(keys: np.ndarray, weights: np.ndarray, bands: int, rows: int) ->
 
 def overlap(
     keys: np.ndarray, weights: np.ndarray, other_keys: np.ndarray, other_weights: np.ndarray
-) -> float:
-    """The sum of the smaller weight of each common key. The keys ascend and aren't empty."""
+) -> Overlap:
+    """What the first set has of the other. The keys ascend and aren't empty."""
     places = np.minimum(np.searchsorted(other_keys, keys), len(other_keys) - 1)
     common = other_keys[places] == keys
-    return np.minimum(weights[common], other_weights[places[common]]).sum(dtype=np.float64)
+    smaller = np.minimum(weights[common], other_weights[places[common]]).astype(np.float64)
+    gaps = np.zeros(64 * GAP_WORDS, bool)
+    gaps[np.delete(other_keys, places[common]) % len(gaps)] = True
+    least = smaller.min() if len(smaller) else 0.0
+    return Overlap(smaller.sum(), least, np.packbits(gaps).view(np.int64).tolist())

@@ -1,18 +1,28 @@
 """Products to offer each client, from what clients of the same taste bought."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookup import Lookup
-from tillbook.operators.ordering import analyze, in_order, running_count, top_per_group
+from tillbook.operators.ordering import (
+    analyze,
+    in_order,
+    running_count,
+    top_per_group,
+    with_order_code,
+)
 from tillbook.operators.rows import explode_range, non_null
 from tillbook.session import materialize, materialize_as_table
 
-_BEST_SELLERS = 0
+_BEST_SELLERS = -1
 # Decimal weights add up to the same in any order, so that ties fall the same way in every run.
 _WEIGHT = "decimal(8,7)"
+_PURCHASES_PER_PIECE = 10_000
+_PURCHASES_PER_TASK = 1_000_000
 
 
 def recommend_products(
@@ -30,60 +40,127 @@ def recommend_products(
     """
     training = non_null(sales, "cliente", "nombre").where(F.col("fecha") < before)
     owned = materialize(training.groupBy("cliente", "nombre").agg(F.count("*").alias("times")))
-    clients = materialize(owned.groupBy("cliente").agg((F.count("*") + count).alias("depth")))
-    popularity = (F.count("*") / (clients.count() + 1)).alias("popularity")
-    products = Lookup(owned.groupBy("nombre").agg(popularity), "nombre")
-    tastes = _tastes(products.match(owned), passes)
-
-    imagined = imagined_clients * F.col("popularity")
-    entries = (
-        products.match(tastes.attach(owned).groupBy("list", "nombre").count())
-        .select("list", "nombre", (F.col("count") + imagined).alias("score"))
-        .union(products.rows.select(F.lit(_BEST_SELLERS), "nombre", imagined))
-    )
-    ordered = in_order(entries, "list", F.desc("score"), "nombre")
+    popularity = F.col("buyers") / (owned.select("cliente").distinct().count() + 1)
+    clients, products, purchases = _numbered(owned, popularity)
+
+    imagined = imagined_clients * popularity
+    with _kept_by("client", purchases) as by_client:
+        with _kept_by("product", purchases.drop("buyers")) as by_product:
+            tastes = _tastes(products, by_client, by_product, passes)
+        entries = (
+            _with_tastes(by_client, tastes, "client")
+            .groupBy("list", "product", "buyers")
+            .count()
+            .select("list", "product", (F.col("count") + imagined).alias("score"))
+            .union(products.select(F.lit(_BEST_SELLERS), "product", imagined))
+        )
+        ordered = in_order(entries, "list", F.desc("score"), "product")
     placed = analyze(ordered, ["list"], position=running_count())
     lists = placed.select(*entries.columns, "position")
-    readers = clients.join(tastes.rows, "cliente").withColumn(
-        "list", F.explode(F.array("list", F.lit(_BEST_SELLERS)))
+    readers = clients.join(tastes, "client").select(
+        "client",
+        (F.col("owned") + count).alias("depth"),
+        F.explode(F.array("list", F.lit(_BEST_SELLERS))).alias("list"),
     )
     offers = (
         _read_lists(readers, lists)
-        .groupBy("cliente", "nombre")
+        .groupBy("client", "product")
         .agg(F.max("score").alias("score"))
-        .join(owned, ["cliente", "nombre"], "anti")
+        .join(purchases.hint("merge"), ["client", "product"], "anti")
     )
-    best = top_per_group(offers, "cliente", count, F.desc("score"), "nombre")
+    best = top_per_group(offers, "client", count, F.desc("score"), "product").drop("score")
+    for names in (clients.select("client", "cliente"), products.select("product", "nombre")):
+        number = names.columns[0]
+        best = Lookup(names, number).attach(materialize(best)).drop(number)
     return best.select("cliente", "place", "nombre")
 
 
-def _tastes(owned: DataFrame, passes: int) -> Lookup:
-    """Each client's taste, as the number of its ``list``.
+def _numbered(owned: DataFrame, popularity: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clients and products with numbers in the order of their names, and the purchases by number.
 
-    Every product begins as a taste of its own. Then clients adopt the taste that their products
-    speak for most, and products that of their buyers. A purchase weighs more the more often the
-    client made it, the fewer others did, and the less else the client bought.
+    A purchase weighs more the more often the client made it, the fewer others did, and the less
+    else the client bought.
     """
-    fondness = -F.col("times") * F.log("popularity")
+    size = F.count("*")
+    pieces = F.ceil(size / _PURCHASES_PER_PIECE)
+    sold = owned.groupBy("nombre").agg(size.alias("buyers"), pieces.alias("product_pieces"))
+    products = with_order_code(sold, "product", "nombre")
+    bought = materialize(Lookup(products, "nombre").attach(owned).drop("nombre"))
+
+    fondness = -F.col("times") * F.log(popularity)
     length = F.sqrt(F.sum((fondness * fondness).cast("decimal(38,9)"))).alias("length")
     weight = F.zeroifnull(F.try_divide(fondness, "length")).alias("weight")
-    lengths = Lookup(owned.groupBy("cliente").agg(length), "cliente")
-    purchases = materialize_as_table(lengths.attach(owned).select("cliente", "nombre", weight))
+    sums = bought.groupBy("cliente").agg(size.alias("owned"), pieces.alias("client_pieces"), length)
+    clients = with_order_code(sums, "client", "cliente")
+    purchases = (
+        Lookup(clients, "cliente")
+        .attach(bought)
+        .select("client", "client_pieces", "product_pieces", "product", "buyers", weight)
+    )
+    return clients, products, materialize_as_table(purchases)
 
-    of_clients = _elected(purchases.withColumn("list", F.xxhash64("nombre")), "cliente")
+
+@contextmanager
+def _kept_by(side: str, purchases: DataFrame) -> Iterator[DataFrame]:
+    """The purchases, cached in partitions by client or product, so that joins leave them in place.
+
+    One with many purchases, like a best seller, has them spread over several values of ``piece``.
+    """
+    cores = purchases.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, purchases.count() // _PURCHASES_PER_TASK)
+    piece = F.pmod(F.xxhash64("client", "product"), f"{side}_pieces")
+    spread = purchases.withColumn("piece", piece).repartition(tasks, side, "piece")
+    kept = spread.sortWithinPartitions(side, "piece").persist()
+    try:
+        # Spark relies on a cache's partitioning only once it is filled.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _with_tastes(purchases: DataFrame, tastes: DataFrame, side: str) -> DataFrame:
+    """Purchases that are ``_kept_by`` a side, with that side's tastes."""
+    piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    return purchases.join(tastes.withColumn("piece", piece).hint("merge"), [side, "piece"])
+
+
+def _tastes(
+    products: DataFrame, by_client: DataFrame, by_product: DataFrame, passes: int
+) -> DataFrame:
+    """Each client's taste, as the number of its ``list``.
+
+    Every product begins as a taste of its own. Then clients adopt the taste that their products
+    speak for most, and products that of their buyers. Ties go by the hash of the first one's name.
+    """
+    own_tastes = with_order_code(products, "list", F.xxhash64("nombre"), "nombre").select(
+        "product", F.col("product_pieces").alias("pieces"), "list"
+    )
+    of_clients = _elected(_with_tastes(by_product, own_tastes, "product"), "client")
     for _ in range(passes - 1):
-        votes = _elected(of_clients.attach(purchases), "nombre").attach(purchases)
-        of_clients = _elected(votes.withColumn("weight", F.expr("weight * share")), "cliente")
+        of_products = _elected(_with_tastes(by_client, of_clients, "client"), "product")
+        votes = _with_tastes(by_product, of_products, "product")
+        of_clients = _elected(votes.withColumn("weight", F.expr("weight * share")), "client")
     return of_clients
 
 
-def _elected(votes: DataFrame, voter: str) -> Lookup:
-    """For each voter, the ``list`` with the most weight, and its ``share`` of all their weight."""
-    tallies = votes.groupBy(voter, "list").agg(F.sum(F.col("weight").cast(_WEIGHT)).alias("weight"))
+def _elected(votes: DataFrame, voter: str) -> DataFrame:
+    """For each voter, the ``list`` with the most weight, and its ``share`` of all their weight.
+
+    Votes that fit one piece are gathered in a single shuffle. More are added up by list first.
+    """
     winner = F.max(F.struct("weight", "list"))
     share = F.zeroifnull(F.try_divide(winner["weight"], F.sum("weight")))
-    elected = tallies.groupBy(voter).agg(winner["list"].alias("list"), share.alias("share"))
-    return Lookup(materialize_as_table(elected), voter)
+    pieces = F.col(f"{voter}_pieces").alias("pieces")
+    ballots = votes.select(pieces, voter, "list", F.col("weight").cast(_WEIGHT))
+    small, large = (
+        part.groupBy(voter, "pieces", "list")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(voter, "pieces")
+        .agg(winner["list"].alias("list"), share.alias("share"))
+        for part in (ballots.where("pieces = 1").repartition(voter), ballots.where("pieces > 1"))
+    )
+    return materialize_as_table(small.union(large))
 
 
 def _read_lists(readers: DataFrame, lists: DataFrame) -> DataFrame:
@@ -92,4 +169,4 @@ def _read_lists(readers: DataFrame, lists: DataFrame) -> DataFrame:
     lengths = Lookup(entries.rows.groupBy("list").agg(F.count("*").alias("length")), "list")
     depths = materialize(lengths.match(readers).withColumn("depth", F.least("depth", "length")))
     places = explode_range(depths, "position", F.lit(1), F.col("depth") + 1)
-    return entries.match(places.select("cliente", "list", "position"))
+    return entries.match(places.select("client", "list", "position"))
