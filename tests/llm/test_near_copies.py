@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 from itertools import combinations
 from statistics import geometric_mean
@@ -77,6 +78,24 @@ def test_a_large_family_takes_about_one_comparison_per_member(spark, monkeypatch
     assert sum(pairs.count() for pairs in compared) < 2 * len(texts)
 
 
+def test_the_pairs_of_a_bucket_are_sifted_by_compiled_code(spark, as_if_large, monkeypatch, capsys):
+    compare = near_copies._compare
+
+    def explaining(pairs, sets):
+        pairs.collect()
+        pairs.explain("codegen")
+        return compare(pairs, sets)
+
+    monkeypatch.setattr(near_copies, "_compare", explaining)
+    texts = [edited(prose("family", 300), n % 12, n) for n in range(60)]
+
+    mark_near_copies(documents(spark, enumerate(texts)))
+
+    # The JVM only interprets a method of more than 8,000 bytes, however often it runs.
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8_000
+
+
 @pytest.mark.parametrize("copies", [1, 30, 1_000])
 def test_a_copy_is_found_whatever_the_size_of_its_family(spark, copies):
     original = prose("original", 300)

@@ -41,6 +41,7 @@ _SKETCH = (
     " buckets array<long>"
 )
 _OVERLAP = "struct<weight: double, least: double, gaps: array<long>>"
+_GAPS = [f"gaps_{word}" for word in range(GAP_WORDS)]
 _ROUNDING = 1e-9
 
 
@@ -202,7 +203,7 @@ def _members_with_pivots(sketches: DataFrame, threshold: float) -> DataFrame:
 
 
 def _suffices(common: Column, both_totals: Column, threshold: float) -> Column:
-    return common >= threshold * (both_totals - common)
+    return common * (1 + threshold) >= threshold * both_totals
 
 
 def _open_members(members: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
@@ -238,15 +239,21 @@ def _unsettled_pairs(members: DataFrame, threshold: float) -> DataFrame:
         .where("classes > 1 AND most_slack >= 0")
     )
     in_largest = (F.col("class") == F.col("largest")).alias("in_largest")
-    member = F.struct("node", "class", "total", "shared", "to_pivot", "in_pivot", in_largest)
+    beside = F.expr("shared - in_pivot.weight").alias("beside")
+    # With nested fields, the code that runs for each pair is too long for the JVM to compile.
+    gaps = [F.col("in_pivot.gaps")[word].alias(name) for word, name in enumerate(_GAPS)]
+    in_pivot = "in_pivot.weight", "in_pivot.least", *gaps
     hopeful = materialize(
         Lookup(buckets, "bucket")
         .match(members)
         .where(_slack(threshold) + F.col("most_slack") >= 0)
-        .select("bucket", member.alias("b"))
+        .select("bucket", "node", "class", in_largest, "total", "to_pivot", beside, *in_pivot)
     )
-    outsiders = hopeful.where("NOT b.in_largest").withColumnRenamed("b", "a")
-    a, b = F.col("a"), F.col("b")
+    renamed = {name: f"outsider_{name}" for name in hopeful.drop("bucket").columns}
+    outsiders = hopeful.where("NOT in_largest").withColumnsRenamed(renamed)
+    a = {name: F.col(renamed[name]) for name in renamed}
+    b = {name: F.col(name) for name in renamed}
+    nodes = a["node"], b["node"]
     return (
         Lookup(outsiders, "bucket")
         .match(hopeful)
@@ -254,24 +261,19 @@ def _unsettled_pairs(members: DataFrame, threshold: float) -> DataFrame:
         .where(_suffices(_most_overlap(a, b), a["total"] + b["total"], threshold))
         # One minus the similarity is a metric, so the triangle inequality holds with the pivot.
         .where(F.abs(a["to_pivot"] - b["to_pivot"]) <= 1 - threshold)
-        .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+        .select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b"))
     )
 
 
-def _most_overlap(a: Column, b: Column) -> Column:
+def _most_overlap(a: dict[str, Column], b: dict[str, Column]) -> Column:
     """A bound on the overlap of two members, within their pivot's weights and beside them."""
 
-    def within(own: Column, other: Column) -> Column:
+    def within(own: dict[str, Column], other: dict[str, Column]) -> Column:
         # Each gap that only the other has stands for a shingle that this one has in vain.
-        in_vain = sum(
-            F.bit_count(other["gaps"][word].bitwiseAND(F.bitwise_not(own["gaps"][word])))
-            for word in range(GAP_WORDS)
-        )
+        in_vain = sum(F.bit_count(other[gap].bitwiseAND(F.bitwise_not(own[gap]))) for gap in _GAPS)
         return own["weight"] - in_vain * own["least"]
 
-    of_a, of_b = a["in_pivot"], b["in_pivot"]
-    beside = F.least(a["shared"] - of_a["weight"], b["shared"] - of_b["weight"])
-    return F.least(within(of_a, of_b), within(of_b, of_a)) + beside
+    return F.least(within(a, b), within(b, a)) + F.least(a["beside"], b["beside"])
 
 
 def _compare(pairs: DataFrame, sets: Lookup) -> DataFrame:
