@@ -167,6 +167,32 @@ def test_a_pass_of_the_recommender_shuffles_votes_but_no_purchases(spark, as_if_
     assert len(pairs) < shuffled(2) - shuffled(1) < 2.5 * len(pairs)
 
 
+def test_names_too_many_to_broadcast_cost_no_further_shuffle_of_the_purchases(spark, settings):
+    sales, before = sales_of_three_tastes(spark), day("2024-10-01")
+
+    def shuffled(broadcast_limit):
+        settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+        return shuffled_rows(spark, lambda: recommend_products(sales, before, 5, 1).collect())
+
+    assert shuffled("-1") - shuffled("64m") < sales.count()
+
+
+def test_lists_are_read_beyond_their_first_page(spark):
+    lines = [
+        sale(1, f"P{product:02d}", cliente=f"C{owned}")
+        for owned in (11, 12, 16, 27, 38, 40)
+        for product in range(owned)
+    ]
+    regular = [sale(1, "P00", cliente="C11")] * 500
+    sales = frame(spark, "sales_history", lines + regular)
+
+    assert rows(recommend_products(sales, day("2024-10-01"), 5, passes=1)) == [
+        (f"C{owned}", place, f"P{product:02d}")
+        for owned in (11, 12, 16, 27, 38)
+        for place, product in enumerate(range(owned, min(owned + 5, 40)), 1)
+    ]
+
+
 def test_recommendations_do_not_depend_on_how_purchases_are_spread(spark, monkeypatch):
     sales, before = sales_of_three_tastes(spark), day("2024-10-01")
     whole = rows(recommend_products(sales, before, 5, passes=2))

@@ -1,13 +1,13 @@
 """Products to offer each client, from what clients of the same taste bought."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.lookup import Lookup
+from tillbook.operators.lookup import Lookup, key_pieces, thin_out
 from tillbook.operators.ordering import (
     analyze,
     in_order,
@@ -23,6 +23,7 @@ _BEST_SELLERS = -1
 _WEIGHT = "decimal(8,7)"
 _PURCHASES_PER_PIECE = 10_000
 _PURCHASES_PER_TASK = 1_000_000
+_PLACES_PER_PAGE = 16
 
 
 def recommend_products(
@@ -39,16 +40,14 @@ def recommend_products(
     far is exact, and the work stays proportional to the number of purchases.
     """
     training = non_null(sales, "cliente", "nombre").where(F.col("fecha") < before)
-    owned = materialize(training.groupBy("cliente", "nombre").agg(F.count("*").alias("times")))
-    popularity = F.col("buyers") / (owned.select("cliente").distinct().count() + 1)
-    clients, products, purchases = _numbered(owned, popularity)
+    clients, products, purchases, popularity = _numbered(training)
 
     imagined = imagined_clients * popularity
     with _kept_by("client", purchases) as by_client:
         with _kept_by("product", purchases.drop("buyers")) as by_product:
             tastes = _tastes(products, by_client, by_product, passes)
         entries = (
-            _with_tastes(by_client, tastes, "client")
+            _beside(by_client, tastes, "client")
             .groupBy("list", "product", "buyers")
             .count()
             .select("list", "product", (F.col("count") + imagined).alias("score"))
@@ -59,58 +58,75 @@ def recommend_products(
     lists = placed.select(*entries.columns, "position")
     readers = clients.join(tastes, "client").select(
         "client",
+        "client_pieces",
         (F.col("owned") + count).alias("depth"),
         F.explode(F.array("list", F.lit(_BEST_SELLERS))).alias("list"),
     )
-    offers = (
-        _read_lists(readers, lists)
-        .groupBy("client", "product")
-        .agg(F.max("score").alias("score"))
-        .join(purchases.hint("merge"), ["client", "product"], "anti")
+    offers = _not_bought(_read_lists(readers, lists), purchases)
+    best = (
+        top_per_group(offers, "client", count, F.desc("score"), "product")
+        .join(clients.hint("merge"), "client")
+        .select("cliente", "place", "product")
     )
-    best = top_per_group(offers, "client", count, F.desc("score"), "product").drop("score")
-    for names in (clients.select("client", "cliente"), products.select("product", "nombre")):
-        number = names.columns[0]
-        best = Lookup(names, number).attach(materialize(best)).drop(number)
-    return best.select("cliente", "place", "nombre")
+    names = Lookup(products.select("product", "nombre"), "product")
+    return names.attach(materialize(best)).select("cliente", "place", "nombre")
 
 
-def _numbered(owned: DataFrame, popularity: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Clients and products with numbers in the order of their names, and the purchases by number.
+def _numbered(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, Column]:
+    """Clients and products numbered in name order, the purchases by number, and their popularity.
 
     A purchase weighs more the more often the client made it, the fewer others did, and the less
     else the client bought.
     """
-    size = F.count("*")
+    size, tasks = F.count("*"), _tasks(lines)
     pieces = F.ceil(size / _PURCHASES_PER_PIECE)
-    sold = owned.groupBy("nombre").agg(size.alias("buyers"), pieces.alias("product_pieces"))
-    products = with_order_code(sold, "product", "nombre")
-    bought = materialize(Lookup(products, "nombre").attach(owned).drop("nombre"))
-
-    fondness = -F.col("times") * F.log(popularity)
-    length = F.sqrt(F.sum((fondness * fondness).cast("decimal(38,9)"))).alias("length")
-    weight = F.zeroifnull(F.try_divide(fondness, "length")).alias("weight")
-    sums = bought.groupBy("cliente").agg(size.alias("owned"), pieces.alias("client_pieces"), length)
-    clients = with_order_code(sums, "client", "cliente")
-    purchases = (
-        Lookup(clients, "cliente")
-        .attach(bought)
-        .select("client", "client_pieces", "product_pieces", "product", "buyers", weight)
-    )
-    return clients, products, materialize_as_table(purchases)
+    of_name = key_pieces(lines, "nombre").alias("pieces")
+    pairs = thin_out(lines.select("cliente", "nombre", F.lit(1).alias("times")), of_name, _added_up)
+    by_name = _in_pieces(pairs, of_name, "cliente").repartition(tasks, "nombre", "piece")
+    with _kept("nombre", _added_up(by_name)) as owned:
+        sold = owned.groupBy("nombre").agg(size.alias("buyers"), pieces.alias("product_pieces"))
+        products = with_order_code(sold, "product", "nombre")
+        coded = _beside(owned, products.select("*", of_name), "nombre").drop("nombre", "pieces")
 
+        of_client = key_pieces(owned, "cliente").alias("pieces")
+        by_client = _in_pieces(coded, of_client, "product").repartition(tasks, "cliente", "piece")
+        with _kept("cliente", by_client) as bought:
+            popularity = F.col("buyers") / (bought.select("cliente").distinct().count() + 1)
+            fondness = -F.col("times") * F.log(popularity)
+            length = F.sqrt(F.sum((fondness * fondness).cast("decimal(38,9)"))).alias("length")
+            weight = F.zeroifnull(F.try_divide(fondness, "length")).alias("weight")
+            sums = size.alias("owned"), pieces.alias("client_pieces"), length
+            clients = with_order_code(bought.groupBy("cliente").agg(*sums), "client", "cliente")
+            purchases = _beside(bought, clients.select("*", of_client), "cliente").select(
+                "client", "client_pieces", "product_pieces", "product", "buyers", weight
+            )
+            return clients, products, materialize_as_table(purchases), popularity
 
-@contextmanager
-def _kept_by(side: str, purchases: DataFrame) -> Iterator[DataFrame]:
-    """The purchases, cached in partitions by client or product, so that joins leave them in place.
 
-    One with many purchases, like a best seller, has them spread over several values of ``piece``.
-    """
-    cores = purchases.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, purchases.count() // _PURCHASES_PER_TASK)
-    piece = F.pmod(F.xxhash64("client", "product"), f"{side}_pieces")
-    spread = purchases.withColumn("piece", piece).repartition(tasks, side, "piece")
-    kept = spread.sortWithinPartitions(side, "piece").persist()
+def _added_up(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*pairs.drop("times").columns).agg(F.sum("times").alias("times"))
+
+
+def _tasks(rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, rows.count() // _PURCHASES_PER_TASK)
+
+
+def _in_pieces(rows: DataFrame, pieces: Column | str, *by: str) -> DataFrame:
+    """Spreads a side with many purchases, like a best seller, over several values of ``piece``."""
+    return rows.withColumn("piece", F.pmod(F.xxhash64(*by), pieces))
+
+
+def _kept_by(side: str, purchases: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The numbered purchases, ``_kept`` by client or product."""
+    spread = _in_pieces(purchases, f"{side}_pieces", "client", "product")
+    return _kept(side, spread.repartition(_tasks(purchases), side, "piece"))
+
+
+@contextmanager
+def _kept(side: str, purchases: DataFrame) -> Iterator[DataFrame]:
+    """Purchases in partitions by a side and ``piece``, cached so that joins leave them in place."""
+    kept = purchases.sortWithinPartitions(side, "piece").persist()
     try:
         # Spark relies on a cache's partitioning only once it is filled.
         kept.count()
@@ -119,10 +135,10 @@ def _kept_by(side: str, purchases: DataFrame) -> Iterator[DataFrame]:
         kept.unpersist()
 
 
-def _with_tastes(purchases: DataFrame, tastes: DataFrame, side: str) -> DataFrame:
-    """Purchases that are ``_kept_by`` a side, with that side's tastes."""
+def _beside(purchases: DataFrame, table: DataFrame, side: str) -> DataFrame:
+    """Purchases that are ``_kept`` by a side, with its row in a table that tells its ``pieces``."""
     piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    return purchases.join(tastes.withColumn("piece", piece).hint("merge"), [side, "piece"])
+    return purchases.join(table.withColumn("piece", piece).hint("merge"), [side, "piece"])
 
 
 def _tastes(
@@ -136,10 +152,10 @@ def _tastes(
     own_tastes = with_order_code(products, "list", F.xxhash64("nombre"), "nombre").select(
         "product", F.col("product_pieces").alias("pieces"), "list"
     )
-    of_clients = _elected(_with_tastes(by_product, own_tastes, "product"), "client")
+    of_clients = _elected(_beside(by_product, own_tastes, "product"), "client")
     for _ in range(passes - 1):
-        of_products = _elected(_with_tastes(by_client, of_clients, "client"), "product")
-        votes = _with_tastes(by_product, of_products, "product")
+        of_products = _elected(_beside(by_client, of_clients, "client"), "product")
+        votes = _beside(by_product, of_products, "product")
         of_clients = _elected(votes.withColumn("weight", F.expr("weight * share")), "client")
     return of_clients
 
@@ -164,9 +180,26 @@ def _elected(votes: DataFrame, voter: str) -> DataFrame:
 
 
 def _read_lists(readers: DataFrame, lists: DataFrame) -> DataFrame:
-    """The entries of each reader's ``list``, down to the reader's ``depth``."""
-    entries = Lookup(lists, "list", "position")
+    """The entries of each reader's ``list`` down to the reader's ``depth``, asked for by page."""
+    ahead = F.col("position") - 1
+    entries = Lookup(lists.withColumn("page", ahead - ahead % _PLACES_PER_PAGE), "list", "page")
     lengths = Lookup(entries.rows.groupBy("list").agg(F.count("*").alias("length")), "list")
     depths = materialize(lengths.match(readers).withColumn("depth", F.least("depth", "length")))
-    places = explode_range(depths, "position", F.lit(1), F.col("depth") + 1)
-    return entries.match(places.select("client", "list", "position"))
+    pages = explode_range(depths, "page", F.lit(0), F.col("depth"), _PLACES_PER_PAGE)
+    return entries.match(pages).where("position <= depth")
+
+
+def _not_bought(offers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each client's best ``score`` for the offered products that are not among their purchases.
+
+    A client's offers meet in few tasks, so that only the best of them have to move on.
+    """
+    pair = ["client", "client_pieces", "product"]
+    both = offers.select(*pair, "score").union(purchases.select(*pair, F.lit(None)))
+    return (
+        _in_pieces(both, "client_pieces", "product")
+        .repartition("client", "piece")
+        .groupBy("client", "piece", "product")
+        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
+        .where("is_new")
+    )

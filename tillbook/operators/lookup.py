@@ -1,6 +1,7 @@
 """Joins in which one key may hold a large share of the rows, like a best-selling product."""
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,7 +72,7 @@ class Lookup:
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    pieces = _pieces(facts, keys)
+    pieces = key_pieces(facts, *keys)
     # The partition number spreads identical rows too. It is the same when a task is retried,
     # which a random or positional salt would not be.
     one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), pieces)
@@ -79,7 +80,18 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
     return facts.withColumn("_salt", one_piece).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _pieces(facts: DataFrame, keys: list[str]) -> Column:
+def thin_out(
+    facts: DataFrame, pieces: Column, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The facts, with those that take several ``key_pieces`` aggregated by ``combine``.
+
+    An aggregate that follows a repartition needs no shuffle of its own, but it shrinks nothing
+    before the rows move. This does so for the frequent keys, which would overload their tasks.
+    """
+    return facts.where(pieces == 1).unionByName(combine(facts.where(pieces > 1)))
+
+
+def key_pieces(facts: DataFrame, *keys: str) -> Column:
     """Into how many pieces a row's key is split, from the loads of a fixed number of buckets.
 
     Every piece gets a copy of the key's table rows, so none is made for just a few facts.
