@@ -38,6 +38,24 @@ def test_every_mix_of_awkward_characters_survives(spark, target):
     assert list(as_others_see_it.sort_values("id")["nombre"]) == names
 
 
+def test_amounts_and_times_are_written_exactly_but_without_padding(spark, target):
+    totals = ["0", "100", "-2000", "10.5", "-0.0001", "100.001", "99999999999999.9999", ""]
+    times = ["2025-03-09 02:30:00", "2025-03-09 00:00:10.5", "2025-03-09 02:30:00.000001", ""] * 2
+    lines = [
+        sale(no, total=total or None, hora=datetime.fromisoformat(time) if time else None)
+        for no, (total, time) in enumerate(zip(totals, times))
+    ]
+    history = frame(spark, "sales_history", lines)
+    table = StoredTable(spark, target, SALES_CSV, CSV)
+
+    table.append(history)
+
+    assert rows(table.read()) == rows(history, *SALES_CSV.names)
+    files = Path(target).glob("version=*/*.csv")
+    text = pd.concat(pd.read_csv(file, dtype=str, keep_default_na=False) for file in files)
+    assert [list(text.sort_values("id")[name]) for name in ("total", "hora")] == [totals, times]
+
+
 def test_bad_records_are_quarantined_with_a_reason(spark, target):
     good = {
         "1,2022-01-03,NA,3.0,1,3,3,Alfa": "NA",

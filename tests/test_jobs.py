@@ -29,7 +29,7 @@ from tillbook.jobs.purchases import append_new_bills, load_purchases, purchase_t
 from tillbook.jobs.run_log import RunLog
 from tillbook.jobs.sales import append_new_invoices, compact_sales, merge_invoices, sales_table
 from tillbook.operators.copies import not_among
-from tillbook.operators.costing import product_costs
+from tillbook.operators.costing import cost_state, product_costs
 from tillbook.plans import catalog, loads
 from tillbook.plans.registry import named_queries
 from tillbook.plans.sql import definition
@@ -175,6 +175,47 @@ def test_a_history_is_shuffled_only_if_it_is_not_in_id_ranges(
     assert len(set(rows(stored.where("id >= 2950"), "_metadata.file_path"))) == 1
 
 
+@pytest.mark.parametrize(("step", "shuffled"), [(1, 0), (7, 3_000)])
+def test_a_purchase_history_in_id_ranges_reaches_its_months_without_a_shuffle(
+    spark, as_if_large, tmp_path, target, step, shuffled
+):
+    days = ["2024-01-31", "2024-02-01", None]
+    history = [purchase(n * step % 3_000, dated=days[n % 3]) for n in range(3_000)]
+    for start in range(0, 3_000, 500):
+        write_table(tmp_path, "purchase_history", history[start : start + 500])
+    seed = read_table(spark, str(tmp_path), "purchase_history")
+
+    moved = shuffled_rows(spark, lambda: purchase_table(spark, target, seed))
+
+    assert shuffled <= moved < shuffled + 9
+    table = purchase_table(spark, target)
+    assert rows(table.read()) == rows(seed)
+    assert set(rows(spark.read.parquet(table.path), "month", "fecha")) == set(
+        zip(["2024-01", "2024-02", "undated"], map(day, days))
+    )
+    assert len(set(rows(table.read().where("bill_id >= 2950"), "_metadata.file_path"))) == 3
+
+
+def test_new_invoices_are_shuffled_once_and_frequent_copies_shrink_first(spark, target):
+    once = [invoice(n, *[line()] * 20) for n in range(1, 200)]
+    often = [invoice(0, line(total=n), fetched=n) for n in reversed(range(3_000))]
+    table, copies = sales_table(spark, target), frame(spark, "invoices", once + often)
+
+    assert shuffled_rows(spark, lambda: append_new_invoices(table, copies)) < 1_000
+    assert rows(table.read().groupBy("total").count()) == [(0, 1), (10, 199 * 20)]
+
+
+def test_the_cost_state_keeps_each_product_in_one_file(spark, as_if_large, target):
+    names = [f"P{n % 20}" for n in range(200)] + ["BEST SELLER"] * 700
+    history = [purchase(n, name, total=n, proveedor=f"S{n % 7}") for n, name in enumerate(names)]
+    table = purchase_table(spark, target, frame(spark, "purchase_history", history))
+
+    state = update_cost_state(table, target).read()
+
+    assert rows(state) == rows(cost_state(table.read()))
+    assert len(set(rows(state, "nombre", "_metadata.file_path"))) == 21
+
+
 def test_a_large_load_drops_known_documents_without_shuffling_the_others(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
     ids = [-(2**63), *range(-3_000, 3_000), 2**63 - 1]

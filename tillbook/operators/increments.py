@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 from tillbook.functions.documents import is_bill, line_count
 from tillbook.operators.copies import earliest_copy, not_among
 from tillbook.operators.lines import purchase_lines, sales_lines, slim_invoices
+from tillbook.operators.lookup import key_pieces, thin_out
 
 
-def new_sales_lines(stored: DataFrame, invoices: DataFrame) -> DataFrame:
-    """For each invoice without a stored line, the lines of its earliest copy that has any."""
+def new_sales_lines(stored: DataFrame, invoices: DataFrame, in_ranges: bool = False) -> DataFrame:
+    """For each invoice without a stored line, the lines of its earliest copy that has any.
+
+    With ``in_ranges``, the shuffle that gathers the copies also leaves each task one range of ids.
+    """
     copies = slim_invoices(invoices.where(line_count("items") > 0))
-    return sales_lines(earliest_copy(not_among(copies, stored.select("id"))))
+    new = not_among(copies, stored.select("id"))
+    if in_ranges:
+        new = thin_out(new, key_pieces(invoices, "id"), earliest_copy).repartitionByRange("id")
+    return sales_lines(earliest_copy(new))
 
 
 def new_purchase_lines(stored: DataFrame, bills: DataFrame) -> DataFrame:
